@@ -22,13 +22,14 @@ from idlescope.functions import (
     table_type_label,
     utc_date,
 )
-from idlescope.operators import access, columns, tables
-from idlescope.plans import audit, reports
+from idlescope.operators import access, columns, families, forecast, lineage, quality, stats, tables
+from idlescope.plans import audit, incremental, reports
 from idlescope.plans.inputs import AuditInputs
 from idlescope.plans.params import audit_date
 from idlescope.session import new_work_dir
 from idlescope.sources import ingest, jobs_table, scans
 from idlescope.sources.reports import conform, read_report, write_report
+from idlescope.streaming import access_stream
 
 
 def _jobs(inputs: AuditInputs) -> DataFrame:
@@ -344,3 +345,90 @@ def run_collapse_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """The row-by-row column chain, ending in the shard collapse."""
     return columns.collapse_shards(columns.latest_stale_column(
         columns.stale_columns(_classified_columns(AuditInputs(spark, base_dir)))))
+
+
+# Usage statistics, lineage and forecasts -----------------------------------
+
+def run_table_access_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.table_access_counts(AuditInputs(spark, base_dir).job_log)
+
+
+def run_approx_distinct_users_per_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.approx_distinct_users_per_table(AuditInputs(spark, base_dir).job_log)
+
+
+def run_approx_top_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.approx_top_tables(AuditInputs(spark, base_dir).job_log)
+
+
+def run_approx_idle_age_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return stats.approx_idle_age_quantiles(
+        inputs.table_catalog, access.last_access_global(_total_logs(inputs)),
+        audit_date(inputs.job_log))
+
+
+def run_unknown_referenced_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return stats.unknown_referenced_tables(inputs.job_log, inputs.table_catalog)
+
+
+def run_job_log_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return quality.job_log_quality(inputs.job_log, inputs.table_catalog)
+
+
+def run_lineage_closure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.lineage_closure(AuditInputs(spark, base_dir).job_log)
+
+
+def run_idle_through_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return lineage.idle_through_lineage(inputs.job_log, inputs.table_catalog,
+                                        audit_date(inputs.job_log))
+
+
+def run_unused_table_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return families.unused_table_families(inputs.table_catalog, _total_logs(inputs),
+                                          audit_date(inputs.job_log))
+
+
+def run_idle_table_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return forecast.idle_table_forecast(inputs.job_log, inputs.table_catalog,
+                                        audit_date(inputs.job_log))
+
+
+# Incremental and streaming maintenance ---------------------------------------
+
+def run_incremental_total_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """total_logs over job_log is stored, then brought up to date with the delta."""
+    inputs = AuditInputs(spark, base_dir)
+    work = new_work_dir(spark, "total_logs_state")
+    state = incremental.write_state(spark, incremental.total_logs_state(inputs.job_log),
+                                    f"{work}/state/v0", f"{work}/total_logs/v0")
+    updated = incremental.apply_delta(state, inputs.job_log_delta)
+    incremental.write_state(spark, updated, f"{work}/state/v1", f"{work}/total_logs/v1")
+    return read_report(spark, f"{work}/total_logs/v1", schemas.TOTAL_LOGS)
+
+
+def _run_access_stream(spark: SparkSession, base_dir: str) -> str:
+    root = new_work_dir(spark, "access_stream")
+    query = access_stream.start_access_stream(spark, base_dir, root,
+                                              file_glob="job_log.parquet",
+                                              max_files_per_trigger=1)
+    query.awaitTermination()
+    return root
+
+
+def run_streaming_total_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return access_stream.maintained_total_logs(spark, _run_access_stream(spark, base_dir))
+
+
+def run_streaming_table_last_access(spark: SparkSession, base_dir: str) -> DataFrame:
+    return access_stream.maintained_last_access(spark, _run_access_stream(spark, base_dir))
+
+
+def run_streaming_used_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return access_stream.maintained_used_columns(spark, _run_access_stream(spark, base_dir))

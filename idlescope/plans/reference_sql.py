@@ -237,3 +237,32 @@ SELECT dataset_id, project_id, table_id, column_name, max(last_run_date) AS last
        count(DISTINCT job_id) AS jobs
 FROM named
 GROUP BY project_id, dataset_id, table_id, column_name"""
+
+UNUSED_TABLE_FAMILIES = f"""WITH {PER_PROJECT_WINNERS_CTE},
+catalog AS (
+    SELECT DISTINCT project_id, dataset_id, table_id, size_bytes, creation_time
+    FROM table_catalog
+),
+counted AS (
+    SELECT c.project_id, c.dataset_id, c.table_id, max(t.last_run_date) AS last_run_date
+    FROM catalog c JOIN total_logs t
+      ON c.project_id = t.project_id AND c.dataset_id = t.dataset_id
+     AND (c.table_id = t.table_id
+          OR (t.table_id LIKE '%*'
+              AND starts_with(c.table_id, left(t.table_id, length(t.table_id) - 1))))
+    GROUP BY ALL
+)
+SELECT c.project_id, c.dataset_id, {DATE_SUFFIX.format(col='c.table_id')} AS family,
+       count(*) AS tables, sum(c.size_bytes) AS size_bytes,
+       min(CAST(epoch_ms(c.creation_time) AS DATE)) AS creation_date,
+       max(k.last_run_date) AS last_run_date,
+       CAST({AS_OF} - max(k.last_run_date) AS INTEGER) AS idle_days
+FROM catalog c
+LEFT JOIN counted k
+  ON c.project_id = k.project_id AND c.dataset_id = k.dataset_id AND c.table_id = k.table_id
+GROUP BY 1, 2, 3"""
+
+# The log and its delta export together: what incremental and streaming
+# maintenance must converge to.
+TOTAL_LOGS_WITH_DELTA = TOTAL_LOGS.replace(
+    "FROM job_log j,", "FROM (SELECT * FROM job_log UNION ALL SELECT * FROM job_log_delta) j,")
