@@ -47,18 +47,16 @@ def table_references(jobs: DataFrame) -> DataFrame:
         *TABLE_KEY)
 
 
-# Newest first; a job without a start time ranks last; the larger job id
-# breaks ties, then the newer export of the same job.
-WINNER_ORDER = (
-    F.col("start_time").desc_nulls_last(),
-    F.col("job_id").desc_nulls_last(),
-)
+def winner_order() -> list[Column]:
+    """Newest first; a job without a start time ranks last; the larger job id
+    breaks ties."""
+    return [F.col("start_time").desc_nulls_last(), F.col("job_id").desc_nulls_last()]
 
 
 def per_project_winners(jobs: DataFrame) -> DataFrame:
     """The newest referencing job per job project and table, with its
     ``start_time`` and ``job_id`` kept so later deltas can be merged in."""
-    return _top1(_references(jobs), PER_PROJECT_KEY, list(WINNER_ORDER)).select(
+    return _top1(_references(jobs), PER_PROJECT_KEY, winner_order()).select(
         "job_project", "user_email", "job_type", "last_run_date", *TABLE_KEY, "query",
         F.col("_rank").cast("long").alias("last_call"), "start_time", "job_id",
     )
@@ -69,17 +67,18 @@ def last_access_per_project(jobs: DataFrame) -> DataFrame:
     return per_project_winners(jobs).drop("start_time", "job_id")
 
 
-# Among per-project winners: latest date, then smallest user, query and job
-# type, each with nulls last, strings in code-point order.
-GLOBAL_ORDER = (
-    F.col("last_run_date").desc_nulls_last(),
-    F.col("user_email").asc_nulls_last(),
-    F.col("query").asc_nulls_last(),
-    F.col("job_type").asc_nulls_last(),
-)
+def global_order() -> list[Column]:
+    """Among per-project winners: latest date, then smallest user, query and
+    job type, each with nulls last, strings in code-point order."""
+    return [
+        F.col("last_run_date").desc_nulls_last(),
+        F.col("user_email").asc_nulls_last(),
+        F.col("query").asc_nulls_last(),
+        F.col("job_type").asc_nulls_last(),
+    ]
 
 
 def last_access_global(total_logs: DataFrame) -> DataFrame:
     """The newest access of every referenced table across job projects."""
-    return _top1(total_logs, TABLE_KEY, list(GLOBAL_ORDER)).select(
+    return _top1(total_logs, TABLE_KEY, global_order()).select(
         *TABLE_KEY, "last_run_date", "user_email", "job_type", "query")

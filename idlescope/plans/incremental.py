@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from idlescope import schemas
-from idlescope.operators.access import PER_PROJECT_KEY, WINNER_ORDER, _top1, per_project_winners
+from idlescope.operators.access import PER_PROJECT_KEY, _top1, per_project_winners, winner_order
 from idlescope.sources.reports import conform, read_report, write_report
 from idlescope.sources.scans import DEFAULT_LOCATIONS, scan_job_log
 
@@ -37,7 +37,7 @@ def merge_winners(state: DataFrame, newer: DataFrame,
     touched = newer.select(*PER_PROJECT_KEY).distinct()
     untouched = state.join(touched, list(PER_PROJECT_KEY), "left_anti")
     contested = state.join(touched, list(PER_PROJECT_KEY), "left_semi").unionByName(newer)
-    ranked = _top1(contested, PER_PROJECT_KEY, list(WINNER_ORDER)).select(*columns)
+    ranked = _top1(contested, PER_PROJECT_KEY, winner_order()).select(*columns)
     return untouched.unionByName(ranked)
 
 
