@@ -31,34 +31,38 @@ RESERVED_WORDS = (
     "partition"
 ).split()
 
-_WORD = r"\p{L}\p{Nd}_"
+# Word characters: letters of any script, decimal digits and "_"; the ASCII
+# ranges come first only so common characters are tested fastest.
+_WORD = r"a-zA-Z0-9_\p{L}\p{Nd}"
 _NOT_AFTER_WORD = rf"(?<![{_WORD}])"
 _NOT_BEFORE_WORD = rf"(?![{_WORD}])"
 
 # Possessive quantifiers keep long literals and tokens linear and off the
-# stack; the look-behind stops a match from starting inside a word.
+# stack; the look-behind stops a match from starting inside a word; the
+# leading look-ahead on the first character lets the engine skip most
+# positions without trying the alternatives.
 REMOVALS = (
     ("literals_and_comments",
-     r"(?d)'[^'\\]*+(?:\\.[^'\\]*+)*+'"
+     r"(?d)(?=['\"#/-])(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'"
      r"|" r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-     r"|--[^\n]*|#[^\n]*|/\*[\s\S]*?\*/",
+     r"|--[^\n]*|#[^\n]*|/\*[\s\S]*?\*/)",
      " "),
     ("from_not_a_table",
-     rf"(?i){_NOT_AFTER_WORD}(?:extract\s*+\(\s*+[{_WORD}]++\s++from"
+     rf"(?i)(?=[ed]){_NOT_AFTER_WORD}(?:extract\s*+\(\s*+[{_WORD}]++\s++from"
      rf"|distinct\s++from){_NOT_BEFORE_WORD}",
      " , "),
     ("table_after_from_or_join",
-     rf"(?i){_NOT_AFTER_WORD}(?:from|join)\s++[`{_WORD}.*-]++",
+     rf"(?i)(?=[fj]){_NOT_AFTER_WORD}(?:from|join)\s++[`{_WORD}.*-]++",
      " , "),
     ("alias_after_as",
-     rf"(?i){_NOT_AFTER_WORD}as\s++[`{_WORD}]++",
+     rf"(?i)(?=a){_NOT_AFTER_WORD}as\s++[`{_WORD}]++",
      " , "),
     ("function_name",
      rf"{_NOT_AFTER_WORD}[{_WORD}][{_WORD}.]*+\s*+\(",
      " , "),
 )
 
-NAME_PATTERN = rf"{_NOT_AFTER_WORD}[\p{{L}}_][{_WORD}]*+"
+NAME_PATTERN = rf"{_NOT_AFTER_WORD}[a-zA-Z_\p{{L}}][{_WORD}]*+"
 
 
 def strip_non_column_text(query: Column) -> Column:
