@@ -39,15 +39,24 @@ def mine_column_refs(queries: DataFrame, query_col: str = "query") -> DataFrame:
                     column_refs(F.col(query_col)).alias("column_names")))
 
 
+def explode_names(names: Column) -> Column:
+    """One row per name; a row with no names yields a null to drop.
+
+    A plain explode would make Spark infer a ``size(names) > 0`` filter and
+    push it, mining included, below the generator, mining every text twice.
+    """
+    return F.explode_outer(names)
+
+
 def attribute_columns(total_logs: DataFrame) -> DataFrame:
     """One row per total_logs row and column name its query mentions,
     credited to the row's project, dataset and log-side table family."""
     return total_logs.select(
         "project_id", "dataset_id",
         log_table_family(F.col("table_id")).alias("table_id"),
-        F.explode(column_refs(F.col("query"))).alias("column_name"),
+        explode_names(column_refs(F.col("query"))).alias("column_name"),
         "last_run_date",
-    )
+    ).where(F.col("column_name").isNotNull())
 
 
 def newest_column_use(attributed: DataFrame) -> DataFrame:

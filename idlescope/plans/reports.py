@@ -23,7 +23,12 @@ from idlescope.functions.dates import utc_date
 from idlescope.functions.mining import column_refs
 from idlescope.functions.names import log_table_family
 from idlescope.operators.access import last_access_global, per_project_winners
-from idlescope.operators.columns import attribute_columns, newest_column_use, unused_columns_rows
+from idlescope.operators.columns import (
+    attribute_columns,
+    explode_names,
+    newest_column_use,
+    unused_columns_rows,
+)
 from idlescope.operators.tables import tables_with_last_access, unused_tables_rows
 from idlescope.sources.reports import conform
 from idlescope.sources.scans import DEFAULT_LOCATIONS, scan_job_log
@@ -83,30 +88,46 @@ def unused_column_counts(unused_columns_rows_df: DataFrame) -> DataFrame:
     )
 
 
+def query_key(query: F.Column) -> F.Column:
+    """A 32-byte SHA-256 key of a query text, to join on instead of the text."""
+    return F.unhex(F.sha2(query, 256))
+
+
 def used_columns_full_log(jobs: DataFrame) -> DataFrame:
     """Last date each column was named by any logged query, not only the last
     one per table, with the number of distinct jobs that named it.
 
-    Each job's references are first reduced to its distinct table families,
-    so a job over 60 shards of one family is credited once, and names are
-    mined once per job row, inside the JVM.
+    Scheduled jobs repeat the same text many times, so each distinct text is
+    mined once: the texts are deduplicated (combined map-side first), mined
+    after that shuffle, and joined back to the job rows on a SHA-256 key of
+    the text, so only the key, not the text, travels with every job row.
+    Each job's references are reduced to its distinct table families, so a
+    job over 60 shards of one family is credited once.
     """
     families = F.array_distinct(F.transform(
         "referenced_tables",
         lambda r: F.struct(r["project_id"].alias("project_id"),
                            r["dataset_id"].alias("dataset_id"),
                            log_table_family(r["table_id"]).alias("table_id"))))
-    credited = (
-        jobs.where(F.col("query").isNotNull())
-        .select("job_id", utc_date(F.col("start_time")).alias("last_run_date"),
-                families.alias("families"), column_refs(F.col("query")).alias("names"))
+    with_text = jobs.where(F.col("query").isNotNull())
+    # Mining is CPU-bound, so its partitions are sized by cores, not bytes.
+    cores = jobs.sparkSession.sparkContext.defaultParallelism
+    names = (with_text.select("query").distinct().repartition(cores)
+             .select(query_key(F.col("query")).alias("query_key"),
+                     column_refs(F.col("query")).alias("names")))
+    credited = with_text.select(
+        query_key(F.col("query")).alias("query_key"), "job_id",
+        utc_date(F.col("start_time")).alias("last_run_date"), families.alias("families"))
+    return (
+        credited.join(names, "query_key")
         .select("job_id", "last_run_date", "names", F.explode("families").alias("ref"))
-        .select("job_id", "last_run_date", "ref.*", F.explode("names").alias("column_name"))
+        .select("job_id", "last_run_date", "ref.*", explode_names(F.col("names")).alias("column_name"))
+        .where(F.col("column_name").isNotNull())
+        .groupBy("project_id", "dataset_id", "table_id", "column_name").agg(
+            F.max("last_run_date").alias("last_run_date"),
+            F.count_distinct("job_id").alias("jobs"))
+        .select("dataset_id", "project_id", "table_id", "column_name", "last_run_date", "jobs")
     )
-    return credited.groupBy("project_id", "dataset_id", "table_id", "column_name").agg(
-        F.max("last_run_date").alias("last_run_date"),
-        F.count_distinct("job_id").alias("jobs"),
-    ).select("dataset_id", "project_id", "table_id", "column_name", "last_run_date", "jobs")
 
 
 __all__ = [
