@@ -1,9 +1,12 @@
 """Monitoring the raw job log for the kinds of dirt the audit tolerates.
 
-Each check counts job-log rows and distinct jobs. The log is first reduced to
-its distinct rows with a multiplicity, which is where exact repeats show up;
-every other check is a flag on a distinct row, weighted by that multiplicity,
-so all checks come out of one unpivot and one aggregate.
+Each check counts job-log rows and distinct jobs. Every row is first reduced,
+where it is read, to its identity (job_id, export_time) and one boolean per
+check; only these small rows are shuffled, never the query text. Rows that
+share job_id and export_time are copies of one export, so grouping on those
+two columns gives each distinct row with its number of copies, which is
+where exact repeats show up. All checks then come out of one unpivot and one
+aggregate, weighted by the copies.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -28,36 +31,43 @@ BLANK_TEXT = r"^[\s\p{Z}]*$"
 
 
 def job_log_quality(job_log: DataFrame, table_catalog: DataFrame) -> DataFrame:
-    distinct_rows = job_log.groupBy(*job_log.columns).agg(F.count(F.lit(1)).alias("copies"))
-    # (job_id, export_time) identifies a distinct row, so it can carry flags
-    # computed on the exploded references back to the row.
-    refs = distinct_rows.select("job_id", "export_time", F.inline("referenced_tables"))
+    text = F.col("query")
+    refs = F.col("referenced_tables")
+    late_micros = F.unix_micros("export_time") - F.unix_micros("end_time")
+    row_flags = job_log.select(
+        "job_id", "export_time",
+        F.col("start_time").isNull().alias("no_start_time"),
+        ((F.col("job_type") == "QUERY")
+         & (text.isNull() | text.rlike(BLANK_TEXT))).alias("query_job_without_text"),
+        (text.isNotNull() & (refs.isNull() | (F.size(refs) == 0))).alias("no_references"),
+        (F.col("end_time").isNotNull()
+         & (late_micros > LATE_EXPORT_SECONDS * 1_000_000)).alias("late_export"),
+        F.col("error_reason").isNotNull().alias("failed_job"),
+    )
+    row_checks = ("no_start_time", "query_job_without_text", "no_references", "late_export",
+                  "failed_job")
+    distinct_rows = row_flags.groupBy("job_id", "export_time").agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.max(F.coalesce(F.col(c), F.lit(False))).alias(c) for c in row_checks])
+
     known = table_catalog.select(*TABLE_KEY).distinct().withColumn("_known", F.lit(True))
     unknown_ref_rows = (
-        refs.join(known, list(TABLE_KEY), "left")
+        job_log.select("job_id", "export_time", F.inline("referenced_tables"))
+        .join(known, list(TABLE_KEY), "left")
         .where(F.col("_known").isNull())
         .select("job_id", "export_time").distinct()
-        .withColumn("unknown_ref", F.lit(True))
+        .withColumn("reference_not_in_catalog", F.lit(True))
     )
     newest = Window.partitionBy("job_id")
-    text = F.col("query")
-    seconds_late = F.unix_micros("export_time") - F.unix_micros("end_time")
     flagged = (
-        distinct_rows
-        .join(unknown_ref_rows, ["job_id", "export_time"], "left")
+        distinct_rows.join(unknown_ref_rows, ["job_id", "export_time"], "left")
         .select(
             "job_id", "copies",
             (F.col("copies") > 1).alias("repeated_row"),
             (F.col("export_time") < F.max("export_time").over(newest)).alias("superseded_export"),
-            F.col("start_time").isNull().alias("no_start_time"),
-            ((F.col("job_type") == "QUERY")
-             & (text.isNull() | text.rlike(BLANK_TEXT))).alias("query_job_without_text"),
-            (text.isNotNull() & (F.col("referenced_tables").isNull()
-                                 | (F.size("referenced_tables") == 0))).alias("no_references"),
-            F.coalesce(F.col("unknown_ref"), F.lit(False)).alias("reference_not_in_catalog"),
-            (F.col("end_time").isNotNull()
-             & (seconds_late > LATE_EXPORT_SECONDS * 1_000_000)).alias("late_export"),
-            F.col("error_reason").isNotNull().alias("failed_job"),
+            *row_checks,
+            F.coalesce(F.col("reference_not_in_catalog"), F.lit(False))
+            .alias("reference_not_in_catalog"),
         )
     )
     stacked = flagged.select(
