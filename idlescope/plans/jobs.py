@@ -109,6 +109,21 @@ def run_idle_cost_by_project(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.idle_cost_by_project(idle)
 
 
+def _idle_tables(inputs: AuditInputs) -> DataFrame:
+    return reports.unused_tables(scans.scan_table_catalog(inputs.table_catalog),
+                                 _total_logs(inputs), audit_date(inputs.job_log), 0.0)
+
+
+def run_idle_tables_by_owner(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.idle_tables_by_owner(_idle_tables(AuditInputs(spark, base_dir)))
+
+
+def run_dataset_idle_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return reports.dataset_idle_summary(scans.scan_table_catalog(inputs.table_catalog),
+                                        _idle_tables(inputs))
+
+
 def run_unused_column_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = AuditInputs(spark, base_dir)
     idle = reports.unused_columns(scans.scan_column_catalog(inputs.column_catalog),

@@ -134,6 +134,32 @@ SELECT project_id, severity_groups, count(*) AS tables, sum(size_gb) AS size_gb,
 FROM unused_tables
 GROUP BY project_id, severity_groups"""
 
+IDLE_TABLES_BY_OWNER = f"""WITH {UNUSED_TABLES_CTE}
+SELECT last_called_by AS owner, count(*) AS tables,
+       count(*) FILTER (WHERE severity_groups = 'never used') AS never_used,
+       count(*) FILTER (WHERE severity_groups = '3 months unused') AS three_months_unused,
+       count(*) FILTER (WHERE severity_groups = '6 months unused') AS six_months_unused,
+       sum(size_gb) AS size_gb, sum(annual_cost) AS annual_cost
+FROM unused_tables
+GROUP BY last_called_by"""
+
+DATASET_IDLE_SUMMARY = f"""WITH {UNUSED_TABLES_CTE},
+per_dataset AS (
+    SELECT project_id, dataset_id, count(*) AS tables, sum(size_bytes) AS size_bytes
+    FROM catalog GROUP BY project_id, dataset_id
+),
+idle AS (
+    SELECT project_id, dataset_id, count(*) AS idle_tables, sum(size_gb) AS idle_size_gb,
+           sum(annual_cost) AS idle_annual_cost
+    FROM unused_tables GROUP BY project_id, dataset_id
+)
+SELECT d.project_id, d.dataset_id, d.tables, d.size_bytes,
+       coalesce(i.idle_tables, 0) AS idle_tables,
+       coalesce(i.idle_size_gb, 0) AS idle_size_gb,
+       coalesce(i.idle_annual_cost, 0) AS idle_annual_cost
+FROM per_dataset d
+LEFT JOIN idle i ON d.project_id = i.project_id AND d.dataset_id = i.dataset_id"""
+
 ATTRIBUTED_PART = f"""
 attributed AS (
     SELECT project_id, dataset_id, {LOG_FAMILY.format(col='table_id')} AS table_id,

@@ -29,7 +29,7 @@ from idlescope.operators.columns import (
     newest_column_use,
     unused_columns_rows,
 )
-from idlescope.operators.tables import tables_with_last_access, unused_tables_rows
+from idlescope.operators.tables import distinct_tables, tables_with_last_access, unused_tables_rows
 from idlescope.sources.reports import conform
 from idlescope.sources.scans import DEFAULT_LOCATIONS, scan_job_log
 
@@ -78,6 +78,37 @@ def idle_cost_by_project(unused_tables_rows_df: DataFrame) -> DataFrame:
     )
 
 
+def idle_tables_by_owner(unused_tables_rows_df: DataFrame) -> DataFrame:
+    """Idle tables per last user (null: no logged use), with their size and
+    annual cost, so findings can be routed to the people who used them."""
+    sev = F.col("severity_groups")
+    return unused_tables_rows_df.groupBy(F.col("last_called_by").alias("owner")).agg(
+        F.count(F.lit(1)).alias("tables"),
+        F.count(F.when(sev == "never used", 1)).alias("never_used"),
+        F.count(F.when(sev == "3 months unused", 1)).alias("three_months_unused"),
+        F.count(F.when(sev == "6 months unused", 1)).alias("six_months_unused"),
+        F.sum("size_gb").alias("size_gb"),
+        F.sum("annual_cost").alias("annual_cost"),
+    )
+
+
+def dataset_idle_summary(tables: DataFrame, unused_tables_rows_df: DataFrame) -> DataFrame:
+    """Per dataset: all catalog tables and bytes next to the idle ones, and the
+    idle annual cost, to rank datasets for clean-up."""
+    catalog = distinct_tables(tables).groupBy("project_id", "dataset_id").agg(
+        F.count(F.lit(1)).alias("tables"), F.sum("size_bytes").alias("size_bytes"))
+    idle = unused_tables_rows_df.groupBy("project_id", "dataset_id").agg(
+        F.count(F.lit(1)).alias("idle_tables"),
+        F.sum("size_gb").alias("idle_size_gb"),
+        F.sum("annual_cost").alias("idle_annual_cost"))
+    return catalog.join(idle, ["project_id", "dataset_id"], "left").select(
+        "project_id", "dataset_id", "tables", "size_bytes",
+        F.coalesce(F.col("idle_tables"), F.lit(0)).alias("idle_tables"),
+        F.coalesce(F.col("idle_size_gb"), F.lit(0.0)).alias("idle_size_gb"),
+        F.coalesce(F.col("idle_annual_cost"), F.lit(0.0)).alias("idle_annual_cost"),
+    )
+
+
 def unused_column_counts(unused_columns_rows_df: DataFrame) -> DataFrame:
     """Flagged columns per table family, split by severity."""
     sev = F.col("severity_group")
@@ -131,7 +162,7 @@ def used_columns_full_log(jobs: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "TABLE_KEY", "idle_cost_by_project", "total_logs", "total_logs_from_log",
+    "TABLE_KEY", "dataset_idle_summary", "idle_cost_by_project", "idle_tables_by_owner", "total_logs", "total_logs_from_log",
     "unused_column_counts", "unused_columns", "unused_tables", "used_columns",
     "used_columns_full_log",
 ]

@@ -16,6 +16,8 @@ CHECKED = {
     "usage_audit": (jobs.run_usage_audit, report_sql.USAGE_AUDIT),
     "idle_cost_by_project": (jobs.run_idle_cost_by_project, report_sql.IDLE_COST_BY_PROJECT),
     "unused_column_counts": (jobs.run_unused_column_counts, report_sql.UNUSED_COLUMN_COUNTS),
+    "idle_tables_by_owner": (jobs.run_idle_tables_by_owner, report_sql.IDLE_TABLES_BY_OWNER),
+    "dataset_idle_summary": (jobs.run_dataset_idle_summary, report_sql.DATASET_IDLE_SUMMARY),
     "used_columns_full_log": (jobs.run_used_columns_full_log, report_sql.USED_COLUMNS_FULL_LOG),
     "scan_job_log": (jobs.run_scan_job_log, source_sql.SCAN_JOB_LOG),
     "scan_table_catalog": (jobs.run_scan_table_catalog, source_sql.SCAN_TABLE_CATALOG),
