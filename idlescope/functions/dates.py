@@ -45,3 +45,8 @@ def days_before(as_of: date, days: int) -> Column:
 def age_days(as_of: date, day: Column) -> Column:
     """Whole days from ``day`` to ``as_of``."""
     return F.datediff(as_date_literal(as_of), day)
+
+
+def age_cutoffs(as_of: date, days=(30, 90, 180)) -> dict[int, Column]:
+    """``as_of`` minus each number of days: the dates the idle rules compare to."""
+    return {n: days_before(as_of, n) for n in days}

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from idlescope import TABLE_KEY, schemas
 from idlescope.functions import (
+    age_cutoffs,
+    age_days,
     annual_cost,
     epoch_millis_date,
     last_run_or_sentinel,
@@ -300,6 +302,24 @@ def run_last_run_or_sentinel(spark: SparkSession, base_dir: str) -> DataFrame:
         *TABLE_KEY, last_run_or_sentinel(F.col("last_run_date")).alias("last_modified_date"))
 
 
+def run_age_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every catalog table's creation and last-run ages next to the audit
+    date's 30, 90 and 180-day cutoffs."""
+    inputs = AuditInputs(spark, base_dir)
+    as_of = audit_date(inputs.job_log)
+    cutoffs = age_cutoffs(as_of)
+    creation = epoch_millis_date(F.col("creation_time"))
+    return _with_access(inputs).select(
+        *TABLE_KEY,
+        F.lit(as_of).alias("as_of"),
+        *[cutoffs[n].alias(f"cutoff_{n}") for n in sorted(cutoffs)],
+        creation.alias("creation_date"),
+        age_days(as_of, creation).alias("creation_age_days"),
+        "last_run_date",
+        age_days(as_of, F.col("last_run_date")).alias("last_run_age_days"),
+    )
+
+
 def run_run_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return AuditInputs(spark, base_dir).job_log.select(
         "job_id", "export_time", "start_time", utc_date(F.col("start_time")).alias("run_date"))

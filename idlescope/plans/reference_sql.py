@@ -107,6 +107,13 @@ SELECT project_id, dataset_id, table_id,
        coalesce(last_run_date, DATE '1980-01-11') AS last_modified_date
 FROM with_access"""
 
+AGE_CUTOFFS = f"""WITH {TABLES_WITH_ACCESS_CTE}
+SELECT project_id, dataset_id, table_id, {AS_OF} AS as_of, {AS_OF} - 30 AS cutoff_30,
+       {AS_OF} - 90 AS cutoff_90, {AS_OF} - 180 AS cutoff_180, creation_date,
+       CAST({AS_OF} - creation_date AS INTEGER) AS creation_age_days, last_run_date,
+       CAST({AS_OF} - last_run_date AS INTEGER) AS last_run_age_days
+FROM with_access"""
+
 UNUSED_TABLES_PART = """
 unused_tables AS (
     SELECT project_id || '.' || dataset_id || '.' || table_id AS full_table,

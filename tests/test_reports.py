@@ -50,6 +50,7 @@ CHECKED = {
     "annual_cost": (jobs.run_annual_cost, operator_sql.ANNUAL_COST),
     "last_run_or_sentinel": (jobs.run_last_run_or_sentinel, report_sql.LAST_RUN_OR_SENTINEL),
     "run_date": (jobs.run_run_date, operator_sql.RUN_DATE),
+    "age_cutoffs": (jobs.run_age_cutoffs, report_sql.AGE_CUTOFFS),
     "log_table_family": (jobs.run_log_table_family, operator_sql.LOG_TABLE_FAMILY),
     "strip_date_suffix": (jobs.run_strip_date_suffix, operator_sql.STRIP_DATE_SUFFIX),
     "mine_column_refs": (jobs.run_mine_column_refs, operator_sql.MINE_COLUMN_REFS),
