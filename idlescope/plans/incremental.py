@@ -13,10 +13,21 @@ nothing), and deltas can be applied in any order with the same result.
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from idlescope import schemas
-from idlescope.operators.access import PER_PROJECT_KEY, _top1, per_project_winners, winner_order
+from idlescope.functions.mining import column_refs
+from idlescope.functions.names import log_table_family
+from idlescope.operators.access import (
+    PER_PROJECT_KEY,
+    _top1,
+    last_access_global,
+    per_project_winners,
+    winner_order,
+)
+from idlescope.operators.columns import explode_names
 from idlescope.sources.reports import conform, read_report, write_report
 from idlescope.sources.scans import DEFAULT_LOCATIONS, scan_job_log
 
@@ -50,9 +61,164 @@ def total_logs_from_state(state: DataFrame) -> DataFrame:
     return conform(state, schemas.TOTAL_LOGS)
 
 
-def write_state(spark: SparkSession, state: DataFrame, state_dir: str, report_dir: str) -> DataFrame:
-    """Store the state and its total_logs projection; return the stored state."""
-    write_report(state.select(*STATE_COLUMNS), state_dir)
-    stored = read_report(spark, state_dir).select(*STATE_COLUMNS)
-    write_report(total_logs_from_state(stored), report_dir, schemas.TOTAL_LOGS)
-    return stored
+DEFAULT_BUCKETS = 64
+
+
+def family_bucket(buckets: int) -> F.Column:
+    """Bucket of a row by (project, dataset, log-side table family).
+
+    All winners of one table, and all tables of one family, share a bucket,
+    so a bucket holds everything needed to recompute its tables' last access
+    and its families' column usage.
+    """
+    family = log_table_family(F.col("table_id"))
+    return F.pmod(F.xxhash64("project_id", "dataset_id", family), F.lit(buckets)).cast("int")
+
+
+class WinnersState:
+    """Per-(job project, table) winners kept as a table bucketed by family.
+
+    ``apply`` merges newer winners into the buckets they touch and rewrites
+    only those buckets (Spark's dynamic partition overwrite), together with
+    the same buckets of two derived tables: the last access per table and the
+    column usage per family (one row per family holding its names and their
+    last dates). An update is first staged, with a marker naming it, so an
+    update that is repeated after a failure, even one that stopped while
+    replacing buckets, reuses the staged rows instead of merging twice from
+    half-replaced buckets. Merging is idempotent, so repeating an update that
+    did finish changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS,
+                 mine_names: bool = False):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+        self.mine_names = mine_names
+        self.columns = (*STATE_COLUMNS, "column_names") if mine_names else STATE_COLUMNS
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _read(self, name: str, schema: str, buckets=None) -> DataFrame:
+        try:
+            df = self.spark.read.parquet(self._path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(list(buckets)))
+        return df
+
+    def _winner_schema(self) -> str:
+        names = ", column_names array<string>" if self.mine_names else ""
+        return (f"{WINNERS_DDL}{names}, bucket int")
+
+    def winners(self, buckets=None) -> DataFrame:
+        return self._read("winners", self._winner_schema(), buckets).select(*self.columns)
+
+    def last_access(self) -> DataFrame:
+        return self._read("last_access", f"{LAST_ACCESS_DDL}, bucket int").drop("bucket")
+
+    def used_columns(self) -> DataFrame:
+        families = self._read("family_columns", FAMILY_COLUMNS_DDL)
+        return families.select(
+            "dataset_id", "project_id", F.col("family").alias("table_id"),
+            F.explode("columns").alias("c"),
+        ).select("dataset_id", "project_id", "table_id", "c.column_name", "c.last_run_date")
+
+    def _staged_update(self) -> str | None:
+        try:
+            row = self.spark.read.parquet(self._path("_staging_marker")).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row["update_id"]
+
+    def _replace_buckets(self, df: DataFrame, name: str) -> None:
+        # One task per bucket writes one file per bucket.
+        (df.repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self._path(name)))
+
+    def apply(self, newer: DataFrame, update_id: str) -> None:
+        """Merge ``newer`` winners (per_project_winners rows) into the state."""
+        staged_path = self._path("_staging")
+        marker_path = self._path("_staging_marker")
+        if not self._has_state():
+            self._first_update(newer)
+            return
+        if self._staged_update() != update_id:
+            if self.mine_names:
+                newer = newer.withColumn("column_names", column_refs(F.col("query")))
+            newer = (newer.select(*self.columns)
+                     .withColumn("bucket", family_bucket(self.buckets)).persist())
+            try:
+                touched = [r.bucket for r in newer.select("bucket").distinct().collect()]
+                merged = merge_winners(self.winners(touched).withColumn(
+                    "bucket", family_bucket(self.buckets)), newer, (*self.columns, "bucket"))
+                write_report(self.spark.createDataFrame([], "update_id string"), marker_path)
+                write_report(merged, staged_path)
+                write_report(self.spark.createDataFrame([(update_id,)], "update_id string"),
+                             marker_path)
+            finally:
+                newer.unpersist()
+        self._write_buckets(self.spark.read.parquet(staged_path))
+
+    def _has_state(self) -> bool:
+        try:
+            self.spark.read.parquet(self._path("winners"))
+        except AnalysisException:
+            return False
+        return True
+
+    def _first_update(self, newer: DataFrame) -> None:
+        # Nothing to merge with yet: write the winners and their derived
+        # tables directly. If this stops part-way, the repeated update finds
+        # a partial state made of its own rows, and merging gives the same.
+        if self.mine_names:
+            newer = newer.withColumn("column_names", column_refs(F.col("query")))
+        rows = (newer.select(*self.columns)
+                .withColumn("bucket", family_bucket(self.buckets)).persist())
+        try:
+            self._write_buckets(rows)
+        finally:
+            rows.unpersist()
+
+    def _write_buckets(self, merged: DataFrame) -> None:
+        self._replace_buckets(merged, "winners")
+        access = last_access_global(total_logs_from_state(merged)).withColumn(
+            "bucket", family_bucket(self.buckets))
+        self._replace_buckets(access, "last_access")
+        if self.mine_names:
+            self._replace_buckets(self._family_columns(merged), "family_columns")
+
+    def _family_columns(self, merged: DataFrame) -> DataFrame:
+        with_family = merged.withColumn("family", log_table_family(F.col("table_id")))
+        families = with_family.select("project_id", "dataset_id", "family", "bucket").distinct()
+        named = (with_family
+                 .select("project_id", "dataset_id", "family",
+                         explode_names(F.col("column_names")).alias("column_name"),
+                         "last_run_date")
+                 .where(F.col("column_name").isNotNull())
+                 .groupBy("project_id", "dataset_id", "family", "column_name")
+                 .agg(F.max("last_run_date").alias("last_run_date"))
+                 .groupBy("project_id", "dataset_id", "family")
+                 .agg(F.collect_list(F.struct("column_name", "last_run_date")).alias("columns")))
+        empty = F.array().cast("array<struct<column_name:string,last_run_date:date>>")
+        return families.join(named, ["project_id", "dataset_id", "family"], "left").select(
+            "project_id", "dataset_id", "family",
+            F.coalesce(F.col("columns"), empty).alias("columns"), "bucket")
+
+
+WINNERS_DDL = (
+    "job_project string, user_email string, job_type string, last_run_date date, "
+    "project_id string, dataset_id string, table_id string, query string, last_call bigint, "
+    "start_time timestamp, job_id bigint"
+)
+LAST_ACCESS_DDL = (
+    "project_id string, dataset_id string, table_id string, last_run_date date, "
+    "user_email string, job_type string, query string"
+)
+FAMILY_COLUMNS_DDL = (
+    "project_id string, dataset_id string, family string, "
+    "columns array<struct<column_name:string,last_run_date:date>>, bucket int"
+)

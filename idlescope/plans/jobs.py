@@ -438,14 +438,16 @@ def run_idle_table_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 # Incremental and streaming maintenance ---------------------------------------
 
 def run_incremental_total_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """total_logs over job_log is stored, then brought up to date with the delta."""
+    """total_logs over job_log is stored, then brought up to date with the
+    delta: only the state buckets the delta touches are rewritten."""
     inputs = AuditInputs(spark, base_dir)
     work = new_work_dir(spark, "total_logs_state")
-    state = incremental.write_state(spark, incremental.total_logs_state(inputs.job_log),
-                                    f"{work}/state/v0", f"{work}/total_logs/v0")
-    updated = incremental.apply_delta(state, inputs.job_log_delta)
-    incremental.write_state(spark, updated, f"{work}/state/v1", f"{work}/total_logs/v1")
-    return read_report(spark, f"{work}/total_logs/v1", schemas.TOTAL_LOGS)
+    state = incremental.WinnersState(spark, f"{work}/state")
+    state.apply(incremental.total_logs_state(inputs.job_log), "job_log")
+    state.apply(incremental.total_logs_state(inputs.job_log_delta), "job_log_delta")
+    write_report(incremental.total_logs_from_state(state.winners()), f"{work}/total_logs",
+                 schemas.TOTAL_LOGS)
+    return read_report(spark, f"{work}/total_logs", schemas.TOTAL_LOGS)
 
 
 def _run_access_stream(spark: SparkSession, base_dir: str) -> str:
