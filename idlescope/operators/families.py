@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from idlescope import TABLE_KEY
 from idlescope.functions.dates import age_days, epoch_millis_date
-from idlescope.functions.names import strip_date_suffix
+from idlescope.functions.names import log_table_family, strip_date_suffix
 from idlescope.operators.tables import distinct_tables
 
 
@@ -65,3 +65,55 @@ def unused_table_families(table_catalog: DataFrame, total_logs_rows: DataFrame,
         F.min("creation_date").alias("creation_date"),
         F.max("last_run_date").alias("last_run_date"),
     ).withColumn("idle_days", age_days(as_of, F.col("last_run_date")))
+
+
+# A date shard ends its name part with an underscore and eight digits.
+SHARD_SUFFIX = r"_([0-9]{8})(?:_|$)"
+
+
+def shard_retention(table_catalog: DataFrame, job_log: DataFrame) -> DataFrame:
+    """Per date-sharded family, the old shards no query has read.
+
+    A catalog table is a shard when its name holds ``_YYYYMMDD``; a family
+    is the name with those suffixes removed and needs two or more shards.
+    A shard counts as read when any job references it by its exact key.
+    Shards older than the oldest read one (all shards when none is read) are
+    candidates for an expiry policy; ``wildcard_jobs`` counts jobs that read
+    the family through a wildcard, which may reach any shard.
+    """
+    shards = (distinct_tables(table_catalog)
+              .select(*TABLE_KEY, "size_bytes",
+                      F.regexp_extract("table_id", SHARD_SUFFIX, 1).alias("shard"),
+                      strip_date_suffix(F.col("table_id")).alias("family"))
+              .where(F.col("shard") != ""))
+    refs = job_log.select("job_id", F.inline("referenced_tables"))
+    read = refs.select(*TABLE_KEY).distinct().withColumn("read", F.lit(True))
+    wildcard = (refs.where(F.col("table_id").endswith("*"))
+                .select("job_id", "project_id", "dataset_id",
+                        F.regexp_replace(log_table_family(F.col("table_id")), r"\*$", "")
+                        .alias("family"))
+                .groupBy("project_id", "dataset_id", "family")
+                .agg(F.count_distinct("job_id").alias("wildcard_jobs")))
+    marked = shards.join(read, list(TABLE_KEY), "left")
+    per_family = marked.groupBy("project_id", "dataset_id", "family").agg(
+        F.count(F.lit(1)).alias("shards"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.min("shard").alias("oldest_shard"),
+        F.max("shard").alias("newest_shard"),
+        F.count("read").alias("read_shards"),
+        F.min(F.when(F.col("read"), F.col("shard"))).alias("oldest_read_shard"),
+    ).where(F.col("shards") >= 2)
+    cutoff = per_family.select("project_id", "dataset_id", "family", "oldest_read_shard")
+    unread_old = (marked.join(cutoff, ["project_id", "dataset_id", "family"])
+                  .where(F.col("oldest_read_shard").isNull()
+                         | (F.col("shard") < F.col("oldest_read_shard")))
+                  .groupBy("project_id", "dataset_id", "family")
+                  .agg(F.count(F.lit(1)).alias("unread_old_shards"),
+                       F.sum("size_bytes").alias("unread_old_bytes")))
+    return (per_family.join(unread_old, ["project_id", "dataset_id", "family"], "left")
+            .join(wildcard, ["project_id", "dataset_id", "family"], "left")
+            .select("project_id", "dataset_id", "family", "shards", "size_bytes",
+                    "oldest_shard", "newest_shard", "read_shards", "oldest_read_shard",
+                    F.coalesce(F.col("unread_old_shards"), F.lit(0)).alias("unread_old_shards"),
+                    "unread_old_bytes",
+                    F.coalesce(F.col("wildcard_jobs"), F.lit(0)).alias("wildcard_jobs")))

@@ -126,6 +126,15 @@ def run_dataset_idle_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                                         _idle_tables(inputs))
 
 
+def run_single_user_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.single_user_columns(_jobs(AuditInputs(spark, base_dir)))
+
+
+def run_shard_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return families.shard_retention(inputs.table_catalog, inputs.job_log)
+
+
 def run_unused_column_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = AuditInputs(spark, base_dir)
     idle = reports.unused_columns(scans.scan_column_catalog(inputs.column_catalog),

@@ -299,3 +299,81 @@ GROUP BY 1, 2, 3"""
 # maintenance must converge to.
 TOTAL_LOGS_WITH_DELTA = TOTAL_LOGS.replace(
     "FROM job_log j,", "FROM (SELECT * FROM job_log UNION ALL SELECT * FROM job_log_delta) j,")
+
+SINGLE_USER_COLUMNS = f"""WITH credited AS (
+    SELECT DISTINCT j.job_id, j.user_email,
+           CAST(timezone('UTC', j.start_time) AS DATE) AS last_run_date,
+           r.project_id, r.dataset_id, {LOG_FAMILY.format(col='r.table_id')} AS table_id,
+           j.query
+    FROM job_log j, UNNEST(j.referenced_tables) AS t(r)
+    WHERE j.query IS NOT NULL AND j.location IN ('US')
+),
+named AS (
+    SELECT job_id, user_email, last_run_date, project_id, dataset_id, table_id,
+           unnest({duckdb_column_refs('query')}) AS column_name
+    FROM credited
+),
+per_column AS (
+    SELECT dataset_id, project_id, table_id, column_name,
+           count(DISTINCT user_email) AS users, max(user_email) AS user_email,
+           count(DISTINCT job_id) AS jobs, max(last_run_date) AS last_run_date
+    FROM named
+    GROUP BY project_id, dataset_id, table_id, column_name
+)
+SELECT dataset_id, project_id, table_id, column_name, user_email, jobs, last_run_date
+FROM per_column WHERE users = 1"""
+
+SHARD_RETENTION = f"""WITH catalog AS (
+    SELECT DISTINCT project_id, dataset_id, table_id, size_bytes FROM table_catalog
+),
+shards AS (
+    SELECT *, regexp_extract(table_id, '_([0-9]{{8}})(?:_|$)', 1) AS shard,
+           {DATE_SUFFIX.format(col='table_id')} AS family
+    FROM catalog
+),
+refs AS (
+    SELECT j.job_id, r.project_id, r.dataset_id, r.table_id
+    FROM job_log j, UNNEST(j.referenced_tables) AS t(r)
+),
+read AS (SELECT DISTINCT project_id, dataset_id, table_id FROM refs),
+marked AS (
+    SELECT s.*, r.table_id IS NOT NULL AS is_read
+    FROM shards s
+    LEFT JOIN read r
+      ON s.project_id = r.project_id AND s.dataset_id = r.dataset_id
+     AND s.table_id = r.table_id
+    WHERE s.shard <> ''
+),
+per_family AS (
+    SELECT project_id, dataset_id, family, count(*) AS shards, sum(size_bytes) AS size_bytes,
+           min(shard) AS oldest_shard, max(shard) AS newest_shard,
+           count(*) FILTER (WHERE is_read) AS read_shards,
+           min(shard) FILTER (WHERE is_read) AS oldest_read_shard
+    FROM marked
+    GROUP BY project_id, dataset_id, family
+    HAVING count(*) >= 2
+),
+unread AS (
+    SELECT m.project_id, m.dataset_id, m.family, count(*) AS n, sum(m.size_bytes) AS b
+    FROM marked m
+    JOIN per_family p
+      ON m.project_id = p.project_id AND m.dataset_id = p.dataset_id AND m.family = p.family
+    WHERE p.oldest_read_shard IS NULL OR m.shard < p.oldest_read_shard
+    GROUP BY m.project_id, m.dataset_id, m.family
+),
+wild AS (
+    SELECT project_id, dataset_id,
+           regexp_replace({LOG_FAMILY.format(col='table_id')}, '\\*$', '') AS family,
+           count(DISTINCT job_id) AS wildcard_jobs
+    FROM refs WHERE table_id LIKE '%*'
+    GROUP BY 1, 2, 3
+)
+SELECT p.project_id, p.dataset_id, p.family, p.shards, p.size_bytes, p.oldest_shard,
+       p.newest_shard, p.read_shards, p.oldest_read_shard,
+       coalesce(u.n, 0) AS unread_old_shards, u.b AS unread_old_bytes,
+       coalesce(w.wildcard_jobs, 0) AS wildcard_jobs
+FROM per_family p
+LEFT JOIN unread u
+  ON p.project_id = u.project_id AND p.dataset_id = u.dataset_id AND p.family = u.family
+LEFT JOIN wild w
+  ON p.project_id = w.project_id AND p.dataset_id = w.dataset_id AND p.family = w.family"""

@@ -124,9 +124,8 @@ def query_key(query: F.Column) -> F.Column:
     return F.unhex(F.sha2(query, 256))
 
 
-def used_columns_full_log(jobs: DataFrame) -> DataFrame:
-    """Last date each column was named by any logged query, not only the last
-    one per table, with the number of distinct jobs that named it.
+def credited_column_names(jobs: DataFrame) -> DataFrame:
+    """Every (job row, table family, column name) a logged query credits.
 
     Scheduled jobs repeat the same text many times, so each distinct text is
     mined once: the texts are deduplicated (combined map-side first), mined
@@ -147,13 +146,23 @@ def used_columns_full_log(jobs: DataFrame) -> DataFrame:
              .select(query_key(F.col("query")).alias("query_key"),
                      column_refs(F.col("query")).alias("names")))
     credited = with_text.select(
-        query_key(F.col("query")).alias("query_key"), "job_id",
+        query_key(F.col("query")).alias("query_key"), "job_id", "user_email",
         utc_date(F.col("start_time")).alias("last_run_date"), families.alias("families"))
     return (
         credited.join(names, "query_key")
-        .select("job_id", "last_run_date", "names", F.explode("families").alias("ref"))
-        .select("job_id", "last_run_date", "ref.*", explode_names(F.col("names")).alias("column_name"))
+        .select("job_id", "user_email", "last_run_date", "names",
+                F.explode("families").alias("ref"))
+        .select("job_id", "user_email", "last_run_date", "ref.*",
+                explode_names(F.col("names")).alias("column_name"))
         .where(F.col("column_name").isNotNull())
+    )
+
+
+def used_columns_full_log(jobs: DataFrame) -> DataFrame:
+    """Last date each column was named by any logged query, not only the last
+    one per table, with the number of distinct jobs that named it."""
+    return (
+        credited_column_names(jobs)
         .groupBy("project_id", "dataset_id", "table_id", "column_name").agg(
             F.max("last_run_date").alias("last_run_date"),
             F.count_distinct("job_id").alias("jobs"))
@@ -161,8 +170,23 @@ def used_columns_full_log(jobs: DataFrame) -> DataFrame:
     )
 
 
+def single_user_columns(jobs: DataFrame) -> DataFrame:
+    """Columns that only one account names anywhere in the log: the columns a
+    single scheduled job or person keeps alive, with that account, its jobs
+    and the last date it named the column."""
+    per_column = credited_column_names(jobs).groupBy(
+        "project_id", "dataset_id", "table_id", "column_name").agg(
+        F.count_distinct("user_email").alias("users"),
+        F.max("user_email").alias("user_email"),
+        F.count_distinct("job_id").alias("jobs"),
+        F.max("last_run_date").alias("last_run_date"))
+    return per_column.where(F.col("users") == 1).select(
+        "dataset_id", "project_id", "table_id", "column_name", "user_email", "jobs",
+        "last_run_date")
+
+
 __all__ = [
-    "TABLE_KEY", "dataset_idle_summary", "idle_cost_by_project", "idle_tables_by_owner", "total_logs", "total_logs_from_log",
+    "TABLE_KEY", "credited_column_names", "dataset_idle_summary", "single_user_columns", "idle_cost_by_project", "idle_tables_by_owner", "total_logs", "total_logs_from_log",
     "unused_column_counts", "unused_columns", "unused_tables", "used_columns",
     "used_columns_full_log",
 ]
