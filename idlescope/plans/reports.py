@@ -174,13 +174,17 @@ def single_user_columns(jobs: DataFrame) -> DataFrame:
     """Columns that only one account names anywhere in the log: the columns a
     single scheduled job or person keeps alive, with that account, its jobs
     and the last date it named the column."""
+    # One account means the smallest and largest account agree (both ignore
+    # nulls). Comparing them keeps count_distinct(job_id) the only distinct
+    # aggregate, so Spark combines by (column, job) without doubling the rows
+    # as a second distinct count would.
     per_column = credited_column_names(jobs).groupBy(
         "project_id", "dataset_id", "table_id", "column_name").agg(
-        F.count_distinct("user_email").alias("users"),
+        F.min("user_email").alias("first_user"),
         F.max("user_email").alias("user_email"),
         F.count_distinct("job_id").alias("jobs"),
         F.max("last_run_date").alias("last_run_date"))
-    return per_column.where(F.col("users") == 1).select(
+    return per_column.where(F.col("first_user") == F.col("user_email")).select(
         "dataset_id", "project_id", "table_id", "column_name", "user_email", "jobs",
         "last_run_date")
 
