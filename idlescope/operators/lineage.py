@@ -19,10 +19,11 @@ from idlescope.functions.dates import days_before, utc_date
 from idlescope.operators.tables import distinct_tables
 from idlescope.session import checkpoint_root
 
-# Longest path the closure follows; writes in a warehouse flow a few steps
-# deep, and a cycle would otherwise never finish. Reaching it is an error,
-# never a silent cut.
-MAX_HOPS = 64
+# Both loops stop on their own: each round keeps only what no earlier round
+# found, and the sets are finite, so cycles end too. ``max_hops`` is an
+# optional guard a caller may set against runaway depth; passing it is an
+# error, never a silent cut.
+MAX_HOPS = None
 
 
 def _node(prefix: str = "") -> F.Column:
@@ -51,7 +52,7 @@ def lineage_edges(job_log: DataFrame) -> DataFrame:
             .distinct())
 
 
-def lineage_closure(job_log: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+def lineage_closure(job_log: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:
     """Every (table, upstream table) pair joined by one or more edges, with
     the fewest edges on a path."""
     checkpoint_root(job_log.sparkSession)
@@ -71,8 +72,8 @@ def lineage_closure(job_log: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
         if new.isEmpty():
             break
         hops += 1
-        if hops > max_hops:
-            raise RuntimeError(f"lineage deeper than {max_hops} hops; is there a cycle?")
+        if max_hops is not None and hops > max_hops:
+            raise RuntimeError(f"lineage deeper than {max_hops} hops")
         found = _materialize(found.unionByName(new))
         frontier = new
     return found.select(
@@ -83,7 +84,8 @@ def lineage_closure(job_log: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
 
 
 def idle_through_lineage(job_log: DataFrame, table_catalog: DataFrame, as_of: date,
-                         recent_days: int = 90, max_hops: int = MAX_HOPS) -> DataFrame:
+                         recent_days: int = 90,
+                         max_hops: int | None = MAX_HOPS) -> DataFrame:
     """Catalog tables read by pipelines whose output nobody uses.
 
     A table is *live* when a job that does not write a catalog table (an
@@ -107,16 +109,18 @@ def idle_through_lineage(job_log: DataFrame, table_catalog: DataFrame, as_of: da
     edges = _materialize(lineage_edges(job_log))
     live = _materialize(direct.where(F.col("last_direct_read") >= cutoff).select("t"))
     frontier = live
-    for _ in range(max_hops):
+    hops = 0
+    while True:
         upstream = (frontier.join(edges, F.col("t") == F.col("down"))
                     .select(F.col("up").alias("t")).distinct())
         new = _materialize(upstream.join(live, "t", "left_anti"))
         if new.isEmpty():
             break
+        hops += 1
+        if max_hops is not None and hops > max_hops:
+            raise RuntimeError(f"lineage deeper than {max_hops} hops")
         live = _materialize(live.unionByName(new))
         frontier = new
-    else:
-        raise RuntimeError(f"lineage deeper than {max_hops} hops; is there a cycle?")
 
     live_flag = live.withColumn("live", F.lit(True))
     downstream = (edges.join(live_flag.withColumnRenamed("t", "down"), "down", "left")

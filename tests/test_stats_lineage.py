@@ -4,6 +4,7 @@ import math
 from collections import defaultdict, deque
 from datetime import date, datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from idlescope import schemas
@@ -115,6 +116,24 @@ def test_lineage_closure_matches_breadth_first_search(spark):
     assert got == brute_force_closure(edges)
 
 
+def test_lineage_closure_ends_on_cycles(spark):
+    # a -> b -> c -> a loops; d feeds the loop.
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("d", "a")]
+    got = {(r.table_id, r.up_table_id): r.hops
+           for r in lineage_closure(lineage_log(spark, edges)).collect()}
+    assert got == brute_force_closure(edges)
+    assert got[("c", "d")] == 3 and ("a", "a") not in got
+
+
+def test_lineage_guard_fails_instead_of_cutting(spark):
+    chain = [(f"t{i}", f"t{i + 1}") for i in range(5)]
+    log = lineage_log(spark, chain)
+    with pytest.raises(RuntimeError):
+        lineage_closure(log, max_hops=3).collect()
+    got = {(r.table_id, r.up_table_id): r.hops for r in lineage_closure(log).collect()}
+    assert got == brute_force_closure(chain)
+
+
 def test_lineage_ignores_anonymous_failed_and_running_writes(spark, sf001):
     edges = lineage_edges(AuditInputs(spark, sf001).job_log)
     assert edges.where(F.col("down.dataset_id").startswith("_")).count() == 0
