@@ -136,3 +136,55 @@ def idle_through_lineage(job_log: DataFrame, table_catalog: DataFrame, as_of: da
                     "downstream_tables", "live_downstream_tables",
                     "last_direct_read", "last_pipeline_read",
                     F.col("live").isNull().alias("idle_through_lineage")))
+
+
+def idle_refresh_cost(job_log: DataFrame, table_catalog: DataFrame, as_of: date,
+                      recent_days: int = 90) -> DataFrame:
+    """Catalog tables that pipelines keep writing but nobody reads.
+
+    Storage cost shows what an idle table costs to keep; this shows what it
+    costs to keep refreshing. A table qualifies when a lineage write (see
+    ``lineage_edges``) produced it in the last ``recent_days`` and no job
+    referenced it in that time, apart from its own writers reading the
+    table they write (a MERGE or an append that reads its target). The
+    compute of those recent writes is summed per table: processed bytes and
+    slot milliseconds, with each job counted once however often the log
+    repeats its row.
+
+    Per-job values are reduced by (table, job) first, which spreads a table
+    written by many jobs over many tasks; reads are reduced per table
+    map-side, so a hot table sends one partial row per task.
+    """
+    cutoff = days_before(as_of, recent_days)
+    dest = F.col("destination_table")
+    writes = (job_log.where(_is_lineage_write())
+              .select(*[dest[c].alias(c) for c in TABLE_KEY], "job_id",
+                      utc_date(F.col("start_time")).alias("run_date"),
+                      "total_bytes_processed", "total_slot_ms")
+              .groupBy(*TABLE_KEY, "job_id").agg(
+                  F.max("run_date").alias("run_date"),
+                  F.max("total_bytes_processed").alias("bytes_processed"),
+                  F.max("total_slot_ms").alias("slot_ms")))
+    recent = F.col("run_date") >= cutoff
+    per_table = writes.groupBy(*TABLE_KEY).agg(
+        F.count(F.when(recent, F.lit(1))).alias("refresh_jobs"),
+        F.sum(F.when(recent, F.col("bytes_processed"))).alias("bytes_processed"),
+        F.sum(F.when(recent, F.col("slot_ms"))).alias("slot_ms"),
+        F.max("run_date").alias("last_refresh_date"),
+    ).where(F.col("refresh_jobs") > 0)
+
+    own_target = F.coalesce(
+        (F.col("t.project_id") == dest["project_id"])
+        & (F.col("t.dataset_id") == dest["dataset_id"])
+        & (F.col("t.table_id") == dest["table_id"]), F.lit(False))
+    reads = (job_log.select(utc_date(F.col("start_time")).alias("run_date"), "destination_table",
+                            F.explode("referenced_tables").alias("t"))
+             .where(~own_target)
+             .groupBy(*[F.col("t")[c].alias(c) for c in TABLE_KEY])
+             .agg(F.max("run_date").alias("last_read_date")))
+    catalog = distinct_tables(table_catalog).select(*TABLE_KEY, "size_bytes")
+    return (catalog.join(per_table, list(TABLE_KEY))
+            .join(reads, list(TABLE_KEY), "left")
+            .where(F.col("last_read_date").isNull() | (F.col("last_read_date") < cutoff))
+            .select(*TABLE_KEY, "size_bytes", "refresh_jobs", "bytes_processed", "slot_ms",
+                    "last_refresh_date", "last_read_date"))

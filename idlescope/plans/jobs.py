@@ -432,6 +432,12 @@ def run_idle_through_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
                                         audit_date(inputs.job_log))
 
 
+def run_idle_refresh_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return lineage.idle_refresh_cost(inputs.job_log, inputs.table_catalog,
+                                     audit_date(inputs.job_log))
+
+
 def run_unused_table_families(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = AuditInputs(spark, base_dir)
     return families.unused_table_families(inputs.table_catalog, _total_logs(inputs),

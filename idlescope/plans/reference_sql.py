@@ -377,3 +377,45 @@ LEFT JOIN unread u
   ON p.project_id = u.project_id AND p.dataset_id = u.dataset_id AND p.family = u.family
 LEFT JOIN wild w
   ON p.project_id = w.project_id AND p.dataset_id = w.dataset_id AND p.family = w.family"""
+
+IDLE_REFRESH_COST = f"""WITH writes AS (
+    SELECT destination_table.project_id AS project_id,
+           destination_table.dataset_id AS dataset_id,
+           destination_table.table_id AS table_id, job_id,
+           max(CAST(timezone('UTC', start_time) AS DATE)) AS run_date,
+           max(total_bytes_processed) AS b, max(total_slot_ms) AS s
+    FROM job_log
+    WHERE state = 'DONE' AND error_reason IS NULL AND destination_table IS NOT NULL
+      AND NOT coalesce(starts_with(destination_table.dataset_id, '_'), true)
+    GROUP BY 1, 2, 3, 4
+),
+per_table AS (
+    SELECT project_id, dataset_id, table_id,
+           count(*) FILTER (WHERE run_date >= {AS_OF} - 90) AS refresh_jobs,
+           sum(b) FILTER (WHERE run_date >= {AS_OF} - 90) AS bytes_processed,
+           sum(s) FILTER (WHERE run_date >= {AS_OF} - 90) AS slot_ms,
+           max(run_date) AS last_refresh_date
+    FROM writes GROUP BY 1, 2, 3
+    HAVING count(*) FILTER (WHERE run_date >= {AS_OF} - 90) > 0
+),
+reads AS (
+    SELECT r.project_id, r.dataset_id, r.table_id,
+           max(CAST(timezone('UTC', j.start_time) AS DATE)) AS last_read_date
+    FROM job_log j, UNNEST(j.referenced_tables) AS t(r)
+    WHERE NOT coalesce(r.project_id = j.destination_table.project_id
+                       AND r.dataset_id = j.destination_table.dataset_id
+                       AND r.table_id = j.destination_table.table_id, false)
+    GROUP BY 1, 2, 3
+),
+catalog AS (
+    SELECT project_id, dataset_id, table_id, max(size_bytes) AS size_bytes
+    FROM table_catalog GROUP BY 1, 2, 3
+)
+SELECT c.project_id, c.dataset_id, c.table_id, c.size_bytes, p.refresh_jobs,
+       p.bytes_processed, p.slot_ms, p.last_refresh_date, r.last_read_date
+FROM catalog c
+JOIN per_table p
+  ON c.project_id = p.project_id AND c.dataset_id = p.dataset_id AND c.table_id = p.table_id
+LEFT JOIN reads r
+  ON c.project_id = r.project_id AND c.dataset_id = r.dataset_id AND c.table_id = r.table_id
+WHERE r.last_read_date IS NULL OR r.last_read_date < {AS_OF} - 90"""

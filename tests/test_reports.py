@@ -20,6 +20,7 @@ CHECKED = {
     "dataset_idle_summary": (jobs.run_dataset_idle_summary, report_sql.DATASET_IDLE_SUMMARY),
     "single_user_columns": (jobs.run_single_user_columns, report_sql.SINGLE_USER_COLUMNS),
     "shard_retention": (jobs.run_shard_retention, report_sql.SHARD_RETENTION),
+    "idle_refresh_cost": (jobs.run_idle_refresh_cost, report_sql.IDLE_REFRESH_COST),
     "used_columns_full_log": (jobs.run_used_columns_full_log, report_sql.USED_COLUMNS_FULL_LOG),
     "scan_job_log": (jobs.run_scan_job_log, source_sql.SCAN_JOB_LOG),
     "scan_table_catalog": (jobs.run_scan_table_catalog, source_sql.SCAN_TABLE_CATALOG),
@@ -88,7 +89,7 @@ def test_job_matches_reference_sql(spark, sf001, duck001, name):
 
 @pytest.mark.parametrize("name", ["total_logs", "unused_tables", "unused_columns",
                                   "used_columns", "job_log_quality", "single_user_columns",
-                                  "shard_retention"])
+                                  "shard_retention", "idle_refresh_cost"])
 def test_odd_tables(spark, data_root, name):
     from tests.conftest import duck_over
     run, sql = CHECKED[name]

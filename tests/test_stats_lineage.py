@@ -11,7 +11,12 @@ from idlescope import schemas
 from idlescope.operators.access import last_access_global
 from idlescope.operators.families import unused_table_families
 from idlescope.operators.forecast import forecast_backtest, idle_table_forecast
-from idlescope.operators.lineage import idle_through_lineage, lineage_closure, lineage_edges
+from idlescope.operators.lineage import (
+    idle_refresh_cost,
+    idle_through_lineage,
+    lineage_closure,
+    lineage_edges,
+)
 from idlescope.operators.stats import (
     approx_distinct_users_per_table,
     approx_idle_age_quantiles,
@@ -134,6 +139,41 @@ def test_lineage_guard_fails_instead_of_cutting(spark):
     assert got == brute_force_closure(chain)
 
 
+def test_idle_refresh_cost_counts_recent_writes_of_unread_tables(spark):
+    # Made-up jobs: (job, statement, day, bytes, slot_ms, error, reads, writes).
+    def ref(name):
+        return {"project_id": "p", "dataset_id": "_anon" if name == "anon" else "d",
+                "table_id": name}
+    jobs = [
+        (1, "INSERT", date(2024, 6, 1), 100, 10, None, ["src"], "daily"),
+        (2, "INSERT", date(2024, 6, 2), 50, 5, None, ["src"], "daily"),
+        (2, "INSERT", date(2024, 6, 2), 50, 5, None, ["src"], "daily"),
+        (3, "MERGE", date(2024, 6, 3), 7, 1, None, ["daily", "src"], "daily"),
+        (4, "INSERT", date(2024, 6, 1), 1, 1, None, ["src"], "used"),
+        (5, "SELECT", date(2024, 6, 20), 1, 1, None, ["used"], "anon"),
+        (6, "INSERT", date(2024, 6, 1), 9, 2, None, ["src"], "old_read"),
+        (7, "SELECT", date(2024, 1, 10), 1, 1, None, ["old_read"], "anon"),
+        (8, "INSERT", date(2024, 1, 5), 3, 3, None, ["src"], "stale_writer"),
+        (9, "INSERT", date(2024, 6, 1), 3, 3, None, ["src"], "not_in_catalog"),
+        (10, "INSERT", date(2024, 6, 1), 3, 3, "invalidQuery", ["src"], "failed"),
+    ]
+    rows = [(job, "p", "etl@example.com", "QUERY", stmt, "DONE", "US", None,
+             datetime.combine(day, datetime.min.time(), timezone.utc), None, None,
+             nbytes, slot, err, None, f"{stmt} ...", [ref(r) for r in reads], ref(dest))
+            for job, stmt, day, nbytes, slot, err, reads, dest in jobs]
+    log = spark.createDataFrame(rows, schemas.JOB_LOG)
+    names = ["src", "daily", "used", "old_read", "stale_writer", "failed"]
+    catalog = spark.createDataFrame([("p", "d", n, 0, 0, 0, 5, 1) for n in names] * 2,
+                                    schemas.TABLE_CATALOG)
+    got = {r.table_id: (r.size_bytes, r.refresh_jobs, r.bytes_processed, r.slot_ms,
+                        r.last_refresh_date, r.last_read_date)
+           for r in idle_refresh_cost(log, catalog, AS_OF).collect()}
+    assert got == {
+        "daily": (5, 3, 157, 16, date(2024, 6, 3), None),
+        "old_read": (5, 1, 9, 2, date(2024, 6, 1), date(2024, 1, 10)),
+    }
+
+
 def test_lineage_ignores_anonymous_failed_and_running_writes(spark, sf001):
     edges = lineage_edges(AuditInputs(spark, sf001).job_log)
     assert edges.where(F.col("down.dataset_id").startswith("_")).count() == 0
