@@ -81,8 +81,8 @@ class WinnersState:
     ``apply`` merges newer winners into the buckets they touch and rewrites
     only those buckets (Spark's dynamic partition overwrite), together with
     the same buckets of two derived tables: the last access per table and the
-    column usage per family (one row per family holding its names and their
-    last dates). An update is first staged, with a marker naming it, so an
+    column usage per family (one row per family and column name with its
+    last date). An update is first staged, with a marker naming it, so an
     update that is repeated after a failure, even one that stopped while
     replacing buckets, reuses the staged rows instead of merging twice from
     half-replaced buckets. Merging is idempotent, so repeating an update that
@@ -121,10 +121,9 @@ class WinnersState:
 
     def used_columns(self) -> DataFrame:
         families = self._read("family_columns", FAMILY_COLUMNS_DDL)
-        return families.select(
+        return families.where(F.col("column_name").isNotNull()).select(
             "dataset_id", "project_id", F.col("family").alias("table_id"),
-            F.explode("columns").alias("c"),
-        ).select("dataset_id", "project_id", "table_id", "c.column_name", "c.last_run_date")
+            "column_name", "last_run_date")
 
     def _staged_update(self) -> str | None:
         try:
@@ -192,21 +191,22 @@ class WinnersState:
             self._replace_buckets(self._family_columns(merged), "family_columns")
 
     def _family_columns(self, merged: DataFrame) -> DataFrame:
-        with_family = merged.withColumn("family", log_table_family(F.col("table_id")))
-        families = with_family.select("project_id", "dataset_id", "family", "bucket").distinct()
-        named = (with_family
-                 .select("project_id", "dataset_id", "family",
+        # One row per (family, column name) with its last date. Every bucket
+        # of ``merged`` also gets one placeholder row without a name, so
+        # replacing buckets clears a bucket whose names all went away.
+        named = (merged
+                 .select("project_id", "dataset_id",
+                         log_table_family(F.col("table_id")).alias("family"),
                          explode_names(F.col("column_names")).alias("column_name"),
-                         "last_run_date")
+                         "last_run_date", "bucket")
                  .where(F.col("column_name").isNotNull())
-                 .groupBy("project_id", "dataset_id", "family", "column_name")
-                 .agg(F.max("last_run_date").alias("last_run_date"))
-                 .groupBy("project_id", "dataset_id", "family")
-                 .agg(F.collect_list(F.struct("column_name", "last_run_date")).alias("columns")))
-        empty = F.array().cast("array<struct<column_name:string,last_run_date:date>>")
-        return families.join(named, ["project_id", "dataset_id", "family"], "left").select(
-            "project_id", "dataset_id", "family",
-            F.coalesce(F.col("columns"), empty).alias("columns"), "bucket")
+                 .groupBy("project_id", "dataset_id", "family", "column_name", "bucket")
+                 .agg(F.max("last_run_date").alias("last_run_date")))
+        placeholders = merged.select("bucket").distinct().select(
+            *[F.lit(None).cast("string").alias(c)
+              for c in ("project_id", "dataset_id", "family", "column_name")],
+            F.lit(None).cast("date").alias("last_run_date"), "bucket")
+        return named.unionByName(placeholders)
 
 
 WINNERS_DDL = (
@@ -219,6 +219,6 @@ LAST_ACCESS_DDL = (
     "user_email string, job_type string, query string"
 )
 FAMILY_COLUMNS_DDL = (
-    "project_id string, dataset_id string, family string, "
-    "columns array<struct<column_name:string,last_run_date:date>>, bucket int"
+    "project_id string, dataset_id string, family string, column_name string, "
+    "last_run_date date, bucket int"
 )

@@ -1,11 +1,18 @@
 """Incremental and streaming maintenance converge to the batch reports."""
 
 import random
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from idlescope.operators.access import last_access_global
-from idlescope.plans.incremental import apply_delta, total_logs_from_state, total_logs_state
+from idlescope import schemas
+from idlescope.plans.incremental import (
+    WinnersState,
+    apply_delta,
+    total_logs_from_state,
+    total_logs_state,
+)
 from idlescope.plans.inputs import AuditInputs
 from idlescope.plans.reports import total_logs_from_log, used_columns
 from idlescope.session import new_work_dir
@@ -74,3 +81,22 @@ def test_stream_stopped_part_way_resumes(spark, sf0001):
     resumed.awaitTermination()
     expected = total_logs_from_log(log.unionByName(log.where(F.col("job_id") % 7 == 0)))
     assert spark_rows(maintained_total_logs(spark, root)) == spark_rows(expected)
+
+
+def test_state_forgets_names_when_the_newest_query_names_none(spark):
+    # Made-up jobs on one table: the older query names a column, the newer
+    # one names none, so after the update the table has no column usage.
+    def job(job_id, day, query):
+        ref = {"project_id": "p", "dataset_id": "d", "table_id": "t"}
+        return (job_id, "p", "analyst@example.com", "QUERY", "SELECT", "DONE", "US", None,
+                datetime(2024, 6, day, tzinfo=timezone.utc), None, None, None, None, None,
+                None, query, [ref], None)
+    older = spark.createDataFrame([job(1, 1, "SELECT amount FROM p.d.t")], schemas.JOB_LOG)
+    newer = spark.createDataFrame([job(2, 2, "SELECT * FROM p.d.t")], schemas.JOB_LOG)
+    state = WinnersState(spark, new_work_dir(spark, "state"), buckets=1, mine_names=True)
+    state.apply(total_logs_state(older), "u1")
+    assert [r.column_name for r in state.used_columns().collect()] == ["amount"]
+    state.apply(total_logs_state(newer), "u2")
+    assert state.used_columns().count() == 0
+    assert spark_rows(state.used_columns()) == spark_rows(
+        used_columns(total_logs_from_log(older.unionByName(newer))))
