@@ -9,7 +9,7 @@ where exact repeats show up. All checks then come out of one unpivot and one
 aggregate, weighted by the copies.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlescope import TABLE_KEY
@@ -58,13 +58,18 @@ def job_log_quality(job_log: DataFrame, table_catalog: DataFrame) -> DataFrame:
         .select("job_id", "export_time").distinct()
         .withColumn("reference_not_in_catalog", F.lit(True))
     )
-    newest = Window.partitionBy("job_id")
+    # The newest export per job is an aggregate joined back rather than a
+    # window, so a job exported very many times is combined map-side and its
+    # rows can be split across tasks by adaptive skew-join handling.
+    newest = distinct_rows.groupBy(F.col("job_id").alias("newest_job_id")).agg(
+        F.max("export_time").alias("newest_export"))
     flagged = (
         distinct_rows.join(unknown_ref_rows, ["job_id", "export_time"], "left")
+        .join(newest, F.col("job_id").eqNullSafe(F.col("newest_job_id")))
         .select(
             "job_id", "copies",
             (F.col("copies") > 1).alias("repeated_row"),
-            (F.col("export_time") < F.max("export_time").over(newest)).alias("superseded_export"),
+            (F.col("export_time") < F.col("newest_export")).alias("superseded_export"),
             *row_checks,
             F.coalesce(F.col("reference_not_in_catalog"), F.lit(False))
             .alias("reference_not_in_catalog"),
