@@ -32,12 +32,12 @@ def wildcard_matches(catalog_keys: DataFrame, total_logs_rows: DataFrame) -> Dat
         .groupBy("project_id", "dataset_id", "prefix")
         .agg(F.max("last_run_date").alias("last_run_date"))
     )
-    lengths = sorted(r[0] for r in wildcards.select(F.char_length("prefix")).distinct().collect())
-    if not lengths:
-        return catalog_keys.sparkSession.createDataFrame(
-            [], "project_id string, dataset_id string, table_id string, last_run_date date")
-    cuts = (catalog_keys
-            .select(*TABLE_KEY, F.explode(F.array(*[F.lit(n) for n in lengths])).alias("n"))
+    # Each catalog table is cut only at the prefix lengths that wildcards of
+    # its own dataset use, so the prefix join stays an equi-join and a table
+    # meets no more prefixes than its dataset's wildcards have lengths.
+    lengths = (wildcards.select("project_id", "dataset_id", F.char_length("prefix").alias("n"))
+               .distinct())
+    cuts = (catalog_keys.join(lengths, ["project_id", "dataset_id"])
             .where(F.char_length("table_id") >= F.col("n"))
             .select(*TABLE_KEY, F.expr("substring(table_id, 1, n)").alias("prefix")))
     return (cuts.join(wildcards, ["project_id", "dataset_id", "prefix"])

@@ -89,7 +89,8 @@ def test_job_matches_reference_sql(spark, sf001, duck001, name):
 
 @pytest.mark.parametrize("name", ["total_logs", "unused_tables", "unused_columns",
                                   "used_columns", "job_log_quality", "single_user_columns",
-                                  "shard_retention", "idle_refresh_cost"])
+                                  "shard_retention", "idle_refresh_cost",
+                                  "unused_table_families"])
 def test_odd_tables(spark, data_root, name):
     from tests.conftest import duck_over
     run, sql = CHECKED[name]
