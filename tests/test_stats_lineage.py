@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from idlescope import schemas
 from idlescope.operators.access import last_access_global
-from idlescope.operators.families import unused_table_families
+from idlescope.operators.families import shard_retention, unused_table_families
 from idlescope.operators.forecast import forecast_backtest, idle_table_forecast
 from idlescope.operators.lineage import (
     idle_refresh_cost,
@@ -219,3 +219,29 @@ def test_forecast_beats_naive_baseline_on_held_out_months(spark, sf001):
     assert accuracy >= majority
     current = idle_table_forecast(inputs.job_log, inputs.table_catalog, AS_OF)
     assert current.where((F.col("idle_days") > 90) | (F.col("p_idle") > 1)).count() == 0
+
+
+def test_shard_retention_counts_shards_older_than_the_oldest_read(spark):
+    # Made-up catalog, listed twice as a repeated export would.
+    sizes = {"events_20240101": 1, "events_20240102": 2, "events_20240103": 4,
+             "events_20240104": 8, "logs_20240101": 16, "logs_20240102": 32,
+             "single_20240101": 64, "dim": 128}
+    catalog = spark.createDataFrame(
+        [("p", "d", name, 0, 0, 0, size, 1) for name, size in sizes.items()] * 2,
+        schemas.TABLE_CATALOG)
+
+    def job(job_id, table):
+        ref = {"project_id": "p", "dataset_id": "d", "table_id": table}
+        return (job_id, "p", "analyst@example.com", "QUERY", "SELECT", "DONE", "US", None,
+                datetime(2024, 6, 1, tzinfo=timezone.utc), None, None, None, None, None,
+                None, f"SELECT * FROM {table}", [ref], None)
+    log = spark.createDataFrame([job(1, "events_20240103"), job(2, "events_20240104"),
+                                 job(3, "events_*"), job(3, "events_*")], schemas.JOB_LOG)
+    got = {r.family: (r.shards, r.size_bytes, r.oldest_shard, r.newest_shard, r.read_shards,
+                      r.oldest_read_shard, r.unread_old_shards, r.unread_old_bytes,
+                      r.wildcard_jobs)
+           for r in shard_retention(catalog, log).collect()}
+    assert got == {
+        "events": (4, 15, "20240101", "20240104", 2, "20240103", 2, 3, 1),
+        "logs": (2, 48, "20240101", "20240102", 0, None, 2, 48, 0),
+    }
