@@ -107,3 +107,27 @@ def test_report_keys_are_unique(spark, sf001):
     for name, key in keyed.items():
         df = CHECKED[name][0](spark, sf001)
         assert df.groupBy(*key).count().where(F.col("count") > 1).count() == 0, name
+
+
+def test_single_user_columns_on_hand_built_jobs(spark):
+    from datetime import date, datetime, timezone
+
+    from idlescope import schemas
+    from idlescope.plans.reports import single_user_columns
+    from idlescope.sources.scans import scan_job_log
+
+    # Made-up jobs: (job, account, day, query) on one table.
+    def job(job_id, user, day, query):
+        ref = {"project_id": "p", "dataset_id": "d", "table_id": "t"}
+        return (job_id, "p", user, "QUERY", "SELECT", "DONE", "US", None,
+                datetime(2024, 6, day, tzinfo=timezone.utc), None, None, None, None, None,
+                None, query, [ref], None)
+    log = spark.createDataFrame([
+        job(1, "a@example.com", 1, "SELECT amount FROM p.d.t"),
+        job(2, "a@example.com", 3, "SELECT amount, region FROM p.d.t"),
+        job(3, "b@example.com", 2, "SELECT region FROM p.d.t"),
+        job(4, None, 4, "SELECT amount FROM p.d.t"),
+    ], schemas.JOB_LOG)
+    got = {(r.table_id, r.column_name): (r.user_email, r.jobs, r.last_run_date)
+           for r in single_user_columns(scan_job_log(log)).collect()}
+    assert got == {("t", "amount"): ("a@example.com", 3, date(2024, 6, 4))}
