@@ -19,10 +19,20 @@ _INK = r"[\S\x1c-\x1f]"
 _SPACE = r"[^\S\x1c-\x1f]"
 _WORD, _LED_WORD = re.compile(rf"{_INK}+"), re.compile(rf" ?{_INK}+|{_SPACE}+(?!{_INK})|{_SPACE}+")
 _SEPARATOR, _WIDE_SPACE = re.compile(r"[\x1c-\x1f]"), re.compile(rf" (?:{_SPACE}|$)")
-_REMEMBERED = 400_000
+# Latin letters, then ASCII punctuation other than the apostrophe: one unit of letters and one of marks for
+# every split pattern used here, and composed already. (U+0130 is left out: in lower case it ends in a mark.)
+_PLAIN = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
+_REMEMBERED = 800_000
 _LONGEST_REMEMBERED = 100
 
 
+def byte_characters() -> list[str]:
+    """How byte-level vocabularies write each byte: printable Latin-1 as itself, the rest, in order, from U+0100."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256))
+    return [chr(b if b in printable else 256 + next(others)) for b in range(256)]
+
+
 def _treatment_of_space(spec: dict) -> str | None:
     """Whether the stretches between white space are encoded independently of each other.
 
@@ -50,11 +60,15 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.special = [token["content"] for token in spec.get("added_tokens", [])]
         self.space = _treatment_of_space(spec)
+        self.packed = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab(with_added_tokens=True).values()) + 1)]
         self.known: dict[str, bytes] = {}
+        self.units: dict[str, bytes] = {}
+        self.written = dict(enumerate(byte_characters()))
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids of texts or stretches, each encoded in one piece."""
@@ -71,10 +85,27 @@ class TextEncoder:
             return [" " + first, *rest] if first else rest
         return [part[1:] if part[0] == " " and len(part) > 1 and not part.isspace() else " " + part for part in _LED_WORD.findall(text)]
 
+    def _unit(self, unit: str) -> bytes:
+        """Ids of a word or a run of marks that the tokenizer's model gets in one piece."""
+        ids = self.units.get(unit)
+        if ids is None:
+            text = unit.lower() if self.space == "dropped" else unit
+            if not text.isalpha() or not text.isascii():
+                text = text.encode().decode("latin-1").translate(self.written)
+            packed = self.packed
+            ids = self.units[unit] = b"".join([packed[token.id] for token in self.model.tokenize(text)])
+        return ids
+
     def _learn(self, keys: set[str]) -> None:
-        new = list(keys)
-        texts = new if self.space == "dropped" else [k[1:] if k[:1] == " " else " " + k for k in new]
-        self.known.update(zip(new, self.encode_whole(texts), strict=True))
+        known, unit, other = self.known, self._unit, {}
+        for key in keys:
+            text = key if self.space == "dropped" else key[1:] if key[:1] == " " else " " + key
+            if plain := _PLAIN.fullmatch(text):
+                word, marks = plain.groups()
+                known[key] = unit(word) + unit(marks) if marks else unit(word)
+            else:
+                other[key] = text
+        known.update(zip(other, self.encode_whole(list(other.values())), strict=True))
 
     def encode(self, text: str) -> bytes:
         """Ids of one text, without begin, end or added special tokens."""
@@ -89,6 +120,7 @@ class TextEncoder:
             pass
         if len(known) > _REMEMBERED:
             known.clear()
+            self.units.clear()
         new = set(keys).difference(known)
         self._learn(new)
         ids = b"".join(map(known.__getitem__, keys))

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from idlescope.llm.encoding import tokenizer_path
+from idlescope.llm.lattice_neighbours import near_vectors
 from idlescope.llm.packing import pack_documents
+from idlescope.llm.simhash import near_duplicates
 from idlescope.llm.token_counts import count_tokens, squeeze_white_space
+from idlescope.llm.toxicity import toxicity_scores
 from idlescope.llm.tree_bpe import encode_and_decode
+from idlescope.llm.winnowing import fingerprint_edits
 from idlescope.session import new_work_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -32,3 +36,23 @@ def run_encode_and_decode(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_pack_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document packed into training sequences."""
     return pack_documents(_documents(spark, input_dir), tokenizer_path(WORD_VOCABULARY))
+
+
+def run_simhash_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most three bits."""
+    return near_duplicates(_documents(spark, input_dir))
+
+
+def run_winnowing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Winnowed fingerprints of every document before and after an edit."""
+    return fingerprint_edits(_documents(spark, input_dir))
+
+
+def run_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside the held-out fold."""
+    return toxicity_scores(_documents(spark, input_dir), spark.read.parquet(f"{input_dir}/labels.parquet"))
+
+
+def run_near_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return near_vectors(spark.read.parquet(f"{input_dir}/embeddings.parquet"))

@@ -16,23 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlescope.llm.encoding import TextEncoder, text_encoder
+from idlescope.llm.encoding import TextEncoder, byte_characters, text_encoder
 
 _AGREEING = 4
 _RESULT = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
-def _byte_of_character() -> dict[str, int]:
-    """Byte-level vocabularies write printable Latin-1 bytes as themselves and the rest, in order, from U+0100."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 @functools.lru_cache(maxsize=2)
 def token_bytes(tokenizer: str) -> list[bytes]:
     """The bytes each id stands for."""
-    encoder, to_byte = text_encoder(tokenizer), _byte_of_character()
+    encoder, to_byte = text_encoder(tokenizer), {c: b for b, c in enumerate(byte_characters())}
     vocabulary = encoder.tokenizer.get_vocab(with_added_tokens=True)
     table = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
