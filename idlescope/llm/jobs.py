@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from idlescope.llm.encoding import tokenizer_path
+from idlescope.llm.lattice_lm import score_documents
 from idlescope.llm.lattice_neighbours import near_vectors
 from idlescope.llm.packing import pack_documents
 from idlescope.llm.simhash import near_duplicates
+from idlescope.llm.suffix_dedup import remove_repeats
 from idlescope.llm.token_counts import count_tokens, squeeze_white_space
 from idlescope.llm.toxicity import toxicity_scores
 from idlescope.llm.tree_bpe import encode_and_decode
@@ -16,6 +19,7 @@ from idlescope.session import new_work_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -56,3 +60,14 @@ def run_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_near_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return near_vectors(spark.read.parquet(f"{input_dir}/embeddings.parquet"))
+
+
+def run_lattice_likelihood(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Likelihood of every document under word counts and under the subword lattice."""
+    return score_documents(_documents(spark, input_dir), tokenizer_path(PIECE_VOCABULARY))
+
+
+def run_remove_repeats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a digest of the rest."""
+    return remove_repeats(_documents(spark, input_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,8 +21,8 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
 
-def rolling_hashes(codes: np.ndarray, k: int) -> np.ndarray:
-    """A 32-bit hash of every run of k codes, doubling the run length until it is k."""
+def hashes_of_runs(codes: np.ndarray, k: int) -> np.ndarray:
+    """A 64-bit hash of every run of k codes, doubling the run length until it is k."""
     total, covered = np.zeros(len(codes) + 1 - k, np.uint64), 0
     power, length, base = codes.astype(np.uint64) + np.uint64(1), 1, _BASE
     while True:
@@ -34,7 +34,8 @@ def rolling_hashes(codes: np.ndarray, k: int) -> np.ndarray:
         power = power[:-length] * base + power[length:]
         length, base = 2 * length, np.uint64(int(base) ** 2 % 2**64)
     total ^= total >> np.uint64(32)
-    return (total * _MIX >> np.uint64(32)).astype(np.uint32)
+    total *= _MIX
+    return total ^ total >> np.uint64(29)
 
 
 def winnow(text: str, k: int = 24, window: int = 105) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +43,7 @@ def winnow(text: str, k: int = 24, window: int = 105) -> tuple[np.ndarray, np.nd
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     if not len(codes):
         return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    hashes = rolling_hashes(codes, min(k, len(codes)))
+    hashes = (hashes_of_runs(codes, min(k, len(codes))) >> np.uint64(32)).astype(np.uint32)
     n = len(hashes)
     # The low half counts down, so that the rightmost of equal hashes is the smallest.
     least = hashes.astype(np.uint64) << np.uint64(32) | np.arange(n - 1, -1, -1, dtype=np.uint64)
