@@ -23,7 +23,9 @@ from idlescope.llm.winnowing import hashes_of_runs
 
 _NO_ID = np.iinfo(np.int64).max
 _AT_ONCE = 500_000
+_SHARD = 1_000_000
 _U = np.uint64
+_ANCHOR = _U(40)
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -34,7 +36,7 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Pieces:
-    """Pieces of a run of documents: anchor and content hashes, the document, the first passage's place and the number of passages."""
+    """Pieces of a run of documents: anchor hashes of 48 bits, content hashes, the document, the first passage's place and the number of passages."""
 
     anchor: np.ndarray
     content: np.ndarray
@@ -66,9 +68,10 @@ def _pieces_of(data: np.ndarray, ends: np.ndarray, length: int, run: int) -> Pie
     start = np.flatnonzero(new)
     passages = np.diff(np.append(start, n))
     start, passages = start[inside[start]], passages[inside[start]]
-    # The first and the last passage cover all of a piece.
+    # The first and the last passage cover all of a piece. Pieces of one anchor start with the same bits.
     content = whole[start] * _U(0xD6E8FEB86659FD93) ^ (whole[start + passages - 1] + passages.astype(_U)) * _U(0x9E3779B97F4A7C15)
-    return Pieces(runs[anchor[start]], content, document[start], start, passages)
+    anchors = runs[anchor[start]] >> _U(16)
+    return Pieces(anchors, anchors << _ANCHOR | content >> _U(64) - _ANCHOR, document[start], start, passages)
 
 
 def _texts(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,6 +107,16 @@ def _packed(rows: dict[str, list], chunk: int) -> pa.Table:
     return pa.table({"chunk": pa.array([chunk] * len(rows["bucket"]), pa.int32()), "bucket": pa.array(rows.pop("bucket"), pa.int32())} | {k: pa.array(v, pa.binary()) for k, v in rows.items()})
 
 
+def _six_bytes(anchors: np.ndarray) -> bytes:
+    return anchors.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _from_six_bytes(packed: bytes) -> np.ndarray:
+    anchors = np.zeros((len(packed) // 6, 8), np.uint8)
+    anchors[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return anchors.view("<u8").ravel()
+
+
 def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
@@ -123,7 +136,7 @@ def smallest_owners(data: np.ndarray, passages: np.ndarray, owners: np.ndarray,
     return owner[places]
 
 
-def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_per_chunk: int = 2_000_000) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_per_chunk: int = 3_000_000) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans and `kept`, the bytes left.
 
     A byte goes if it lies in a passage of `length` bytes that also starts in
@@ -137,7 +150,11 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
     dealt, _, buckets = in_chunks(documents.withColumn("doc_id", F.col("doc_id").cast("long")), bytes_per_chunk)
 
     def bucket_of(anchor: np.ndarray) -> np.ndarray:
-        return ((anchor >> _U(32)) * _U(buckets) >> _U(32)).astype(np.int64)
+        return ((anchor >> _U(16)) * _U(buckets) >> _U(32)).astype(np.int64)
+
+    def shard_of(anchor: np.ndarray) -> np.ndarray:
+        """Place of an anchor within its bucket, in 256ths."""
+        return ((anchor >> _U(16)) * _U(buckets) >> _U(24)).astype(np.uint8)
 
     def offer(group: pa.Table) -> pa.Table:
         data, ends, ids = _texts(group)
@@ -149,27 +166,27 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
         for bucket, (i, j) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             if i < j:
                 rows["bucket"].append(bucket)
-                rows["anchors"].append(anchors[i:j].tobytes())
+                rows["anchors"].append(_six_bytes(anchors[i:j]))
                 rows["several"].append(several[i:j].tobytes())
         return _packed(rows, group["chunk"][0].as_py())
 
     def match(group: pa.Table) -> pa.Table:
         offers = group["anchors"].to_pylist()
-        anchors, several = np.frombuffer(b"".join(offers), _U), _joined(group, "several", bool)
+        anchors, several = _from_six_bytes(b"".join(offers)), _joined(group, "several", bool)
         order = np.argsort(anchors, kind="stable")
         same = anchors[order][1:] == anchors[order][:-1]
         several = several.copy()
         several[order[1:][same]] = several[order[:-1][same]] = True
         common = np.unique(anchors[several])
-        return pa.table({"chunk": group["chunk"], "anchors": pa.array([a[np.isin(a, common, assume_unique=True)].tobytes() for a in (np.frombuffer(o, _U) for o in offers)], pa.binary())})
+        return pa.table({"chunk": group["chunk"], "anchors": pa.array([_six_bytes(a[np.isin(a, common, assume_unique=True)]) for a in map(_from_six_bytes, offers)], pa.binary())})
 
     def send(texts: pa.Table, matches: pa.Table) -> pa.Table:
-        rows: dict[str, list] = {"bucket": [], "contents": [], "passages": [], "owners": [], "data": []}
+        rows: dict[str, list] = {"bucket": [], "contents": [], "passages": [], "owners": [], "shards": [], "data": []}
         if not len(texts) or not len(matches):
             return _packed(rows, 0)
         data, ends, ids = _texts(texts)
         pieces = _pieces(data, ends, length, run)
-        pieces = pieces[np.isin(pieces.anchor, _joined(matches, "anchors", _U))]
+        pieces = pieces[np.isin(pieces.anchor, _from_six_bytes(b"".join(matches["anchors"].to_pylist())))]
         at, owners, _ = _least_by_group(pieces.content, ids[pieces.document])
         pieces = pieces[at]
         order = np.argsort(bucket := bucket_of(pieces.anchor), kind="stable")
@@ -178,7 +195,7 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
             if i < j:
                 part, own = pieces[order[i:j]], owners[order[i:j]]
                 for name, value in (("bucket", number), ("contents", part.content.tobytes()), ("passages", part.passages.astype(np.uint16).tobytes()),
-                                    ("owners", own.tobytes()), ("data", data[_ranges(part.start, part.passages + length - 1)].tobytes())):
+                                    ("owners", own.tobytes()), ("shards", shard_of(part.anchor).tobytes()), ("data", data[_ranges(part.start, part.passages + length - 1)].tobytes())):
                     rows[name].append(value)
         return _packed(rows, texts["chunk"][0].as_py())
 
@@ -187,12 +204,24 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
         passages = passages.astype(np.int64)
         at, owners, _ = _least_by_group(contents, owners)
         sizes = passages + length - 1
-        data = _joined(group, "data", np.uint8)[_ranges((np.cumsum(sizes) - sizes)[at], sizes[at])]
+        data, places = _joined(group, "data", np.uint8), np.cumsum(sizes) - sizes
         known, n = contents[at], passages[at]
-        smallest = smallest_owners(data, n, owners, length)
+        starts = np.cumsum(n) - n
+        smallest = np.repeat(owners, n)  # stays where no other piece has the anchor
+        anchor = known >> _ANCHOR
+        alike = np.append(False, anchor[1:] == anchor[:-1])
+        several = np.flatnonzero(alike | np.append(alike[1:], False))
+        shards = _joined(group, "shards", np.uint8)[at]
+        by_shard = several[np.argsort(shards[several], kind="stable")]
+        # One suffix array for as many shards as make up about _SHARD bytes.
+        filled = np.cumsum(np.bincount(shards[several], sizes[at][several], 256)) // _SHARD
+        for part in np.split(by_shard, np.flatnonzero(np.diff(filled[shards[by_shard]])) + 1):
+            if not len(part):
+                continue
+            text = data[_ranges(places[at][part], sizes[at][part])]
+            smallest[_ranges(starts[part], n[part])] = smallest_owners(text, n[part], owners[part], length)
         # Runs of passages of one piece with the same smallest owner.
         first = np.zeros(len(smallest), bool)
-        starts = np.cumsum(n) - n
         first[starts] = True
         run_at = np.flatnonzero(first | np.append(True, smallest[1:] != smallest[:-1]))
         run_piece = np.searchsorted(starts, run_at, side="right") - 1
@@ -232,7 +261,7 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
     matches = (dealt.groupBy("chunk").applyInArrow(offer, "chunk int, bucket int, anchors binary, several binary")
                .groupBy("bucket").applyInArrow(match, "chunk int, anchors binary"))
     sent = dealt.groupBy("chunk").cogroup(matches.groupBy("chunk")).applyInArrow(
-        send, "chunk int, bucket int, contents binary, passages binary, owners binary, data binary")
+        send, "chunk int, bucket int, contents binary, passages binary, owners binary, shards binary, data binary")
     answers = sent.groupBy("bucket").applyInArrow(compare, "chunk int, contents binary, offsets binary, passages binary, owners binary")
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
