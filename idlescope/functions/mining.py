@@ -43,8 +43,8 @@ _NOT_BEFORE_WORD = rf"(?![{_WORD}])"
 # positions without trying the alternatives.
 REMOVALS = (
     ("literals_and_comments",
-     r"(?d)(?=['\"#/-])(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'"
-     r"|" r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+     r"(?d)(?=['\"#/-])(?:'[^'\\]*+(?:\\[\s\S][^'\\]*+)*+'"
+     r"|" r'"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"'
      r"|--[^\n]*|#[^\n]*|/\*[\s\S]*?\*/)",
      " "),
     ("from_not_a_table",

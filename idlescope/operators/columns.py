@@ -158,8 +158,8 @@ def unused_columns_rows(columns: DataFrame, used_columns: DataFrame, as_of: date
     computed without the fan-out: a column without any usage match is
     'more than 6'; one whose newest stale match is older than 90 days is
     'bet.3 and 6 m' with that date; one with only recent matches is not
-    reported. Repeated catalog rows and shards collapse in the final distinct,
-    which Spark pre-aggregates before its shuffle.
+    reported. Shards of a table share their columns, so the catalog is reduced
+    to distinct merged names before the join.
     """
     summary = usage_summary(used_columns, as_of)
     matched = F.coalesce(F.col("matched"), F.lit(False))
@@ -167,9 +167,11 @@ def unused_columns_rows(columns: DataFrame, used_columns: DataFrame, as_of: date
                         .when(F.col("stale_date").isNotNull(), COLUMN_STALE))
     return (
         _catalog_columns(columns)
+        .select(strip_date_suffix(F.col("table_name")).alias("table_name"), "table_id", "column_name")
+        .distinct()
         .join(summary, ["table_id", "column_name"], "left")
         .select(
-            strip_date_suffix(F.col("table_name")).alias("table_name"),
+            "table_name",
             "column_name",
             F.col("stale_date").alias("last_run_date"),
             severity.alias("severity_group"),

@@ -37,12 +37,11 @@ def table_access_counts(job_log: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users_per_table(job_log: DataFrame,
-                                    rsd: float = DISTINCT_USERS_RSD) -> DataFrame:
-    """Estimated distinct users per referenced table (HyperLogLog++ sketch
-    per table, merged across map tasks)."""
+def approx_distinct_users_per_table(job_log: DataFrame) -> DataFrame:
+    """Distinct users per referenced table, exactly: most tables have few, and
+    a sketch for each would be larger than its list of users."""
     return all_references(job_log).groupBy(*TABLE_KEY).agg(
-        F.approx_count_distinct("user_email", rsd).cast("double").alias("users"))
+        F.count_distinct("user_email").cast("double").alias("users"))
 
 
 def unknown_referenced_tables(job_log: DataFrame, table_catalog: DataFrame) -> DataFrame:

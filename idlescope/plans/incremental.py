@@ -28,7 +28,7 @@ from idlescope.operators.access import (
     winner_order,
 )
 from idlescope.operators.columns import explode_names
-from idlescope.sources.reports import conform, read_report, write_report
+from idlescope.sources.reports import conform
 from idlescope.sources.scans import DEFAULT_LOCATIONS, scan_job_log
 
 STATE_COLUMNS = ("job_project", "user_email", "job_type", "last_run_date", "project_id",
@@ -61,152 +61,65 @@ def total_logs_from_state(state: DataFrame) -> DataFrame:
     return conform(state, schemas.TOTAL_LOGS)
 
 
-DEFAULT_BUCKETS = 64
-
-
-def family_bucket(buckets: int) -> F.Column:
-    """Bucket of a row by (project, dataset, log-side table family).
-
-    All winners of one table, and all tables of one family, share a bucket,
-    so a bucket holds everything needed to recompute its tables' last access
-    and its families' column usage.
-    """
-    family = log_table_family(F.col("table_id"))
-    return F.pmod(F.xxhash64("project_id", "dataset_id", family), F.lit(buckets)).cast("int")
-
-
 class WinnersState:
-    """Per-(job project, table) winners kept as a table bucketed by family.
-
-    ``apply`` merges newer winners into the buckets they touch and rewrites
-    only those buckets (Spark's dynamic partition overwrite), together with
-    the same buckets of two derived tables: the last access per table and the
-    column usage per family (one row per family and column name with its
-    last date). An update is first staged, with a marker naming it, so an
-    update that is repeated after a failure, even one that stopped while
-    replacing buckets, reuses the staged rows instead of merging twice from
-    half-replaced buckets. Merging is idempotent, so repeating an update that
-    did finish changes nothing.
+    """Per-(job project, table) winners, kept as a table that updates append to.
+
+    An update adds its own winners; reading ranks what has been added and
+    keeps one winner per key. Ranking a row against itself changes nothing, so
+    updates may repeat, run again after a failure and come in any order.
+    ``compact`` writes the current winners as a new generation and then names
+    it as the current one, so a compaction that stops part-way has no effect.
+    Earlier generations stay until someone deletes them. No update may run
+    during a compaction.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS,
-                 mine_names: bool = False):
+    def __init__(self, spark: SparkSession, root: str, mine_names: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
         self.mine_names = mine_names
         self.columns = (*STATE_COLUMNS, "column_names") if mine_names else STATE_COLUMNS
+        self.schema = f"{WINNERS_DDL}{', column_names array<string>' if mine_names else ''}"
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _read(self, name: str, schema: str, buckets=None) -> DataFrame:
+    def _read(self, name: str, schema: str) -> DataFrame:
         try:
-            df = self.spark.read.parquet(self._path(name))
-        except AnalysisException:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
-        if buckets is not None:
-            df = df.where(F.col("bucket").isin(list(buckets)))
-        return df
 
-    def _winner_schema(self) -> str:
-        names = ", column_names array<string>" if self.mine_names else ""
-        return (f"{WINNERS_DDL}{names}, bucket int")
+    def _generation(self) -> int:
+        return self._read("generations", "generation int").agg(F.max("generation")).first()[0] or 0
+
+    def apply(self, newer: DataFrame) -> None:
+        """Add ``newer`` winners (per_project_winners rows)."""
+        if self.mine_names:
+            newer = newer.withColumn("column_names", column_refs(F.col("query")))
+        target = f"{self.root}/winners-{self._generation()}"
+        newer.select(*self.columns).write.mode("append").parquet(target)
+
+    def winners(self) -> DataFrame:
+        added = self._read(f"winners-{self._generation()}", self.schema)
+        return _top1(added, PER_PROJECT_KEY, winner_order()).select(*self.columns)
 
-    def winners(self, buckets=None) -> DataFrame:
-        return self._read("winners", self._winner_schema(), buckets).select(*self.columns)
+    def compact(self) -> None:
+        """Rewrite the state with one row per key; worth it after many small updates."""
+        generation = self._generation() + 1
+        self.winners().write.mode("overwrite").parquet(f"{self.root}/winners-{generation}")
+        named = self.spark.createDataFrame([(generation,)], "generation int")
+        named.write.mode("append").parquet(f"{self.root}/generations")
 
     def last_access(self) -> DataFrame:
-        return self._read("last_access", f"{LAST_ACCESS_DDL}, bucket int").drop("bucket")
+        return last_access_global(total_logs_from_state(self.winners()))
 
     def used_columns(self) -> DataFrame:
-        families = self._read("family_columns", FAMILY_COLUMNS_DDL)
-        return families.where(F.col("column_name").isNotNull()).select(
-            "dataset_id", "project_id", F.col("family").alias("table_id"),
-            "column_name", "last_run_date")
-
-    def _staged_update(self) -> str | None:
-        try:
-            row = self.spark.read.parquet(self._path("_staging_marker")).first()
-        except AnalysisException:
-            return None
-        return None if row is None else row["update_id"]
-
-    def _replace_buckets(self, df: DataFrame, name: str) -> None:
-        # One task per bucket writes one file per bucket.
-        (df.repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self._path(name)))
-
-    def apply(self, newer: DataFrame, update_id: str) -> None:
-        """Merge ``newer`` winners (per_project_winners rows) into the state."""
-        staged_path = self._path("_staging")
-        marker_path = self._path("_staging_marker")
-        if not self._has_state():
-            self._first_update(newer)
-            return
-        if self._staged_update() != update_id:
-            if self.mine_names:
-                newer = newer.withColumn("column_names", column_refs(F.col("query")))
-            newer = (newer.select(*self.columns)
-                     .withColumn("bucket", family_bucket(self.buckets)).persist())
-            try:
-                touched = [r.bucket for r in newer.select("bucket").distinct().collect()]
-                merged = merge_winners(self.winners(touched).withColumn(
-                    "bucket", family_bucket(self.buckets)), newer, (*self.columns, "bucket"))
-                write_report(self.spark.createDataFrame([], "update_id string"), marker_path)
-                write_report(merged, staged_path)
-                write_report(self.spark.createDataFrame([(update_id,)], "update_id string"),
-                             marker_path)
-            finally:
-                newer.unpersist()
-        self._write_buckets(self.spark.read.parquet(staged_path))
-
-    def _has_state(self) -> bool:
-        try:
-            self.spark.read.parquet(self._path("winners"))
-        except AnalysisException:
-            return False
-        return True
-
-    def _first_update(self, newer: DataFrame) -> None:
-        # Nothing to merge with yet: write the winners and their derived
-        # tables directly. If this stops part-way, the repeated update finds
-        # a partial state made of its own rows, and merging gives the same.
-        if self.mine_names:
-            newer = newer.withColumn("column_names", column_refs(F.col("query")))
-        rows = (newer.select(*self.columns)
-                .withColumn("bucket", family_bucket(self.buckets)).persist())
-        try:
-            self._write_buckets(rows)
-        finally:
-            rows.unpersist()
-
-    def _write_buckets(self, merged: DataFrame) -> None:
-        self._replace_buckets(merged, "winners")
-        access = last_access_global(total_logs_from_state(merged)).withColumn(
-            "bucket", family_bucket(self.buckets))
-        self._replace_buckets(access, "last_access")
-        if self.mine_names:
-            self._replace_buckets(self._family_columns(merged), "family_columns")
-
-    def _family_columns(self, merged: DataFrame) -> DataFrame:
-        # One row per (family, column name) with its last date. Every bucket
-        # of ``merged`` also gets one placeholder row without a name, so
-        # replacing buckets clears a bucket whose names all went away.
-        named = (merged
-                 .select("project_id", "dataset_id",
-                         log_table_family(F.col("table_id")).alias("family"),
-                         explode_names(F.col("column_names")).alias("column_name"),
-                         "last_run_date", "bucket")
-                 .where(F.col("column_name").isNotNull())
-                 .groupBy("project_id", "dataset_id", "family", "column_name", "bucket")
-                 .agg(F.max("last_run_date").alias("last_run_date")))
-        placeholders = merged.select("bucket").distinct().select(
-            *[F.lit(None).cast("string").alias(c)
-              for c in ("project_id", "dataset_id", "family", "column_name")],
-            F.lit(None).cast("date").alias("last_run_date"), "bucket")
-        return named.unionByName(placeholders)
+        """Column usage per table family, from names mined when their rows were added."""
+        return (self.winners()
+                .select("dataset_id", "project_id", log_table_family(F.col("table_id")).alias("table_id"),
+                        explode_names(F.col("column_names")).alias("column_name"), "last_run_date")
+                .where(F.col("column_name").isNotNull())
+                .groupBy("dataset_id", "project_id", "table_id", "column_name")
+                .agg(F.max("last_run_date").alias("last_run_date")))
 
 
 WINNERS_DDL = (
@@ -214,11 +127,3 @@ WINNERS_DDL = (
     "project_id string, dataset_id string, table_id string, query string, last_call bigint, "
     "start_time timestamp, job_id bigint"
 )
-LAST_ACCESS_DDL = (
-    "project_id string, dataset_id string, table_id string, last_run_date date, "
-    "user_email string, job_type string, query string"
-)
-FAMILY_COLUMNS_DDL = (
-    "project_id string, dataset_id string, family string, column_name string, "
-    "last_run_date date, bucket int"
-)

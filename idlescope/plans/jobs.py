@@ -196,7 +196,7 @@ def _store_ingested(spark: SparkSession, loaded: ingest.Ingested, name: str,
     work = new_work_dir(spark, name)
     write_report(loaded.quarantine, f"{work}/quarantine")
     write_report(loaded.clean, f"{work}/clean", partition_by=partition_by)
-    stored = spark.read.parquet(f"{work}/clean")
+    stored = spark.read.schema(loaded.clean.schema).parquet(f"{work}/clean")
     return stored.select(*loaded.clean.columns)
 
 
@@ -454,12 +454,12 @@ def run_idle_table_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_incremental_total_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """total_logs over job_log is stored, then brought up to date with the
-    delta: only the state buckets the delta touches are rewritten."""
+    delta, whose own winners are added to the stored ones."""
     inputs = AuditInputs(spark, base_dir)
     work = new_work_dir(spark, "total_logs_state")
     state = incremental.WinnersState(spark, f"{work}/state")
-    state.apply(incremental.total_logs_state(inputs.job_log), "job_log")
-    state.apply(incremental.total_logs_state(inputs.job_log_delta), "job_log_delta")
+    state.apply(incremental.total_logs_state(inputs.job_log))
+    state.apply(incremental.total_logs_state(inputs.job_log_delta))
     write_report(incremental.total_logs_from_state(state.winners()), f"{work}/total_logs",
                  schemas.TOTAL_LOGS)
     return read_report(spark, f"{work}/total_logs", schemas.TOTAL_LOGS)
@@ -467,9 +467,12 @@ def run_incremental_total_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _run_access_stream(spark: SparkSession, base_dir: str) -> str:
     root = new_work_dir(spark, "access_stream")
-    query = access_stream.start_access_stream(spark, base_dir, root,
-                                              file_glob="job_log.parquet",
-                                              max_files_per_trigger=1)
+    log = AuditInputs(spark, base_dir)
+    # Spark streams folders: the log's own one, or the one that holds it as a single file.
+    if any(file.endswith("/job_log.parquet") for file in log.job_log.inputFiles()[:1]):
+        query = access_stream.start_access_stream(spark, base_dir, root, file_glob="job_log.parquet")
+    else:
+        query = access_stream.start_access_stream(spark, log.path("job_log"), root)
     query.awaitTermination()
     return root
 
