@@ -44,6 +44,14 @@ def wildcard_matches(catalog_keys: DataFrame, total_logs_rows: DataFrame) -> Dat
             .groupBy(*TABLE_KEY).agg(F.max("last_run_date").alias("last_run_date")))
 
 
+def last_use_with_wildcards(uses: DataFrame, table_catalog: DataFrame) -> DataFrame:
+    """Last date per table of ``uses`` (table key, last_run_date), a wildcard
+    counting as a use of every catalog table it matches."""
+    matched = wildcard_matches(table_catalog.select(*TABLE_KEY).distinct(), uses)
+    return (uses.select(*TABLE_KEY, "last_run_date").unionByName(matched)
+            .groupBy(*TABLE_KEY).agg(F.max("last_run_date").alias("last_run_date")))
+
+
 def unused_table_families(table_catalog: DataFrame, total_logs_rows: DataFrame,
                           as_of: date) -> DataFrame:
     catalog = distinct_tables(table_catalog)
@@ -75,11 +83,11 @@ def shard_retention(table_catalog: DataFrame, job_log: DataFrame) -> DataFrame:
     """Per date-sharded family, the old shards no query has read.
 
     A catalog table is a shard when its name holds ``_YYYYMMDD``; a family
-    is the name with those suffixes removed and needs two or more shards.
-    A shard counts as read when any job references it by its exact key.
+    is the name with those suffixes removed. A shard counts as read when any job
+    references it by its exact key or through a wildcard that matches it.
     Shards older than the oldest read one (all shards when none is read) are
     candidates for an expiry policy; ``wildcard_jobs`` counts jobs that read
-    the family through a wildcard, which may reach any shard.
+    the family under its own name through a wildcard.
     """
     shards = (distinct_tables(table_catalog)
               .select(*TABLE_KEY, "size_bytes",
@@ -87,7 +95,8 @@ def shard_retention(table_catalog: DataFrame, job_log: DataFrame) -> DataFrame:
                       strip_date_suffix(F.col("table_id")).alias("family"))
               .where(F.col("shard") != ""))
     refs = job_log.select("job_id", F.inline("referenced_tables"))
-    read = refs.select(*TABLE_KEY).distinct().withColumn("read", F.lit(True))
+    used = refs.select(*TABLE_KEY).distinct().withColumn("last_run_date", F.lit(None).cast("date"))
+    read = last_use_with_wildcards(used, table_catalog).select(*TABLE_KEY, F.lit(True).alias("read"))
     wildcard = (refs.where(F.col("table_id").endswith("*"))
                 .select("job_id", "project_id", "dataset_id",
                         F.regexp_replace(log_table_family(F.col("table_id")), r"\*$", "")
@@ -102,7 +111,7 @@ def shard_retention(table_catalog: DataFrame, job_log: DataFrame) -> DataFrame:
         F.max("shard").alias("newest_shard"),
         F.count("read").alias("read_shards"),
         F.min(F.when(F.col("read"), F.col("shard"))).alias("oldest_read_shard"),
-    ).where(F.col("shards") >= 2)
+    )
     cutoff = per_family.select("project_id", "dataset_id", "family", "oldest_read_shard")
     unread_old = (marked.join(cutoff, ["project_id", "dataset_id", "family"])
                   .where(F.col("oldest_read_shard").isNull()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from idlescope import TABLE_KEY
 from idlescope.functions.dates import days_before, utc_date
+from idlescope.operators.families import last_use_with_wildcards
 from idlescope.operators.tables import distinct_tables
 from idlescope.session import checkpoint_root
 
@@ -101,7 +102,9 @@ def idle_through_lineage(job_log: DataFrame, table_catalog: DataFrame, as_of: da
     cutoff = days_before(as_of, recent_days)
     reads = job_log.where(F.col("query").isNotNull() & ~_is_lineage_write()).select(
         utc_date(F.col("start_time")).alias("run_date"), F.explode("referenced_tables").alias("t"))
-    direct = reads.groupBy("t").agg(F.max("run_date").alias("last_direct_read"))
+    direct = reads.groupBy("t").agg(F.max("run_date").alias("last_run_date")).select("t.*", "last_run_date")
+    direct = last_use_with_wildcards(direct, table_catalog).select(
+        _node().alias("t"), F.col("last_run_date").alias("last_direct_read"))
     pipeline_reads = job_log.where(_is_lineage_write()).select(
         utc_date(F.col("start_time")).alias("run_date"), F.explode("referenced_tables").alias("t"))
     last_pipeline = pipeline_reads.groupBy("t").agg(F.max("run_date").alias("last_pipeline_read"))
@@ -181,7 +184,8 @@ def idle_refresh_cost(job_log: DataFrame, table_catalog: DataFrame, as_of: date,
                             F.explode("referenced_tables").alias("t"))
              .where(~own_target)
              .groupBy(*[F.col("t")[c].alias(c) for c in TABLE_KEY])
-             .agg(F.max("run_date").alias("last_read_date")))
+             .agg(F.max("run_date").alias("last_run_date")))
+    reads = last_use_with_wildcards(reads, table_catalog).withColumnRenamed("last_run_date", "last_read_date")
     catalog = distinct_tables(table_catalog).select(*TABLE_KEY, "size_bytes")
     return (catalog.join(per_table, list(TABLE_KEY))
             .join(reads, list(TABLE_KEY), "left")

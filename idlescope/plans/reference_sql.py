@@ -337,11 +337,12 @@ refs AS (
 ),
 read AS (SELECT DISTINCT project_id, dataset_id, table_id FROM refs),
 marked AS (
-    SELECT s.*, r.table_id IS NOT NULL AS is_read
+    SELECT s.*, EXISTS (
+        SELECT 1 FROM read r
+        WHERE s.project_id = r.project_id AND s.dataset_id = r.dataset_id
+          AND (s.table_id = r.table_id
+               OR r.table_id LIKE '%*' AND starts_with(s.table_id, left(r.table_id, -1)))) AS is_read
     FROM shards s
-    LEFT JOIN read r
-      ON s.project_id = r.project_id AND s.dataset_id = r.dataset_id
-     AND s.table_id = r.table_id
     WHERE s.shard <> ''
 ),
 per_family AS (
@@ -351,7 +352,6 @@ per_family AS (
            min(shard) FILTER (WHERE is_read) AS oldest_read_shard
     FROM marked
     GROUP BY project_id, dataset_id, family
-    HAVING count(*) >= 2
 ),
 unread AS (
     SELECT m.project_id, m.dataset_id, m.family, count(*) AS n, sum(m.size_bytes) AS b
@@ -410,12 +410,20 @@ reads AS (
 catalog AS (
     SELECT project_id, dataset_id, table_id, max(size_bytes) AS size_bytes
     FROM table_catalog GROUP BY 1, 2, 3
+),
+table_reads AS (
+    SELECT c.project_id, c.dataset_id, c.table_id, max(r.last_read_date) AS last_read_date
+    FROM catalog c
+    JOIN reads r ON c.project_id = r.project_id AND c.dataset_id = r.dataset_id
+     AND (c.table_id = r.table_id
+          OR r.table_id LIKE '%*' AND starts_with(c.table_id, left(r.table_id, -1)))
+    GROUP BY 1, 2, 3
 )
 SELECT c.project_id, c.dataset_id, c.table_id, c.size_bytes, p.refresh_jobs,
        p.bytes_processed, p.slot_ms, p.last_refresh_date, r.last_read_date
 FROM catalog c
 JOIN per_table p
   ON c.project_id = p.project_id AND c.dataset_id = p.dataset_id AND c.table_id = p.table_id
-LEFT JOIN reads r
+LEFT JOIN table_reads r
   ON c.project_id = r.project_id AND c.dataset_id = r.dataset_id AND c.table_id = r.table_id
 WHERE r.last_read_date IS NULL OR r.last_read_date < {AS_OF} - 90"""

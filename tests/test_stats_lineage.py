@@ -156,13 +156,15 @@ def test_idle_refresh_cost_counts_recent_writes_of_unread_tables(spark):
         (8, "INSERT", date(2024, 1, 5), 3, 3, None, ["src"], "stale_writer"),
         (9, "INSERT", date(2024, 6, 1), 3, 3, None, ["src"], "not_in_catalog"),
         (10, "INSERT", date(2024, 6, 1), 3, 3, "invalidQuery", ["src"], "failed"),
+        (11, "INSERT", date(2024, 6, 1), 3, 3, None, ["src"], "ev_20240601"),
+        (12, "SELECT", date(2024, 6, 20), 1, 1, None, ["ev_*"], "anon"),
     ]
     rows = [(job, "p", "etl@example.com", "QUERY", stmt, "DONE", "US", None,
              datetime.combine(day, datetime.min.time(), timezone.utc), None, None,
              nbytes, slot, err, None, f"{stmt} ...", [ref(r) for r in reads], ref(dest))
             for job, stmt, day, nbytes, slot, err, reads, dest in jobs]
     log = spark.createDataFrame(rows, schemas.JOB_LOG)
-    names = ["src", "daily", "used", "old_read", "stale_writer", "failed"]
+    names = ["src", "daily", "used", "old_read", "stale_writer", "failed", "ev_20240601"]
     catalog = spark.createDataFrame([("p", "d", n, 0, 0, 0, 5, 1) for n in names] * 2,
                                     schemas.TABLE_CATALOG)
     got = {r.table_id: (r.size_bytes, r.refresh_jobs, r.bytes_processed, r.slot_ms,
@@ -235,8 +237,8 @@ def test_shard_retention_counts_shards_older_than_the_oldest_read(spark):
         return (job_id, "p", "analyst@example.com", "QUERY", "SELECT", "DONE", "US", None,
                 datetime(2024, 6, 1, tzinfo=timezone.utc), None, None, None, None, None,
                 None, f"SELECT * FROM {table}", [ref], None)
-    log = spark.createDataFrame([job(1, "events_20240103"), job(2, "events_20240104"),
-                                 job(3, "events_*"), job(3, "events_*")], schemas.JOB_LOG)
+    log = spark.createDataFrame([job(2, "events_20240104"), job(3, "events_20240103*"),
+                                 job(3, "events_20240103*")], schemas.JOB_LOG)
     got = {r.family: (r.shards, r.size_bytes, r.oldest_shard, r.newest_shard, r.read_shards,
                       r.oldest_read_shard, r.unread_old_shards, r.unread_old_bytes,
                       r.wildcard_jobs)
@@ -244,4 +246,5 @@ def test_shard_retention_counts_shards_older_than_the_oldest_read(spark):
     assert got == {
         "events": (4, 15, "20240101", "20240104", 2, "20240103", 2, 3, 1),
         "logs": (2, 48, "20240101", "20240102", 0, None, 2, 48, 0),
+        "single": (1, 64, "20240101", "20240101", 0, None, 1, 64, 0),
     }
