@@ -14,8 +14,6 @@ from idlescope import TABLE_KEY
 from idlescope.functions.dates import age_days, utc_date
 from idlescope.operators.tables import distinct_tables
 
-# HyperLogLog++ relative standard deviation for distinct users. At 1% the
-# 5% error allowance is five standard deviations.
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
