@@ -34,6 +34,8 @@ def parse_args(argv=None) -> argparse.Namespace:
                         help="audit date (YYYY-MM-DD); default: the day after the newest job")
     parser.add_argument("--location", action="append", default=None,
                         help=f"job region to read; repeatable (default {list(DEFAULT_LOCATIONS)})")
+    parser.add_argument("--dataset", action="append", default=[], metavar="PROJECT.DATASET",
+                        help="report only this dataset; repeatable (default: all)")
     parser.add_argument("--format", default="parquet", help="input file format")
     return parser.parse_args(argv)
 
@@ -42,10 +44,12 @@ def main(argv=None) -> None:
     args = parse_args(argv)
     spark = SparkSession.builder.appName("idlescope usage audit").getOrCreate()
     inputs = AuditInputs(spark, args.input_dir, args.format)
+    pairs = [name.rsplit(".", 1) for name in args.dataset]
+    chosen = spark.createDataFrame(pairs, "project_id string, dataset_id string") if pairs else None
     counts = usage_audit(spark, inputs.job_log, inputs.table_catalog, inputs.column_catalog,
                          args.output_dir, checks=args.check, as_of=args.as_of,
                          discount=args.discount,
-                         locations=args.location or DEFAULT_LOCATIONS)
+                         locations=args.location or DEFAULT_LOCATIONS, datasets=chosen)
     for row in counts.collect():
         print(f"{row.report}\t{row.rows}")
 

@@ -22,16 +22,10 @@ from idlescope.functions.names import log_table_family, strip_date_suffix
 from idlescope.operators.tables import distinct_tables
 
 
-def wildcard_matches(catalog_keys: DataFrame, total_logs_rows: DataFrame) -> DataFrame:
-    """Last run date per catalog table from wildcard references."""
-    wildcards = (
-        total_logs_rows.where(F.col("table_id").endswith("*"))
-        .select("project_id", "dataset_id",
-                F.expr("substring(table_id, 1, char_length(table_id) - 1)").alias("prefix"),
-                "last_run_date")
-        .groupBy("project_id", "dataset_id", "prefix")
-        .agg(F.max("last_run_date").alias("last_run_date"))
-    )
+def expand_wildcards(references: DataFrame, catalog_keys: DataFrame) -> DataFrame:
+    """Rows of ``references`` that name a wildcard, once per catalog table it matches."""
+    wildcards = references.where(F.col("table_id").endswith("*")).withColumn(
+        "prefix", F.expr("substring(table_id, 1, char_length(table_id) - 1)")).drop("table_id")
     # Each catalog table is cut only at the prefix lengths that wildcards of
     # its own dataset use, so the prefix join stays an equi-join and a table
     # meets no more prefixes than its dataset's wildcards have lengths.
@@ -41,6 +35,14 @@ def wildcard_matches(catalog_keys: DataFrame, total_logs_rows: DataFrame) -> Dat
             .where(F.char_length("table_id") >= F.col("n"))
             .select(*TABLE_KEY, F.expr("substring(table_id, 1, n)").alias("prefix")))
     return (cuts.join(wildcards, ["project_id", "dataset_id", "prefix"])
+            .select(*references.columns))
+
+
+def wildcard_matches(catalog_keys: DataFrame, total_logs_rows: DataFrame) -> DataFrame:
+    """Last run date per catalog table from wildcard references."""
+    per_name = (total_logs_rows.where(F.col("table_id").endswith("*"))
+                .groupBy(*TABLE_KEY).agg(F.max("last_run_date").alias("last_run_date")))
+    return (expand_wildcards(per_name, catalog_keys)
             .groupBy(*TABLE_KEY).agg(F.max("last_run_date").alias("last_run_date")))
 
 

@@ -20,27 +20,31 @@ from pyspark.sql import functions as F
 
 from idlescope import TABLE_KEY
 from idlescope.functions.dates import age_days, as_date_literal, epoch_millis_date, utc_date
+from idlescope.operators.families import expand_wildcards
 from idlescope.operators.tables import distinct_tables
 
 IDLE_AFTER_DAYS = 90
 HORIZON_DAYS = 90
 
 
-def _use_days(job_log: DataFrame, until: date) -> DataFrame:
-    # Distinct (table, day) pairs of use by any job with query text, up to
-    # the day before ``until``.
-    return (job_log.where(F.col("query").isNotNull())
-            .select(utc_date(F.col("start_time")).alias("day"), F.inline("referenced_tables"))
-            .where(F.col("day") < as_date_literal(until))
-            .select(*TABLE_KEY, "day").distinct())
+def _use_days(job_log: DataFrame, table_catalog: DataFrame, until: date) -> DataFrame:
+    # Distinct (table, day) pairs of use by any job with query text, up to the
+    # day before ``until``. A wildcard uses every catalog table it matches.
+    named = (job_log.where(F.col("query").isNotNull())
+             .select(utc_date(F.col("start_time")).alias("day"), F.inline("referenced_tables"))
+             .where(F.col("day") < as_date_literal(until))
+             .select(*TABLE_KEY, "day").distinct())
+    matched = expand_wildcards(named, table_catalog.select(*TABLE_KEY).distinct())
+    return named.unionByName(matched).distinct()
 
 
 def idle_table_forecast(job_log: DataFrame, table_catalog: DataFrame, as_of: date,
                         horizon_days: int = HORIZON_DAYS,
                         idle_after_days: int = IDLE_AFTER_DAYS) -> DataFrame:
     """One row per catalog table in use at ``as_of`` with its idle forecast."""
-    uses = _use_days(job_log, as_of)
-    log_start = uses.select(F.min("day")).scalar()
+    uses = _use_days(job_log, table_catalog, as_of)
+    log_start = job_log.where(F.col("query").isNotNull()).select(
+        F.min(utc_date(F.col("start_time")))).scalar()
     history = uses.groupBy(*TABLE_KEY).agg(
         F.max("day").alias("last_run_date"), F.count(F.lit(1)).alias("active_days"))
     tables = distinct_tables(table_catalog).select(
@@ -70,7 +74,7 @@ def forecast_backtest(job_log: DataFrame, table_catalog: DataFrame, as_of: date,
     the forecast date and the day it would have crossed the idle line."""
     start = as_of - timedelta(days=horizon_days)
     forecast = idle_table_forecast(job_log, table_catalog, start, horizon_days, idle_after_days)
-    later = _use_days(job_log, as_of).where(F.col("day") >= as_date_literal(start))
+    later = _use_days(job_log, table_catalog, as_of).where(F.col("day") >= as_date_literal(start))
     deadline = F.date_add(as_date_literal(start), F.col("days_until_idle"))
     used_in_time = (forecast.select(*TABLE_KEY, "days_until_idle").join(later, list(TABLE_KEY))
                     .where(F.col("day") < deadline)

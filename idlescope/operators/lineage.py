@@ -16,16 +16,10 @@ from pyspark.sql import functions as F
 
 from idlescope import TABLE_KEY
 from idlescope.functions.dates import days_before, utc_date
-from idlescope.operators.families import last_use_with_wildcards
+from idlescope.operators.families import expand_wildcards, last_use_with_wildcards
 from idlescope.operators.tables import distinct_tables
 from idlescope.session import checkpoint_root
 
-# Both loops stop on their own: each round keeps only what no earlier round
-# found, and the sets are finite, so cycles end too. ``max_hops`` is an
-# optional guard a caller may set against runaway depth; passing it is an
-# error, never a silent cut.
-MAX_HOPS = None
-
 
 def _node(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in TABLE_KEY])
@@ -53,9 +47,13 @@ def lineage_edges(job_log: DataFrame) -> DataFrame:
             .distinct())
 
 
-def lineage_closure(job_log: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:
+def lineage_closure(job_log: DataFrame) -> DataFrame:
     """Every (table, upstream table) pair joined by one or more edges, with
-    the fewest edges on a path."""
+    the fewest edges on a path.
+
+    A round keeps only pairs no earlier round found, so cycles end too. Each
+    round stores its own pairs; the result is the union of the rounds.
+    """
     checkpoint_root(job_log.sparkSession)
     edges = _materialize(lineage_edges(job_log))
     found = _materialize(edges.select(F.col("down").alias("table"),
@@ -73,9 +71,7 @@ def lineage_closure(job_log: DataFrame, max_hops: int | None = MAX_HOPS) -> Data
         if new.isEmpty():
             break
         hops += 1
-        if max_hops is not None and hops > max_hops:
-            raise RuntimeError(f"lineage deeper than {max_hops} hops")
-        found = _materialize(found.unionByName(new))
+        found = found.unionByName(new)
         frontier = new
     return found.select(
         *[F.col("table")[c].alias(c) for c in TABLE_KEY],
@@ -85,8 +81,7 @@ def lineage_closure(job_log: DataFrame, max_hops: int | None = MAX_HOPS) -> Data
 
 
 def idle_through_lineage(job_log: DataFrame, table_catalog: DataFrame, as_of: date,
-                         recent_days: int = 90,
-                         max_hops: int | None = MAX_HOPS) -> DataFrame:
+                         recent_days: int = 90) -> DataFrame:
     """Catalog tables read by pipelines whose output nobody uses.
 
     A table is *live* when a job that does not write a catalog table (an
@@ -95,7 +90,8 @@ def idle_through_lineage(job_log: DataFrame, table_catalog: DataFrame, as_of: da
     edges until nothing changes. Every catalog table that feeds at least one
     other table gets a row; ``idle_through_lineage`` is true when it is not
     live: its only readers are pipelines whose outputs are themselves idle,
-    so the whole chain is a candidate for retirement.
+    so the whole chain is a candidate for retirement. Reading through a
+    wildcard reads every catalog table it matches.
     """
     spark = job_log.sparkSession
     checkpoint_root(spark)
@@ -107,22 +103,25 @@ def idle_through_lineage(job_log: DataFrame, table_catalog: DataFrame, as_of: da
         _node().alias("t"), F.col("last_run_date").alias("last_direct_read"))
     pipeline_reads = job_log.where(_is_lineage_write()).select(
         utc_date(F.col("start_time")).alias("run_date"), F.explode("referenced_tables").alias("t"))
-    last_pipeline = pipeline_reads.groupBy("t").agg(F.max("run_date").alias("last_pipeline_read"))
-
-    edges = _materialize(lineage_edges(job_log))
+    last_pipeline = (pipeline_reads.groupBy("t").agg(F.max("run_date").alias("last_run_date"))
+                     .select("t.*", "last_run_date"))
+    last_pipeline = last_use_with_wildcards(last_pipeline, table_catalog).select(
+        _node().alias("t"), F.col("last_run_date").alias("last_pipeline_read"))
+
+    named = lineage_edges(job_log)
+    matched = (expand_wildcards(named.select("up.*", "down"),
+                                table_catalog.select(*TABLE_KEY).distinct())
+               .select(_node().alias("up"), "down").where(F.col("up") != F.col("down")))
+    edges = _materialize(named.unionByName(matched).distinct())
     live = _materialize(direct.where(F.col("last_direct_read") >= cutoff).select("t"))
     frontier = live
-    hops = 0
     while True:
         upstream = (frontier.join(edges, F.col("t") == F.col("down"))
                     .select(F.col("up").alias("t")).distinct())
         new = _materialize(upstream.join(live, "t", "left_anti"))
         if new.isEmpty():
             break
-        hops += 1
-        if max_hops is not None and hops > max_hops:
-            raise RuntimeError(f"lineage deeper than {max_hops} hops")
-        live = _materialize(live.unionByName(new))
+        live = live.unionByName(new)
         frontier = new
 
     live_flag = live.withColumn("live", F.lit(True))

@@ -5,8 +5,7 @@ where it is read, to its identity (job_id, export_time) and one boolean per
 check; only these small rows are shuffled, never the query text. Rows that
 share job_id and export_time are copies of one export, so grouping on those
 two columns gives each distinct row with its number of copies, which is
-where exact repeats show up. All checks then come out of one unpivot and one
-aggregate, weighted by the copies.
+where exact repeats show up. They are summed per job, and then over all jobs.
 """
 
 from pyspark.sql import DataFrame
@@ -25,17 +24,46 @@ CHECKS = (
     "failed_job",
 )
 
+ROW_CHECKS = (
+    "no_start_time",
+    "query_job_without_text",
+    "no_references",
+    "reference_not_in_catalog",
+    "late_export",
+    "failed_job",
+)
+
 LATE_EXPORT_SECONDS = 24 * 3600
 # Empty, or only white space (ASCII or Unicode separators).
 BLANK_TEXT = r"^[\s\p{Z}]*$"
+# References to one table are spread over this many join keys.
+SPREAD = 32
+
+
+def _rows_with_unknown_tables(job_log: DataFrame, table_catalog: DataFrame) -> DataFrame:
+    """Identities of job-log rows that name a table the catalog lacks.
+
+    The names are looked up once each. A table that most jobs name would send
+    all its references to one task, so a part of the job's hash joins the key.
+    """
+    named = job_log.select("job_id", "export_time", F.inline("referenced_tables"))
+    known = table_catalog.select(*TABLE_KEY).distinct()
+    unknown = (named.select(*TABLE_KEY).distinct().join(known, list(TABLE_KEY), "left_anti")
+               .na.fill("")
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    part = F.pmod(F.xxhash64("job_id"), F.lit(SPREAD)).cast("int")
+    return (named.na.fill("", list(TABLE_KEY)).withColumn("part", part)
+            .join(unknown, [*TABLE_KEY, "part"], "left_semi")
+            .select("job_id", "export_time", F.lit(0).alias("copies"),
+                    F.lit(True).alias("reference_not_in_catalog")))
 
 
 def job_log_quality(job_log: DataFrame, table_catalog: DataFrame) -> DataFrame:
     text = F.col("query")
     refs = F.col("referenced_tables")
     late_micros = F.unix_micros("export_time") - F.unix_micros("end_time")
-    row_flags = job_log.select(
-        "job_id", "export_time",
+    rows = job_log.select(
+        "job_id", "export_time", F.lit(1).alias("copies"),
         F.col("start_time").isNull().alias("no_start_time"),
         ((F.col("job_type") == "QUERY")
          & (text.isNull() | text.rlike(BLANK_TEXT))).alias("query_job_without_text"),
@@ -44,52 +72,20 @@ def job_log_quality(job_log: DataFrame, table_catalog: DataFrame) -> DataFrame:
          & (late_micros > LATE_EXPORT_SECONDS * 1_000_000)).alias("late_export"),
         F.col("error_reason").isNotNull().alias("failed_job"),
     )
-    row_checks = ("no_start_time", "query_job_without_text", "no_references", "late_export",
-                  "failed_job")
-    distinct_rows = row_flags.groupBy("job_id", "export_time").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.max(F.coalesce(F.col(c), F.lit(False))).alias(c) for c in row_checks])
+    marks = (rows.unionByName(_rows_with_unknown_tables(job_log, table_catalog),
+                              allowMissingColumns=True)
+             .groupBy("job_id", "export_time")
+             .agg(F.sum("copies").alias("copies"), *[F.max(c).alias(c) for c in ROW_CHECKS]))
 
-    known = table_catalog.select(*TABLE_KEY).distinct().withColumn("_known", F.lit(True))
-    unknown_ref_rows = (
-        job_log.select("job_id", "export_time", F.inline("referenced_tables"))
-        .join(known, list(TABLE_KEY), "left")
-        .where(F.col("_known").isNull())
-        .select("job_id", "export_time").distinct()
-        .withColumn("reference_not_in_catalog", F.lit(True))
-    )
-    # The newest export per job is an aggregate joined back rather than a
-    # window, so a job exported very many times is combined map-side and its
-    # rows can be split across tasks by adaptive skew-join handling.
-    newest = distinct_rows.groupBy(F.col("job_id").alias("newest_job_id")).agg(
-        F.max("export_time").alias("newest_export"))
-    flagged = (
-        distinct_rows.join(unknown_ref_rows, ["job_id", "export_time"], "left")
-        .join(newest, F.col("job_id").eqNullSafe(F.col("newest_job_id")))
-        .select(
-            "job_id", "copies",
-            (F.col("copies") > 1).alias("repeated_row"),
-            (F.col("export_time") < F.col("newest_export")).alias("superseded_export"),
-            *row_checks,
-            F.coalesce(F.col("reference_not_in_catalog"), F.lit(False))
-            .alias("reference_not_in_catalog"),
-        )
-    )
-    stacked = flagged.select(
-        "job_id", "copies",
-        F.explode(F.array(*[
-            F.struct(F.lit(name).alias("check"), F.coalesce(F.col(name), F.lit(False)).alias("hit"))
-            for name in CHECKS
-        ])).alias("c"),
-    ).select("job_id", "copies", "c.check", "c.hit")
-    weight = F.when(F.col("check") == "repeated_row", F.col("copies") - 1).otherwise(F.col("copies"))
-    counted = stacked.groupBy("check").agg(
-        F.sum(F.when(F.col("hit"), weight).otherwise(0)).cast("long").alias("rows"),
-        F.count_distinct(F.when(F.col("hit"), F.col("job_id"))).alias("jobs"),
-    )
-    every_check = job_log.sparkSession.createDataFrame([(c,) for c in CHECKS], "check string")
-    return every_check.join(counted, "check", "left").select(
-        "check",
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.col("jobs"), F.lit(0)).cast("long").alias("jobs"),
-    )
+    copies = F.col("copies")
+    dated = F.when(F.col("export_time").isNotNull(), copies)
+    per_job = marks.groupBy("job_id").agg(
+        F.sum(copies - 1).alias("repeated_row"),
+        (F.sum(dated) - F.max_by("copies", "export_time")).alias("superseded_export"),
+        *[F.sum(F.when(F.col(c), copies)).alias(c) for c in ROW_CHECKS])
+    totals = per_job.agg(*[
+        F.struct(F.lit(c).alias("check"),
+                 F.coalesce(F.sum(c), F.lit(0)).cast("long").alias("rows"),
+                 F.count(F.when(F.col(c) > 0, F.col("job_id"))).alias("jobs")).alias(c)
+        for c in CHECKS])
+    return totals.select(F.inline(F.array(*CHECKS)))

@@ -17,7 +17,13 @@ from idlescope.functions.costs import validate_discount
 from idlescope.plans.params import audit_date, validate_checks
 from idlescope.plans.reports import total_logs_from_log, unused_columns, unused_tables, used_columns
 from idlescope.sources.reports import read_report, write_report
-from idlescope.sources.scans import DEFAULT_LOCATIONS, scan_column_catalog, scan_table_catalog
+from idlescope.sources.scans import (
+    DEFAULT_LOCATIONS,
+    narrow_to_datasets,
+    scan_column_catalog,
+    scan_readable_sources,
+    scan_table_catalog,
+)
 
 
 def report_path(output_dir: str, report: str) -> str:
@@ -28,17 +34,24 @@ def usage_audit(spark: SparkSession, job_log: DataFrame, table_catalog: DataFram
                 column_catalog: DataFrame, output_dir: str,
                 checks: Iterable[str] | str = ("unused_tables", "unused_columns"),
                 as_of: date | None = None, discount: float = 0.0,
-                locations: Sequence[str] | None = DEFAULT_LOCATIONS) -> DataFrame:
+                locations: Sequence[str] | None = DEFAULT_LOCATIONS,
+                datasets: DataFrame | None = None) -> DataFrame:
     """Write total_logs and the reports of the selected checks under
     ``output_dir``; return one row per report written with its row count.
 
-    Checks and discount are validated before anything is written.
+    Checks and discount are validated before anything is written. With
+    ``datasets`` (project_id, dataset_id) only their tables and columns are
+    reported; the job log is read whole, so a use from anywhere still counts.
     """
     chosen = validate_checks(checks)
     discount = validate_discount(discount)
     if as_of is None and chosen:
         as_of = audit_date(job_log)
 
+    if datasets is not None:
+        table_catalog = narrow_to_datasets(table_catalog, datasets)
+        column_catalog = narrow_to_datasets(column_catalog, datasets, "table_catalog", "table_schema")
+
     written: list[str] = []
 
     def store(name: str, df: DataFrame) -> DataFrame:
@@ -59,3 +72,30 @@ def usage_audit(spark: SparkSession, job_log: DataFrame, table_catalog: DataFram
     counts = [(name, read_report(spark, report_path(output_dir, name)).count())
               for name in written]
     return spark.createDataFrame(counts, schemas.AUDIT_COUNTS)
+
+
+def organization_audit(spark: SparkSession, sources: Sequence[str], table_catalog: DataFrame,
+                       output_dir: str, table_prefix: str = "", as_of: date | None = None,
+                       discount: float = 0.0,
+                       locations: Sequence[str] | None = DEFAULT_LOCATIONS) -> DataFrame:
+    """Audit tables from several job logs and store the reports as named tables.
+
+    A source that cannot be read is skipped. Tables used only from there look
+    unused, so the result tells which sources were read: one row each with
+    source, readable and rows. ``<table_prefix>total_logs`` and
+    ``<table_prefix>unused_tables`` replace earlier tables of these names; their
+    files lie under ``output_dir``, a new folder for each run.
+    """
+    discount = validate_discount(discount)
+    job_log, status = scan_readable_sources(spark, sources)
+    as_of = as_of or audit_date(job_log)
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        schema = schemas.REPORT_SCHEMAS[name]
+        write_report(df, f"{table_prefix}{name}", schema, as_table=True,
+                     location=report_path(output_dir, name))
+        return read_report(spark, f"{table_prefix}{name}", schema, as_table=True)
+
+    stored_logs = store("total_logs", total_logs_from_log(job_log, locations))
+    store("unused_tables", unused_tables(scan_table_catalog(table_catalog), stored_logs, as_of, discount))
+    return status

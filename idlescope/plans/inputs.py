@@ -1,8 +1,8 @@
 """Named inputs of an audit run, read from one folder.
 
 A folder holds one table per input (``job_log``, ``job_log_delta``,
-``table_catalog``, ``column_catalog``, ``projects``, ``datasets``) as
-``<name>.parquet`` files or folders. Each is read lazily with its declared
+``table_catalog``, ``column_catalog``, ``projects``, ``datasets``,
+``table_sizes``, ``job_schedules``) as ``<name>.parquet`` files or folders. Each is read lazily with its declared
 schema.
 """
 
@@ -49,3 +49,11 @@ class AuditInputs:
     @cached_property
     def datasets(self) -> DataFrame:
         return self._read("datasets", schemas.DATASETS)
+
+    @cached_property
+    def table_sizes(self) -> DataFrame:
+        return self._read("table_sizes", schemas.TABLE_SIZES)
+
+    @cached_property
+    def job_schedules(self) -> DataFrame:
+        return self._read("job_schedules", schemas.JOB_SCHEDULES)

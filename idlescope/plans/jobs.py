@@ -7,6 +7,9 @@ folder under the session's checkpoint directory and return what they read
 back.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from idlescope.functions import (
     utc_date,
 )
 from idlescope.operators import access, columns, families, forecast, lineage, quality, stats, tables
-from idlescope.plans import audit, incremental, reports
+from idlescope.plans import audit, incremental, reports, reviews
 from idlescope.plans.inputs import AuditInputs
 from idlescope.plans.params import audit_date
 from idlescope.session import new_work_dir
@@ -450,6 +453,51 @@ def run_idle_table_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
                                         audit_date(inputs.job_log))
 
 
+# Follow-ups on the audit --------------------------------------------------------
+
+def run_dataset_scoped_audit(spark: SparkSession, base_dir: str, location: str = "US") -> DataFrame:
+    """Both reports for the datasets stored in one location; returns the column report."""
+    inputs = AuditInputs(spark, base_dir)
+    chosen = inputs.datasets.where(F.col("location") == location).select(
+        F.col("catalog_name").alias("project_id"), F.col("schema_name").alias("dataset_id"))
+    target = new_work_dir(spark, "dataset_scoped_audit")
+    audit.usage_audit(spark, inputs.job_log, inputs.table_catalog, inputs.column_catalog, target, datasets=chosen)
+    return read_report(spark, audit.report_path(target, "unused_columns"), schemas.UNUSED_COLUMNS)
+
+
+def run_audit_changes(spark: SparkSession, base_dir: str, earlier: date = date(2024, 6, 1),
+                      later: date = date(2024, 7, 1)) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return reviews.audit_changes(inputs.job_log.unionByName(inputs.job_log_delta), inputs.table_catalog,
+                                 earlier, later)
+
+
+def run_idle_label_backtest(spark: SparkSession, base_dir: str,
+                            audit_dates: Sequence[date] = tuple(date(2024, m, 1) for m in range(2, 7))) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return reviews.idle_label_backtest(inputs.job_log, inputs.table_catalog, audit_dates)
+
+
+def run_idle_storage_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return reviews.idle_storage_growth(_idle_tables(inputs), inputs.table_sizes, audit_date(inputs.job_log))
+
+
+def run_schedule_kept_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return reviews.schedule_kept_tables(inputs.job_log, inputs.job_schedules, inputs.table_catalog,
+                                        audit_date(inputs.job_log))
+
+
+def run_partition_filter_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return reviews.partition_filter_gaps(inputs.job_log, inputs.column_catalog)
+
+
+def run_repeated_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.repeated_queries(AuditInputs(spark, base_dir).job_log)
+
+
 # Incremental and streaming maintenance ---------------------------------------
 
 def run_incremental_total_logs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -124,13 +124,23 @@ def query_key(query: F.Column) -> F.Column:
     return F.unhex(F.sha2(query, 256))
 
 
+def names_per_text(jobs: DataFrame) -> DataFrame:
+    """The column names of each distinct query text, under the text's key.
+
+    Scheduled jobs repeat the same text many times. Texts are combined by key
+    before the shuffle and mined once after it; a join on the key needs no
+    further shuffle of this side.
+    """
+    return (jobs.where(F.col("query").isNotNull())
+            .select(query_key(F.col("query")).alias("query_key"), "query")
+            .dropDuplicates(["query_key"])
+            .select("query_key", column_refs(F.col("query")).alias("names")))
+
+
 def credited_column_names(jobs: DataFrame) -> DataFrame:
     """Every (job row, table family, column name) a logged query credits.
 
-    Scheduled jobs repeat the same text many times, so each distinct text is
-    mined once: the texts are deduplicated (combined map-side first), mined
-    after that shuffle, and joined back to the job rows on a SHA-256 key of
-    the text, so only the key, not the text, travels with every job row.
+    Job rows carry a key of their text, not the text, to the mined names.
     Each job's references are reduced to its distinct table families, so a
     job over 60 shards of one family is credited once.
     """
@@ -140,18 +150,15 @@ def credited_column_names(jobs: DataFrame) -> DataFrame:
                            r["dataset_id"].alias("dataset_id"),
                            log_table_family(r["table_id"]).alias("table_id"))))
     with_text = jobs.where(F.col("query").isNotNull())
-    # Mining is CPU-bound, so its partitions are sized by cores, not bytes.
-    cores = jobs.sparkSession.sparkContext.defaultParallelism
-    names = (with_text.select("query").distinct().repartition(cores)
-             .select(query_key(F.col("query")).alias("query_key"),
-                     column_refs(F.col("query")).alias("names")))
     credited = with_text.select(
         query_key(F.col("query")).alias("query_key"), "job_id", "user_email",
         utc_date(F.col("start_time")).alias("last_run_date"), families.alias("families"))
     return (
-        credited.join(names, "query_key")
+        credited.join(names_per_text(jobs), "query_key")
+        # A plain explode would make Spark compute the families once more to filter on their size.
         .select("job_id", "user_email", "last_run_date", "names",
-                F.explode("families").alias("ref"))
+                F.explode_outer("families").alias("ref"))
+        .where(F.col("ref").isNotNull())
         .select("job_id", "user_email", "last_run_date", "ref.*",
                 explode_names(F.col("names")).alias("column_name"))
         .where(F.col("column_name").isNotNull())
@@ -190,7 +197,7 @@ def single_user_columns(jobs: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "TABLE_KEY", "credited_column_names", "dataset_idle_summary", "single_user_columns", "idle_cost_by_project", "idle_tables_by_owner", "total_logs", "total_logs_from_log",
+    "TABLE_KEY", "credited_column_names", "names_per_text", "dataset_idle_summary", "single_user_columns", "idle_cost_by_project", "idle_tables_by_owner", "total_logs", "total_logs_from_log",
     "unused_column_counts", "unused_columns", "unused_tables", "used_columns",
     "used_columns_full_log",
 ]

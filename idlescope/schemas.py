@@ -88,6 +88,19 @@ DATASETS = _struct(
     ("description", StringType()),
 )
 
+# Size of each table at the start of each month.
+TABLE_SIZES = _struct(
+    ("project_id", StringType()),
+    ("dataset_id", StringType()),
+    ("table_id", StringType()),
+    ("snapshot_date", DateType()),
+    ("row_count", LongType()),
+    ("size_bytes", LongType()),
+)
+
+# The schedule that started a job; a job without one was run ad hoc.
+JOB_SCHEDULES = _struct(("job_id", LongType()), ("schedule_id", LongType()))
+
 # The narrow inputs the audit itself works on.
 JOBS = _struct(
     ("job_id", LongType()),
@@ -168,6 +181,7 @@ REPORT_SCHEMAS = {
 
 __all__ = [
     "AUDIT_COUNTS", "COLUMNS", "COLUMN_CATALOG", "DATASETS", "JOBS", "JOB_LOG",
-    "PROJECTS", "REPORT_SCHEMAS", "TABLES", "TABLE_CATALOG", "TABLE_REF",
+    "JOB_SCHEDULES", "PROJECTS", "REPORT_SCHEMAS", "TABLES", "TABLE_CATALOG",
+    "TABLE_REF", "TABLE_SIZES",
     "TOTAL_LOGS", "UNUSED_COLUMNS", "UNUSED_TABLES", "USED_COLUMNS",
 ]

@@ -24,12 +24,16 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def write_report(df: DataFrame, target: str, schema: StructType | None = None,
-                 as_table: bool = False, partition_by: list[str] | None = None) -> None:
-    """Create or replace a report folder (or catalog table with ``as_table``)."""
+                 as_table: bool = False, partition_by: list[str] | None = None,
+                 location: str | None = None) -> None:
+    """Create or replace a report folder (or catalog table with ``as_table``,
+    whose files go to ``location`` if given)."""
     out = conform(df, schema) if schema is not None else df
     writer = out.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if location:
+        writer = writer.option("path", location)
     if as_table:
         writer.saveAsTable(target)
     else:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from idlescope import schemas
-from idlescope.plans.audit import report_path, usage_audit
+from idlescope.plans.audit import organization_audit, report_path, usage_audit
 from idlescope.plans.inputs import AuditInputs
 from idlescope.session import new_work_dir
 from idlescope.sources.reports import read_report
@@ -89,3 +89,37 @@ def test_empty_inputs_give_empty_reports_with_full_schemas(spark, tmp_path):
     for name, schema in schemas.REPORT_SCHEMAS.items():
         back = spark.read.parquet(report_path(out, name))
         assert back.schema.simpleString() == schema.simpleString()
+
+
+def test_scoped_audit_is_the_full_one_for_the_chosen_datasets(spark, inputs):
+    full, scoped, empty = (new_work_dir(spark, "audit") for _ in range(3))
+    chosen = inputs.datasets.where("location = 'US'").selectExpr(
+        "catalog_name AS project_id", "schema_name AS dataset_id")
+    run(spark, inputs, full)
+    run(spark, inputs, scoped, datasets=chosen)
+    run(spark, inputs, empty, datasets=chosen.limit(0))
+    names = {tuple(r) for r in chosen.collect()}
+    tables = {key: stored(spark, folder)["unused_tables"] for key, folder in
+              [("full", full), ("scoped", scoped), ("empty", empty)]}
+    place = [schemas.UNUSED_TABLES.fieldNames().index(c) for c in ("project_id", "dataset_id")]
+    expected = {row: n for row, n in tables["full"].items() if tuple(row[i] for i in place) in names}
+    assert expected and expected != tables["full"] and tables["scoped"] == expected
+    columns = stored(spark, scoped)["unused_columns"]
+    assert columns and not columns - stored(spark, full)["unused_columns"]
+    assert not tables["empty"] and not stored(spark, empty)["unused_columns"]
+
+
+def test_organization_audit_names_skipped_sources_and_replaces_tables(spark, inputs):
+    work = new_work_dir(spark, "sources")
+    inputs.job_log.write.parquet(f"{work}/log")
+    spark.range(1).write.option("path", f"{work}/earlier").mode("overwrite").saveAsTable("org_unused_tables")
+    for sources in ([f"{work}/log", f"{work}/missing"], [f"{work}/missing"]):
+        out = new_work_dir(spark, "reports")
+        status = organization_audit(spark, sources, inputs.table_catalog, out, "org_", AS_OF)
+        assert [r.source for r in status.collect() if not r.readable] == [f"{work}/missing"]
+        table = read_report(spark, "org_unused_tables", schemas.UNUSED_TABLES, as_table=True)
+        assert table.schema == schemas.UNUSED_TABLES and table.count() > 0
+        logged = spark.table("org_total_logs")
+        assert logged.columns == schemas.TOTAL_LOGS.fieldNames() and logged.isEmpty() == (len(sources) == 1)
+    for name in ("org_total_logs", "org_unused_tables"):
+        spark.sql(f"DROP TABLE {name}")

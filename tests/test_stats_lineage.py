@@ -4,7 +4,6 @@ import math
 from collections import defaultdict, deque
 from datetime import date, datetime, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from idlescope import schemas
@@ -130,15 +129,6 @@ def test_lineage_closure_ends_on_cycles(spark):
     assert got[("c", "d")] == 3 and ("a", "a") not in got
 
 
-def test_lineage_guard_fails_instead_of_cutting(spark):
-    chain = [(f"t{i}", f"t{i + 1}") for i in range(5)]
-    log = lineage_log(spark, chain)
-    with pytest.raises(RuntimeError):
-        lineage_closure(log, max_hops=3).collect()
-    got = {(r.table_id, r.up_table_id): r.hops for r in lineage_closure(log).collect()}
-    assert got == brute_force_closure(chain)
-
-
 def test_idle_refresh_cost_counts_recent_writes_of_unread_tables(spark):
     # Made-up jobs: (job, statement, day, bytes, slot_ms, error, reads, writes).
     def ref(name):
@@ -196,6 +186,19 @@ def test_idle_through_lineage_propagates_upstream(spark):
     assert got == {"raw": (False, 2, 1), "staged": (False, 1, 1), "old": (True, 1, 0)}
 
 
+def test_reads_through_a_wildcard_count_for_its_shards(spark):
+    log = lineage_log(spark, [("ev_*", "mart"), ("old_*", "dead")],
+                      [("mart", date(2024, 6, 25)), ("daily_*", date(2024, 6, 20))])
+    names = ["ev_20240101", "old_20240101", "mart", "dead", "daily_20240101"]
+    catalog = spark.createDataFrame([("p", "d", n, 0, 0, 0, 0, 1) for n in names],
+                                    schemas.TABLE_CATALOG)
+    idle = {r.table_id: (r.idle_through_lineage, r.last_pipeline_read)
+            for r in idle_through_lineage(log, catalog, AS_OF).collect()}
+    assert idle == {"ev_20240101": (False, date(2024, 6, 1)), "old_20240101": (True, date(2024, 6, 1))}
+    forecast = {r.table_id: r.last_run_date for r in idle_table_forecast(log, catalog, AS_OF).collect()}
+    assert forecast["daily_20240101"] == date(2024, 6, 20)
+
+
 def test_families_count_wildcards_for_every_matching_shard(spark):
     catalog = spark.createDataFrame(
         [("p", "d", "log_20240101", 0, 0, None, 10, 1),
