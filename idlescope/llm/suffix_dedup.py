@@ -147,7 +147,8 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
     others. Rows that repeat a doc_id remove nothing from each other. Other
     columns are ignored, and an empty table gives no rows.
     """
-    dealt, _, buckets = in_chunks(documents.withColumn("doc_id", F.col("doc_id").cast("long")), bytes_per_chunk)
+    # As many buckets as chunks, so that a bucket's arrays stay as small at every size of the input.
+    dealt, buckets, _ = in_chunks(documents.withColumn("doc_id", F.col("doc_id").cast("long")), bytes_per_chunk)
 
     def bucket_of(anchor: np.ndarray) -> np.ndarray:
         return ((anchor >> _U(16)) * _U(buckets) >> _U(32)).astype(np.int64)
