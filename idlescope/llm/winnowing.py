@@ -3,7 +3,9 @@
 Every run of k characters gets a rolling hash, and the smallest hash of each
 window of consecutive runs is kept with its position, the rightmost one on a
 tie. Two texts that share a passage of at least window + k - 1 characters
-therefore share a kept hash.
+therefore share a kept hash. Runs and windows are shorter in short texts, so
+that half of the text is always such a passage; two texts are compared with
+those of the longer one.
 """
 
 from __future__ import annotations
@@ -38,7 +40,19 @@ def hashes_of_runs(codes: np.ndarray, k: int) -> np.ndarray:
     return total ^ total >> np.uint64(29)
 
 
-def winnow(text: str, k: int = 24, window: int = 105) -> tuple[np.ndarray, np.ndarray]:
+def fitting(n_chars: int, k: int, window: int) -> tuple[int, int]:
+    """Run length and window, at most as given, with which half of a text of `n_chars` characters is sure to share a hash.
+
+    The window shrinks first, as a smaller one keeps every hash that a larger
+    one does. Runs are halved only where they are over two thirds of the half.
+    """
+    half = n_chars - n_chars // 2
+    while k > 1 and 3 * k > 2 * half:
+        k //= 2
+    return k, max(1, min(window, half - k + 1))
+
+
+def winnow(text: str, k: int = 24, window: int = 40) -> tuple[np.ndarray, np.ndarray]:
     """Kept hashes and their positions. A text under k characters has one run, itself; an empty one none."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     if not len(codes):
@@ -98,7 +112,7 @@ def _destinations(documents: DataFrame, per_range: int) -> F.pandas_udf:
     return destinations
 
 
-def fingerprint_edits(documents: DataFrame, k: int = 24, window: int = 105, per_range: int = 4_000_000) -> DataFrame:
+def fingerprint_edits(documents: DataFrame, k: int = 24, window: int = 40, per_range: int = 4_000_000) -> DataFrame:
     """One row per document: how far its fingerprint survives an edit that replaces its second half.
 
     Columns: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
@@ -107,6 +121,11 @@ def fingerprint_edits(documents: DataFrame, k: int = 24, window: int = 105, per_
     are sorted in ranges of ids with about `per_range` bytes of text, and only
     each range's first document is also sent to the range before.
 
+    `k` and `window` hold for long texts and shrink with short ones (`fitting`),
+    so near_edited is above 0 for every text. Stored fingerprints compare
+    directly where the run length is the same, as it is for all texts from 3 * k
+    characters on; near_next compares any two.
+
     A null text counts as empty, null ids come last, rows that repeat an id
     follow each other in the order of their texts, other columns are ignored,
     and an empty table gives no rows.
@@ -117,12 +136,15 @@ def fingerprint_edits(documents: DataFrame, k: int = 24, window: int = 105, per_
         rows = group.sort_by([("tail", "ascending"), ("doc_id", "descending"), ("text", "ascending")])
         ids, texts = rows["doc_id"].to_pylist(), rows["text"].to_pylist()
         own = len(ids) - sum(rows["tail"].to_pylist())
-        prints, found = [winnow(t, k, window) for t in texts[:own + 1]], []
+        fits = [fitting(len(t), k, window) for t in texts[:own + 1]]
+        prints, found = [winnow(t, *fit) for t, fit in zip(texts, fits, strict=False)], []
         for i in range(own):
             changed = _edited(texts[i], texts[i + 1])
-            edited = winnow(changed, k, window)
+            edited = winnow(changed, *fits[i])
+            longer = max(fits[i], fits[i + 1])
+            pair = [prints[j][0] if fits[j] == longer else winnow(texts[j], *longer)[0] for j in (i, i + 1)]
             found.append((ids[i], len(texts[i]), hashlib.sha256(changed.encode()).hexdigest(), _written(*prints[i]), _written(*edited),
-                          likeness(prints[i][0], edited[0]), likeness(prints[i][0], prints[i + 1][0])))
+                          likeness(prints[i][0], edited[0]), likeness(*pair)))
         types = [rows["doc_id"].type, pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
         columns = list(zip(*found, strict=True)) or [[]] * 7
         return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=_COLUMNS)

@@ -159,6 +159,18 @@ def test_winnowing_keeps_the_match_guarantee_and_edits(documents):
     assert found[50]["fingerprint"] == found[70]["fingerprint"]
 
 
+def test_winnowing_finds_the_unchanged_half_of_short_texts(spark):
+    chooser = random.Random(2)
+    # Made-up texts of every length up to 300, each followed by one that is a character shorter.
+    rows = [(n, "".join(chooser.choices("abcdefghijklmnopqrstuvwxyz ", k=n))) for n in range(1, 301)]
+    found = by_id(fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [n for n, row in found.items() if not row["near_edited"]] == []
+    # Copies that lack the last character are alike at every length, also where runs or windows change.
+    copies = [(2 * n + i, rows[299][1][:n - 1 + i]) for n in range(9, 301) for i in (0, 1)]
+    found = by_id(fingerprint_edits(spark.createDataFrame(copies, "doc_id long, text string")))
+    assert min(found[2 * n + 1]["near_next"] for n in range(9, 301)) > 0.5
+
+
 def test_toxicity_finds_held_out_documents(spark):
     chooser = random.Random(3)
     # Made-up documents: every fifth one holds an invented insult with one of several endings.
