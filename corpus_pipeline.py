@@ -16,34 +16,49 @@ from idlescope.llm.packing import pack_documents
 from idlescope.llm.simhash import near_duplicates
 from idlescope.llm.suffix_dedup import remove_repeats
 from idlescope.llm.toxicity import toxicity_scores
-from idlescope.session import new_work_dir
+from idlescope.session import checkpoint_root, new_work_dir
 
 
-def _with_id_in(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose doc_id, null included, is ("left_semi") or isn't ("left_anti") in `ids`."""
-    ids = ids.select(F.col("doc_id").alias("_listed_id"))
-    return documents.join(ids, F.col("doc_id").eqNullSafe(F.col("_listed_id")), how)
+def _with_rows(documents: DataFrame) -> DataFrame:
+    """Documents with `_row`, a whole number of each row's own in the order of ids, null ones last.
+
+    It is doc_id itself where that is unique and never null. Other tables are
+    sorted and stored once, so that the numbers stay the same.
+    """
+    checkpoint_root(documents.sparkSession)
+    rows, ids = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return documents.withColumn("_row", F.col("doc_id"))
+    ordered = documents.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return ordered.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
+def _by_row(documents: DataFrame) -> DataFrame:
+    """The texts under their row numbers, for operators that tell documents apart by doc_id."""
+    return documents.select(F.col("_row").alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, input_dir: str) -> DataFrame:
-    """Documents without those judged toxic. Every row of an id goes if one of them is toxic."""
-    scores = toxicity_scores(documents, spark.read.parquet(f"{input_dir}/labels.parquet"))
-    return _with_id_in(documents, scores.where("predicted = 1"), "left_anti")
+    """Documents without those judged toxic, each row by its own text."""
+    rows = _with_rows(documents)
+    scores = toxicity_scores(rows, spark.read.parquet(f"{input_dir}/labels.parquet"), also=["_row"])
+    return rows.join(scores.where("predicted = 1").select("_row"), "_row", "left_anti").drop("_row")
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, input_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; one row for an id that repeats."""
-    groups = near_duplicates(documents)
-    return _with_id_in(documents, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))), "left_semi").dropDuplicates(["doc_id"])
+    """The first document, in the order of ids, of each group of near copies."""
+    rows = _with_rows(documents)
+    firsts = near_duplicates(_by_row(rows)).where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").drop("_row")
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, input_dir: str) -> DataFrame:
     """Documents without passages that earlier ones have, with n_chars counted again. A character cut in two goes too."""
+    rows = _with_rows(documents)
     kept = F.col("kept").cast("string")
     whole = F.when(F.col("n_removed") == 0, kept).otherwise(F.translate(F.make_valid_utf8(kept), "�", ""))
-    texts = remove_repeats(documents).select(F.col("doc_id").alias("_text_id"), whole.alias("_text"))
-    rest = documents.drop("text").dropDuplicates(["doc_id"])
-    joined = rest.join(texts, F.col("doc_id").eqNullSafe(F.col("_text_id")))
+    texts = remove_repeats(_by_row(rows)).select(F.col("doc_id").alias("_row"), whole.alias("_text"))
+    joined = rows.drop("text").join(texts, "_row")
     changed = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
     return joined.select(*(changed.get(c, F.col(f"`{c}`")).alias(c) for c in documents.columns))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -107,8 +107,8 @@ def _train(documents: DataFrame, known: DataFrame, prior: float | None, max_rows
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, prior: float | None = None, folds: int = 5, held_out: int = 0,
-                    max_rows: int = 25_000, n_features: int = 300, models: int = 3) -> DataFrame:
-    """One row per document: doc_id, held_out, score (0 to 1) and predicted (1 from 0.5 on).
+                    max_rows: int = 25_000, n_features: int = 300, models: int = 3, also: Sequence[str] = ()) -> DataFrame:
+    """One row per document: doc_id, held_out, score (0 to 1) and predicted (1 from 0.5 on), then the columns named in `also`.
 
     Learns from `labels` (doc_id, toxic) outside the held-out fold,
     crc32(doc_id) mod `folds` = `held_out`, on a sample of about `max_rows` of
@@ -122,8 +122,9 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, prior: float | None
     """
     checkpoint_root(documents.sparkSession)
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    returned = ["doc_id", *also]
+    types = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in returned)
+    documents = documents.select(*returned, F.coalesce("text", F.lit("")).alias("text"))
     known = labels.where(fold != held_out).where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     weights, bias = _train(documents, known, prior, max_rows, n_features, models)
 
@@ -140,7 +141,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, prior: float | None
                         plain.add(word)
                 scores.append(bias + sum(weights[f] for f in sorted(found)))
             chance = 1 / (1 + np.exp(-np.clip(scores, -50, 50)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(chance, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in returned), pa.array(chance, pa.float64())], [*returned, "score"])
 
-    return documents.mapInArrow(score, f"doc_id {id_type}, score double").select(
-        "doc_id", (fold == held_out).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return documents.mapInArrow(score, f"{types}score double").select(
+        "doc_id", (fold == held_out).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *also)

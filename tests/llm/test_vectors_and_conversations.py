@@ -1,5 +1,7 @@
 """Vector groups against all pairs, preference formatting, and the pipeline on a small folder."""
 
+import random
+
 import numpy as np
 
 import corpus_pipeline
@@ -54,3 +56,28 @@ def test_pipeline_applies_every_stage(spark, sf0001):
             assert documents.columns == before[0] and 0 < documents.count() <= before[1]
             assert documents.select("doc_id").distinct().count() == documents.count()
     assert documents.count() > 0 and "sequence_id" in documents.columns
+
+
+def test_pipeline_keeps_clean_documents_whose_ids_are_null_or_repeat(spark, tmp_path):
+    chooser = random.Random(4)
+
+    def sentence(n):
+        return " ".join("".join(chooser.choices("abcdefghijklmnop", k=6)) for _ in range(n))
+
+    # Made-up documents: an invented insult marks the toxic ones, and two clean ones share a passage.
+    shared = sentence(12)
+    learned = [(i, sentence(30) + (" grumblok" if i % 3 == 0 else ""), f"s{i}") for i in range(10, 310)]
+    clean = [(i, sentence(30), f"c{n}") for n, i in enumerate([None, None, None, 7, 7, 7])]
+    clean += [(None, f"{sentence(30)} {shared} {sentence(30)}", f"p{n}") for n in range(2)]
+    toxic = [(i, sentence(30) + " grumblok", "toxic") for i in (None, 7)]
+    copies = [(None, clean[0][1], "copy"), (7, clean[3][1], "copy")]
+    schema = "doc_id long, text string, source string"
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i, _, _ in learned], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    documents = spark.createDataFrame(learned + clean + toxic + copies, schema)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        documents = stage(spark, documents, str(tmp_path)).checkpoint()
+    left = [(r["doc_id"], r["text"], r["source"]) for r in documents.where("doc_id is null or doc_id = 7").collect()]
+    texts = {text: (i, source) for i, text, source in left}
+    assert len(left) == len(clean) and not any("grumblok" in text for text in texts)
+    assert all(texts[text][0] == i and texts[text][1] in (source, "copy") for i, text, source in clean[:6])
+    assert sum(shared in text for text in texts) == 1
