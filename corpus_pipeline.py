@@ -55,9 +55,8 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, input_dir: str)
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, input_dir: str) -> DataFrame:
     """Documents without passages that earlier ones have, with n_chars counted again. A character cut in two goes too."""
     rows = _with_rows(documents)
-    kept = F.col("kept").cast("string")
-    whole = F.when(F.col("n_removed") == 0, kept).otherwise(F.translate(F.make_valid_utf8(kept), "�", ""))
-    texts = remove_repeats(_by_row(rows)).select(F.col("doc_id").alias("_row"), whole.alias("_text"))
+    kept = remove_repeats(_by_row(rows), whole_characters=True)
+    texts = kept.select(F.col("doc_id").alias("_row"), F.col("kept").cast("string").alias("_text"))
     joined = rows.drop("text").join(texts, "_row")
     changed = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
     return joined.select(*(changed.get(c, F.col(f"`{c}`")).alias(c) for c in documents.columns))

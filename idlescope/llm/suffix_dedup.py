@@ -136,12 +136,15 @@ def smallest_owners(data: np.ndarray, passages: np.ndarray, owners: np.ndarray,
     return owner[places]
 
 
-def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_per_chunk: int = 3_000_000) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_per_chunk: int = 3_000_000,
+                   whole_characters: bool = False) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans and `kept`, the bytes left.
 
     A byte goes if it lies in a passage of `length` bytes that also starts in
     a document with a smaller doc_id (a whole number, 0 or more). Passages never
-    cross documents and are judged on the texts as given.
+    cross documents and are judged on the texts as given. With
+    `whole_characters`, the rest of a character cut in two goes too, so that
+    `kept` is valid UTF-8.
 
     A null text counts as empty. A null doc_id counts as larger than all
     others. Rows that repeat a doc_id remove nothing from each other. Other
@@ -250,6 +253,9 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
             begin = (pieces.start[piece] + offsets[runs])[earlier]
             edges += np.bincount(begin, minlength=len(edges)) - np.bincount(begin + passages[runs][earlier] + length - 1, minlength=len(edges))
         gone = np.cumsum(edges)[:-1] > 0
+        if whole_characters and gone.any():
+            first = np.flatnonzero(data & 0xC0 != 0x80)
+            gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(data))))
         rows = []
         for begin, end in zip(np.append(0, ends[:-1]).tolist() if len(ends) else [], ends.tolist(), strict=True):
             out = gone[begin:end]

@@ -81,3 +81,12 @@ def test_pipeline_keeps_clean_documents_whose_ids_are_null_or_repeat(spark, tmp_
     assert len(left) == len(clean) and not any("grumblok" in text for text in texts)
     assert all(texts[text][0] == i and texts[text][1] in (source, "copy") for i, text, source in clean[:6])
     assert sum(shared in text for text in texts) == 1
+
+
+def test_cuts_remove_split_characters_and_no_others(spark):
+    passage = "A passage of well over fifty bytes that both of these documents hold. "
+    # Made-up texts with replacement characters; é and è share their first byte, é and ĩ their last.
+    texts = [f"One é{passage}é", f"Two \ufffd ĩ{passage}è \ufffd."]
+    documents = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.cut_repeated_passages(spark, documents, "").collect()}
+    assert found == {0: (texts[0], len(texts[0])), 1: ("Two \ufffd  \ufffd.", 9)}
