@@ -77,11 +77,6 @@ class PieceLattice:
         raise AssertionError
 
 
-def _either(a: float, b: float) -> float:
-    """Logarithm of the sum of two probabilities."""
-    return max(a, b) + math.log1p(math.exp(-abs(a - b)))
-
-
 def _by_bucket(counts: dict[bytes, int], buckets: int) -> dict[str, list]:
     """Words and their counts, packed for the bucket each belongs to."""
     parts: dict[int, list[bytes]] = defaultdict(list)
@@ -130,12 +125,13 @@ def _learn(documents: DataFrame, vocabulary: str, buckets: int) -> tuple[dict[in
 
 
 def score_documents(documents: DataFrame, vocabulary: str, folds: int = 7, held_out: int = 2, bytes_per_chunk: int = 4_000_000) -> DataFrame:
-    """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
+    """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score and lattice_score.
 
     Tokens are a text's words and one end. Learns from the documents outside
     the held-out fold, crc32(doc_id) mod `folds` = `held_out`. `base_score` is
     the log10 probability under word counts plus one, `score` that under the
-    piece lattice.
+    piece lattice and the counts of whole words, `lattice_score` that under the
+    piece lattice alone.
 
     A null text counts as empty and has the end alone, repeated rows each count
     and are returned, other columns are ignored, and an empty table gives no rows.
@@ -149,6 +145,7 @@ def score_documents(documents: DataFrame, vocabulary: str, folds: int = 7, held_
     pieces, n_words, n_distinct = _learn(training, vocabulary, buckets)
     train_tokens, distinct_tokens = n_words + ends, n_distinct + (ends > 0)
     word_next, end_next = (math.log((n + 1) / (train_tokens + 2)) for n in (n_words, ends))
+    to_pieces = math.log((_GIVEN_UP * n_distinct + 1) / (n_words + 1))
     all_tokens = math.log10(train_tokens + distinct_tokens + 1)
 
     def ask(group: pa.Table) -> pa.Table:
@@ -162,9 +159,7 @@ def score_documents(documents: DataFrame, vocabulary: str, folds: int = 7, held_
     def answer(group: pa.Table) -> pa.Table:
         lattice = PieceLattice(vocabulary, pieces)
         total = _added_up(group["words"].to_pylist(), group["counts"].to_pylist())
-        to_pieces = math.log((_GIVEN_UP * n_distinct + 1) / (n_words + 1))
-        scores = {word: _either(math.log((n - _GIVEN_UP) / (n_words + 1)) if n else -math.inf, to_pieces + lattice.log_probability(word))
-                  for word, n in total.items()}
+        scores = {word: lattice.log_probability(word) for word in total}
         asked = [words.split(b" ") for words in group["words"].to_pylist()]
         return pa.table({"chunk": group["chunk"], "words": group["words"],
                          "counts": [np.array([total[w] for w in words], "<u8").tobytes() for words in asked],
@@ -174,18 +169,22 @@ def score_documents(documents: DataFrame, vocabulary: str, folds: int = 7, held_
         words = [w for some in answers["words"].to_pylist() for w in some.split(b" ")]
         counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), "<u8")
         known = dict(zip(words, np.log10(counts + 1.0).tolist(), strict=True))
-        scores = dict(zip(words, np.frombuffer(b"".join(answers["scores"].to_pylist()), "<f8").tolist(), strict=True))
+        by_pieces = np.frombuffer(b"".join(answers["scores"].to_pylist()), "<f8")
+        as_whole = np.where(counts > 0, np.log((np.maximum(counts, 1) - _GIVEN_UP) / (n_words + 1)), -np.inf)
+        scores = dict(zip(words, np.logaddexp(as_whole, to_pieces + by_pieces).tolist(), strict=True))
+        lattice = dict(zip(words, by_pieces.tolist(), strict=True))
         rows = []
         for text in texts["text"]:
             found = words_of(text.as_py())
             logs = [*map(known.__getitem__, found), math.log10(ends + 1)]
+            lengths = len(found) * word_next + end_next
             rows.append((len(logs), len(logs) - logs.count(0.0), train_tokens, sum(logs) - len(logs) * all_tokens,
-                         (sum(map(scores.__getitem__, found)) + len(found) * word_next + end_next) / math.log(10)))
-        names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"]} | dict(zip(names, map(list, zip(*rows, strict=True)) if rows else [[]] * 5, strict=True)),
+                         *((sum(map(s.__getitem__, found)) + lengths) / math.log(10) for s in (scores, lattice))))
+        names = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "lattice_score"]
+        return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"]} | dict(zip(names, map(list, zip(*rows, strict=True)) if rows else [[]] * 6, strict=True)),
                         schema=pa.schema([texts.schema.field("doc_id"), texts.schema.field("held_out"), *((n, pa.int64()) for n in names[:3]), *((n, pa.float64()) for n in names[3:])]))
 
     answers = (dealt.groupBy("chunk").applyInArrow(ask, "bucket int, words binary, counts binary, chunk int")
                .groupBy("bucket").applyInArrow(answer, "chunk int, words binary, counts binary, scores binary"))
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, lattice_score double")

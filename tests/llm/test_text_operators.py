@@ -5,15 +5,16 @@ import random
 import re
 import zlib
 from collections import Counter
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pytest
 import xxhash
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from idlescope.llm.encoding import TextEncoder, tokenizer_path
-from idlescope.llm.lattice_lm import score_documents
+from idlescope.llm.lattice_lm import PieceLattice, score_documents
 from idlescope.llm.packing import best_two_fit, pack_documents
 from idlescope.llm.simhash import near_duplicates
 from idlescope.llm.suffix_arrays import shares_prefix, suffix_array
@@ -138,11 +139,19 @@ def test_base_score_and_lattice_prefer_seen_words(documents):
     out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in words}
     counts = Counter(w for i in words if not out[i] for w in words[i])
     total = sum(counts.values())
+    library, pieces = SentencePieceProcessor(model_file=PIECES), Counter()
+    for word in filter(None, counts):
+        for piece in library.encode(word):
+            pieces[piece] += counts[word]
+    lattice = PieceLattice(PIECES, pieces)
     for doc_id, row in by_id(score_documents(documents, PIECES)).items():
         base = sum(log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words[doc_id])
         assert (row["held_out"], row["n_tokens"], row["n_known"], row["train_tokens"]) == (
             out[doc_id], len(words[doc_id]), sum(counts[w] > 0 for w in words[doc_id]), total)
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
+        natural = sum(lattice.log_probability(w.encode()) if w else 0 for w in words[doc_id])
+        kinds = sum(log10(((total - counts[None] if w else counts[None]) + 1) / (total + 2)) for w in words[doc_id])
+        assert row["lattice_score"] == pytest.approx(natural / log(10) + kinds)
 
 
 def test_winnowing_keeps_the_match_guarantee_and_edits(documents):
