@@ -40,12 +40,15 @@ def nearest_lattice_point(x: np.ndarray) -> np.ndarray:
 
 
 def cells(vectors: np.ndarray, tables: int, blocks: int, scale: float) -> np.ndarray:
-    """Cell numbers of unit vectors, shape (vectors, tables, 1 + blocks): the own cell, then a neighbour through each block."""
+    """Cell numbers of unit vectors, shape (vectors, tables, 1 + blocks): the own cell, then a neighbour through each block.
+
+    `scale` holds for vectors of any length: how far apart two of them are projected depends on their distance alone.
+    """
     random = np.random.default_rng(8)
     names = random.integers(1, 2**63, (tables, blocks, 8), np.uint64) | np.uint64(1)
     found = np.empty((len(vectors), tables, 1 + blocks), np.uint64)
     for table in range(tables):
-        x = vectors @ (random.normal(size=(vectors.shape[1], blocks * 8)) * scale / np.sqrt(vectors.shape[1])) + random.random(blocks * 8)
+        x = vectors @ (random.normal(size=(vectors.shape[1], blocks * 8)) * scale) + random.random(blocks * 8)
         x = x.reshape(len(x), blocks, 8)
         own = nearest_lattice_point(x)
         beside = nearest_lattice_point(x + 1.5 * (x - own))
@@ -98,7 +101,7 @@ def _in_blocks(members: DataFrame, group: str, vectors: DataFrame, cosine: float
     return dealt.join(vectors.withColumn("length", F.size("unit")), "first").groupBy("length", "bucket").applyInArrow(run, schema)
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = 24, blocks: int = 2, scale: float = 3.5,
+def near_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = 24, blocks: int = 2, scale: float = 0.4375,
                  per_bucket: int = 10_000) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id (smallest vec_id reachable) and kept.
 

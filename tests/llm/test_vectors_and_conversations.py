@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 import corpus_pipeline
-from idlescope.llm.lattice_neighbours import near_vectors, nearest_lattice_point
+from idlescope.llm.lattice_neighbours import cells, near_vectors, nearest_lattice_point
 from idlescope.llm.preferences import format_preferences
 from idlescope.session import new_work_dir
 
@@ -17,6 +17,18 @@ def test_lattice_points_belong_to_the_lattice_and_are_nearest():
     assert np.sqrt(((x - point) ** 2).sum(axis=1)).max() <= 1 + 1e-9  # how far a point can lie from the lattice
 
 
+def test_cells_of_pairs_at_the_threshold_meet_at_every_length():
+    random = np.random.default_rng(2)
+    for length in (8, 16, 32, 64, 256):
+        a, b = random.normal(size=(2, 1000, length))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b = 0.9 * a + np.sqrt(1 - 0.9 ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+        of_a, of_b = (cells(x, 24, 2, near_vectors.__defaults__[3]) for x in (a, b))
+        met = (of_a[..., :1] == of_b).any(axis=(1, 2)) | (of_b[..., :1] == of_a).any(axis=(1, 2))
+        assert met.mean() > 0.95, length
+
+
 def test_near_vectors_match_all_pairs(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(20, 16))
