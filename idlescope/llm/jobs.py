@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idlescope.llm.byte_bpe import digest_by_ranks
+from idlescope.llm.collocations import collocations
 from idlescope.llm.encoding import tokenizer_path
 from idlescope.llm.lattice_lm import score_documents
 from idlescope.llm.lattice_neighbours import near_vectors
@@ -20,6 +22,7 @@ from idlescope.session import new_work_dir
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,3 +74,13 @@ def run_remove_repeats(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of every document repeats passages of earlier ones, and a digest of the rest."""
     return remove_repeats(_documents(spark, input_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_encode_by_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Token ids of every document by the merge ranks of a multilingual vocabulary, and the bytes decoded from them, as digests."""
+    return digest_by_ranks(_documents(spark, input_dir), tokenizer_path(MULTILINGUAL_RANKS))
+
+
+def run_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations(_documents(spark, input_dir))
