@@ -23,17 +23,17 @@ from pyspark.sql import functions as F
 from idlescope.session import new_work_dir
 
 _BREAK = re.compile(rb"[.,;:!?\n-\r]+")
-_KEPT_KEYS = 300_000
+_KEPT_KEYS = 400_000
 _UNKNOWN_LANGUAGE, _ALL_WORDS = "und", ""
 
 
 class _Triggers(dict):
-    """Whether a word ends a chunk: about one word in eight does. Remembered for each word."""
+    """Whether a word ends a chunk: about one word in twelve does. Remembered for each word."""
 
     def __missing__(self, word: bytes) -> bool:
         if len(self) > _KEPT_KEYS:
             self.clear()
-        self[word] = found = zlib.crc32(word) % 8 == 0
+        self[word] = found = zlib.crc32(word) % 12 == 0
         return found
 
 
@@ -50,14 +50,17 @@ def chunks_of(text: bytes, longest: int, triggers: dict[bytes, bool]) -> Iterato
             yield b" ".join(words[start:]) + b"\t"
 
 
-def phrases_of(chunk: bytes, longest: int) -> Iterator[bytes]:
-    """Phrases of 1 to `longest` words that begin in the chunk's own part, each as often as it occurs."""
+def phrases_of(chunk: bytes, longest: int) -> list[bytes]:
+    """Phrases that begin in the chunk's own part, each as often as it occurs.
+
+    Those of `longest` - 1 words are left out where a phrase of `longest` words begins with them.
+    """
     own, _, ahead = chunk.partition(b"\t")
-    n = own.count(b" ") + 1
-    words = own.split(b" ") + ahead.split()
-    yield from words[:n]
-    for size in range(2, longest + 1):
-        yield from map(b" ".join, zip(*(words[i:n + i] for i in range(size))))
+    words, n = own.split(b" ") + ahead.split(), own.count(b" ") + 1
+    phrases = [b" ".join(words[i:i + longest]) for i in range(min(n, len(words) - longest + 2))]
+    for size in range(1, longest - 1):
+        phrases += words[:n] if size == 1 else [b" ".join(words[i:i + size]) for i in range(min(n, len(words) - size + 1))]
+    return phrases
 
 
 def _counted(keyed: Iterable[tuple[str, Iterable[bytes], int]]) -> Iterator[pa.RecordBatch]:
@@ -69,23 +72,23 @@ def _counted(keyed: Iterable[tuple[str, Iterable[bytes], int]]) -> Iterator[pa.R
                 part = keys[i:i + 50_000]
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part)), pa.array(part, pa.binary()), pa.array(sums[i:i + 50_000], pa.int64())],
                                                  ["lang", "key", "n"])
+        counters.clear()
 
     counters = defaultdict(Counter)
-    for lang, keys, weight in keyed:
+    for i, (lang, keys, weight) in enumerate(keyed):
         counter = counters[lang]
         if weight == 1:
             counter.update(keys)
         else:
             for key in keys:
                 counter[key] += weight
-        if len(counter) > _KEPT_KEYS:
+        if i % 1000 == 0 and sum(map(len, counters.values())) > _KEPT_KEYS:
             yield from batches()
-            counters.clear()
     yield from batches()
 
 
 def phrase_counts(documents: DataFrame, longest: int = 3) -> DataFrame:
-    """(lang, phrase, n) for every phrase of 1 to `longest` words in pieces between punctuation marks and line ends.
+    """(lang, phrase, n) for every phrase of 1 to `longest` (3 or more) words in pieces between punctuation marks and line ends.
 
     The empty phrase has the number of all words.
     """
@@ -105,8 +108,15 @@ def phrase_counts(documents: DataFrame, longest: int = 3) -> DataFrame:
 
     texts = documents.select(F.coalesce("lang", F.lit(_UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     dictionary = texts.mapInArrow(parse, "lang string, key binary, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    counts = dictionary.mapInArrow(count, "lang string, key binary, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    return counts.select("lang", F.col("key").cast("string").alias("phrase"), "n")
+    phrases = dictionary.mapInArrow(count, "lang string, key binary, n long").withColumn("key", F.col("key").cast("string"))
+    # Dealt by all but the last word: then the phrases one word shorter are counted from the
+    # longest ones where they are, without a shuffle of their own.
+    start = F.substring_index("key", " ", longest - 1)
+    dealt = (phrases.select("lang", start.alias("start"), F.substring("key", F.char_length(start) + 2, F.char_length("key")).alias("end"), "n")
+             .repartition("lang", "start").groupBy("lang", "start", "end").agg(F.sum("n").alias("n")))
+    with_shorter = dealt.select("lang", "start", F.explode(F.array_distinct(F.array("end", F.lit("")))).alias("end"), "n")
+    counts = with_shorter.groupBy("lang", "start", "end").agg(F.sum("n").alias("n"))
+    return counts.select("lang", F.concat("start", F.when(F.col("end") == "", "").otherwise(F.concat(F.lit(" "), "end"))).alias("phrase"), "n")
 
 
 def collocations(documents: DataFrame, longest: int = 3, min_count: int = 10, max_inside_percent: int = 50, top: int = 2000) -> DataFrame:
