@@ -62,17 +62,28 @@ REMOVALS = (
      " , "),
 )
 
-NAME_PATTERN = rf"{_NOT_AFTER_WORD}[a-zA-Z_\p{{L}}][{_WORD}]*+"
+NAME = rf"[a-zA-Z_\p{{L}}][{_WORD}]*+"
+NAME_PATTERN = _NOT_AFTER_WORD + NAME
 
 
-def strip_non_column_text(query: Column) -> Column:
-    """Apply the five removals in order."""
-    text = query
-    for _, pattern, replacement in REMOVALS:
+def strip_literals_and_comments(query: Column) -> Column:
+    """Apply the first removal."""
+    _, pattern, replacement = REMOVALS[0]
+    return F.regexp_replace(query, pattern, replacement)
+
+
+def strip_table_text(text: Column) -> Column:
+    """Apply the other removals in order, to text without literals and comments."""
+    for _, pattern, replacement in REMOVALS[1:]:
         text = F.regexp_replace(text, pattern, replacement)
     return text
 
 
+def strip_non_column_text(query: Column) -> Column:
+    """Apply the five removals in order."""
+    return strip_table_text(strip_literals_and_comments(query))
+
+
 def column_refs(query: Column) -> Column:
     """Distinct column names a query mentions, sorted; null for a null query."""
     words = F.regexp_extract_all(strip_non_column_text(query), F.lit(NAME_PATTERN), 0)
