@@ -7,6 +7,10 @@
 Inputs are read from ``<input-dir>/<table>.<format>``; reports are written
 under ``<output-dir>/<report>``, each replaced whole. The row count of every
 report written is printed.
+
+With ``--source``, the job log comes from several places instead, such as one
+per project. Those that can't be read are named and skipped, and the reports are
+stored as tables whose names begin with ``--table-prefix``.
 """
 
 import argparse
@@ -14,7 +18,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from idlescope.plans.audit import usage_audit
+from idlescope.plans.audit import organization_audit, usage_audit
 from idlescope.plans.inputs import AuditInputs
 from idlescope.plans.params import CHECKS
 from idlescope.sources.scans import DEFAULT_LOCATIONS
@@ -37,13 +41,28 @@ def parse_args(argv=None) -> argparse.Namespace:
     parser.add_argument("--dataset", action="append", default=[], metavar="PROJECT.DATASET",
                         help="report only this dataset; repeatable (default: all)")
     parser.add_argument("--format", default="parquet", help="input file format")
-    return parser.parse_args(argv)
+    parser.add_argument("--source", action="append", default=[], metavar="PATH",
+                        help="job log to read instead of the input folder's; repeatable")
+    parser.add_argument("--table-prefix", default="",
+                        help="with --source: what the names of the stored tables begin with")
+    args = parser.parse_args(argv)
+    if args.source and args.dataset:
+        parser.error("--dataset can't be combined with --source")
+    return args
 
 
 def main(argv=None) -> None:
     args = parse_args(argv)
     spark = SparkSession.builder.appName("idlescope usage audit").getOrCreate()
     inputs = AuditInputs(spark, args.input_dir, args.format)
+    if args.source:
+        status = organization_audit(
+            spark, args.source, inputs.table_catalog if "unused_tables" in args.check else None, args.output_dir,
+            args.table_prefix, args.as_of, args.discount, args.location or DEFAULT_LOCATIONS,
+            inputs.column_catalog if "unused_columns" in args.check else None, args.format)
+        for row in status.collect():
+            print(f"{row.source}\t{row.rows if row.readable else 'skipped, not readable'}")
+        return
     pairs = [name.rsplit(".", 1) for name in args.dataset]
     chosen = spark.createDataFrame(pairs, "project_id string, dataset_id string") if pairs else None
     counts = usage_audit(spark, inputs.job_log, inputs.table_catalog, inputs.column_catalog,

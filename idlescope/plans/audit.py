@@ -74,20 +74,23 @@ def usage_audit(spark: SparkSession, job_log: DataFrame, table_catalog: DataFram
     return spark.createDataFrame(counts, schemas.AUDIT_COUNTS)
 
 
-def organization_audit(spark: SparkSession, sources: Sequence[str], table_catalog: DataFrame,
+def organization_audit(spark: SparkSession, sources: Sequence[str], table_catalog: DataFrame | None,
                        output_dir: str, table_prefix: str = "", as_of: date | None = None,
                        discount: float = 0.0,
-                       locations: Sequence[str] | None = DEFAULT_LOCATIONS) -> DataFrame:
-    """Audit tables from several job logs and store the reports as named tables.
-
-    A source that cannot be read is skipped. Tables used only from there look
-    unused, so the result tells which sources were read: one row each with
-    source, readable and rows. ``<table_prefix>total_logs`` and
-    ``<table_prefix>unused_tables`` replace earlier tables of these names; their
-    files lie under ``output_dir``, a new folder for each run.
+                       locations: Sequence[str] | None = DEFAULT_LOCATIONS,
+                       column_catalog: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
+    """Audit several job logs together and store the reports as named tables.
+
+    A source that cannot be read is skipped. Tables and columns used only from
+    there look unused, so the result tells which sources were read: one row each
+    with source, readable and rows. ``total_logs`` is always stored,
+    ``unused_tables`` with a table catalog, ``used_columns`` and
+    ``unused_columns`` with a column catalog. With ``table_prefix`` before their
+    names they replace earlier tables; their files lie under ``output_dir``, a
+    new folder for each run.
     """
     discount = validate_discount(discount)
-    job_log, status = scan_readable_sources(spark, sources)
+    job_log, status = scan_readable_sources(spark, sources, fmt=fmt)
     as_of = as_of or audit_date(job_log)
 
     def store(name: str, df: DataFrame) -> DataFrame:
@@ -97,5 +100,9 @@ def organization_audit(spark: SparkSession, sources: Sequence[str], table_catalo
         return read_report(spark, f"{table_prefix}{name}", schema, as_table=True)
 
     stored_logs = store("total_logs", total_logs_from_log(job_log, locations))
-    store("unused_tables", unused_tables(scan_table_catalog(table_catalog), stored_logs, as_of, discount))
+    if table_catalog is not None:
+        store("unused_tables", unused_tables(scan_table_catalog(table_catalog), stored_logs, as_of, discount))
+    if column_catalog is not None:
+        stored_used = store("used_columns", used_columns(stored_logs))
+        store("unused_columns", unused_columns(scan_column_catalog(column_catalog), stored_used, as_of))
     return status

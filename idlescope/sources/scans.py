@@ -9,6 +9,8 @@ be, since a table can be used from any project.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -136,6 +138,17 @@ def scan_job_log_per_project(job_log: DataFrame, project_ids: Sequence[str],
     return union_scopes(scan_job_log(job_log, [p], locations) for p in project_ids)
 
 
+def _rows_if_readable(frame: DataFrame) -> int | None:
+    """Number of rows, or None if a value of any column can't be read. Other errors are raised."""
+    values = F.xxhash64(*frame.columns)  # takes every column; a plain count would only open the files
+    try:
+        return frame.agg(F.count(F.lit(1)), F.max(values)).first()[0]
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" in str(error) or "AccessControlException" in str(error):
+            return None
+        raise
+
+
 def scan_readable_sources(spark: SparkSession, sources: Sequence[str],
                           schema: StructType = schemas.JOB_LOG,
                           fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
@@ -143,20 +156,21 @@ def scan_readable_sources(spark: SparkSession, sources: Sequence[str],
 
     Returns ``(data, status)``: the union of the readable sources by column
     name, and one row per source with ``source``, ``readable`` and ``rows``
-    (null when unreadable). A missing path or a file that is not a readable
-    table never fails the job, and is never dropped silently: it shows up in
-    ``status`` so a report built on the rest can be read with that in mind.
+    (null when unreadable). A missing path, a file that is not a table, damaged
+    data or a column of another type never fails the job, and is never dropped
+    silently: it shows up in ``status`` so a report built on the rest can be
+    read with that in mind. Each source is read whole once to find out.
     """
     readable, status = [], []
     for source in sources:
         try:
             frame = read_table(spark, source, schema, fmt)
-            rows = frame.count()
-        except Exception:
-            status.append((source, False, None))
-            continue
-        readable.append(frame)
-        status.append((source, True, rows))
+            rows = _rows_if_readable(frame)
+        except AnalysisException:  # no such path, or nothing that holds these columns
+            rows = None
+        if rows is not None:
+            readable.append(frame)
+        status.append((source, rows is not None, rows))
     status_df = spark.createDataFrame(status, "source string, readable boolean, rows bigint")
     if readable:
         data = union_scopes(readable)

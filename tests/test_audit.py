@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from idlescope import schemas
+from idlescope.__main__ import main
+from idlescope.plans import reports
 from idlescope.plans.audit import organization_audit, report_path, usage_audit
 from idlescope.plans.inputs import AuditInputs
 from idlescope.session import new_work_dir
 from idlescope.sources.reports import read_report
+from idlescope.sources.scans import scan_column_catalog
 from tests.helpers import spark_rows
 
 AS_OF = date(2024, 7, 1)
@@ -123,3 +126,33 @@ def test_organization_audit_names_skipped_sources_and_replaces_tables(spark, inp
         assert logged.columns == schemas.TOTAL_LOGS.fieldNames() and logged.isEmpty() == (len(sources) == 1)
     for name in ("org_total_logs", "org_unused_tables"):
         spark.sql(f"DROP TABLE {name}")
+
+
+def test_organization_audit_of_columns_equals_the_reports_over_the_readable_logs(spark, inputs):
+    work = new_work_dir(spark, "sources")
+    parts = [inputs.job_log.where(f"job_id % 3 = {k}") for k in range(3)]
+    for k in (0, 1):
+        parts[k].write.parquet(f"{work}/{k}")
+    for readable, log in ((True, parts[0].unionByName(parts[1])), (False, parts[0].limit(0))):
+        out = new_work_dir(spark, "reports")
+        sources = [f"{work}/{k}" if readable else f"{work}/none-{k}" for k in range(3)]
+        status = organization_audit(spark, sources, None, out, "cols_", AS_OF, column_catalog=inputs.column_catalog)
+        assert [r.readable for r in status.collect()] == [readable, readable, False]
+        used = reports.used_columns(reports.total_logs_from_log(log))
+        unused = reports.unused_columns(scan_column_catalog(inputs.column_catalog), used, AS_OF)
+        assert spark_rows(spark.table("cols_used_columns")) == spark_rows(used)
+        assert spark_rows(spark.table("cols_unused_columns")) == spark_rows(unused)
+        assert readable or {r.severity_group for r in unused.collect()} == {"more than 6"}
+    for name in ("total_logs", "used_columns", "unused_columns"):
+        spark.sql(f"DROP TABLE cols_{name}")
+
+
+def test_command_line_reads_several_sources(spark, inputs, sf0001, capsys):
+    out = new_work_dir(spark, "reports")
+    main(["--input-dir", sf0001, "--output-dir", out, "--check", "unused_columns", "--table-prefix", "cli_",
+          "--source", f"{sf0001}/job_log.parquet", "--source", f"{out}/missing"])
+    printed = capsys.readouterr().out
+    assert f"{out}/missing\tskipped" in printed and f"job_log.parquet\t{inputs.job_log.count()}" in printed
+    assert spark.table("cli_unused_columns").count() > 0 and not spark.catalog.tableExists("cli_unused_tables")
+    for name in ("total_logs", "used_columns", "unused_columns"):
+        spark.sql(f"DROP TABLE cli_{name}")

@@ -108,6 +108,22 @@ def test_unreadable_sources_are_reported_not_fatal(spark, sf0001):
     assert spark_rows(data) == spark_rows(log)
 
 
+def test_damaged_data_and_columns_of_another_type_are_unreadable(spark, sf0001, tmp_path):
+    log = AuditInputs(spark, sf0001).job_log.limit(3000)
+    good, damaged, text = (str(tmp_path / name) for name in ("good", "damaged", "text"))
+    log.write.parquet(good)
+    log.coalesce(1).write.parquet(damaged)
+    log.withColumn("job_id", F.col("job_id").cast("string")).write.parquet(text)
+    (file,) = (tmp_path / "damaged").glob("*.parquet")
+    content = bytearray(file.read_bytes())
+    content[4:len(content) // 2] = b"\xff" * (len(content) // 2 - 4)  # the footer at the end stays as it was
+    file.write_bytes(content)
+    (tmp_path / "damaged" / f".{file.name}.crc").unlink()
+    data, status = scan_readable_sources(spark, [damaged, good, text])
+    assert {r.source: r.readable for r in status.collect()} == {damaged: False, good: True, text: False}
+    assert spark_rows(data) == spark_rows(spark.read.parquet(good))
+
+
 def test_total_logs_ignores_other_regions_and_null_text(spark):
     ref = {"project_id": "p", "dataset_id": "d", "table_id": "t"}
     rows = [(1, "p", "a@example.com", "QUERY", None, "DONE", "EU", None, None, None, None,
