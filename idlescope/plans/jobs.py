@@ -8,7 +8,7 @@ back.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +27,15 @@ from idlescope.functions import (
     table_type_label,
     utc_date,
 )
-from idlescope.operators import access, columns, families, forecast, lineage, quality, stats, tables
-from idlescope.plans import audit, incremental, reports, reviews
+from idlescope.operators import access, column_owners, columns, copied_tables, families, forecast, lineage, quality, stats, tables
+from idlescope.operators.user_sketches import UserSketches
+from idlescope.plans import audit, costs, incremental, reports, reviews, workload
 from idlescope.plans.inputs import AuditInputs
 from idlescope.plans.params import audit_date
 from idlescope.session import new_work_dir
 from idlescope.sources import ingest, jobs_table, scans
 from idlescope.sources.reports import conform, read_report, write_report
-from idlescope.streaming import access_stream
+from idlescope.streaming import access_stream, idle_alerts
 
 
 def _jobs(inputs: AuditInputs) -> DataFrame:
@@ -498,6 +499,61 @@ def run_repeated_queries(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviews.repeated_queries(AuditInputs(spark, base_dir).job_log)
 
 
+# What the job log shows about the work ------------------------------------------
+
+def run_scan_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return workload.scan_share(inputs.job_log, inputs.table_sizes)
+
+
+def run_peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return workload.peak_load(AuditInputs(spark, base_dir).job_log)
+
+
+def run_work_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return workload.work_sessions(inputs.job_log, inputs.job_schedules)
+
+
+def run_usage_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return workload.usage_breaks(inputs.job_log, audit_date(inputs.job_log))
+
+
+MONTHS_AND_HALF_YEAR = (
+    *((date(2024, m, 1), date(2024, m + 1, 1) - timedelta(days=1)) for m in range(1, 7)), (date(2024, 1, 1), date(2024, 6, 30)))
+
+
+def run_users_in_any_period(spark: SparkSession, base_dir: str,
+                            periods: Sequence[tuple[date, date]] = MONTHS_AND_HALF_YEAR) -> DataFrame:
+    sketches = UserSketches(spark, f"{new_work_dir(spark, 'users')}/sketches")
+    sketches.add(AuditInputs(spark, base_dir).job_log)
+    return sketches.users_in(periods)
+
+
+# Columns and copies ---------------------------------------------------------------
+
+def run_column_owners(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return column_owners.column_owners(inputs.job_log, inputs.column_catalog)
+
+
+def run_copied_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return copied_tables.copied_tables(inputs.table_catalog, inputs.column_catalog)
+
+
+# Storage costs --------------------------------------------------------------------
+
+def run_idle_column_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = AuditInputs(spark, base_dir)
+    return costs.idle_column_cost(run_unused_columns(spark, base_dir), inputs.column_catalog, inputs.table_catalog)
+
+
+def run_storage_bill_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return costs.storage_bill_changes(AuditInputs(spark, base_dir).table_sizes)
+
+
 # Incremental and streaming maintenance ---------------------------------------
 
 def run_incremental_total_logs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -513,18 +569,26 @@ def run_incremental_total_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_report(spark, f"{work}/total_logs", schemas.TOTAL_LOGS)
 
 
-def _run_access_stream(spark: SparkSession, base_dir: str) -> str:
-    root = new_work_dir(spark, "access_stream")
+def _log_files(spark: SparkSession, base_dir: str) -> dict[str, str]:
+    """Where to stream the job log from. Spark streams folders: the log's own one, or the one that holds it as a single file."""
     log = AuditInputs(spark, base_dir)
-    # Spark streams folders: the log's own one, or the one that holds it as a single file.
     if any(file.endswith("/job_log.parquet") for file in log.job_log.inputFiles()[:1]):
-        query = access_stream.start_access_stream(spark, base_dir, root, file_glob="job_log.parquet")
-    else:
-        query = access_stream.start_access_stream(spark, log.path("job_log"), root)
-    query.awaitTermination()
+        return {"source_path": base_dir, "file_glob": "job_log.parquet"}
+    return {"source_path": log.path("job_log")}
+
+
+def _run_access_stream(spark: SparkSession, base_dir: str) -> str:
+    root = new_work_dir(spark, "access_stream")
+    access_stream.start_access_stream(spark, state_root=root, **_log_files(spark, base_dir)).awaitTermination()
     return root
 
 
+def run_idle_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "idle_alerts")
+    idle_alerts.start_use_stream(spark, state_root=root, **_log_files(spark, base_dir)).awaitTermination()
+    return idle_alerts.idle_alerts(idle_alerts.days_of_use(spark, root), audit_date(AuditInputs(spark, base_dir).job_log))
+
+
 def run_streaming_total_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     return access_stream.maintained_total_logs(spark, _run_access_stream(spark, base_dir))
 

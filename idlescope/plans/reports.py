@@ -124,17 +124,21 @@ def query_key(query: F.Column) -> F.Column:
     return F.unhex(F.sha2(query, 256))
 
 
-def names_per_text(jobs: DataFrame) -> DataFrame:
+def names_per_text(jobs: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The column names of each distinct query text, under the text's key.
 
-    Scheduled jobs repeat the same text many times. Texts are combined by key
-    before the shuffle and mined once after it; a join on the key needs no
-    further shuffle of this side.
+    Scheduled jobs repeat the same text many times. Texts are combined by
+    digest before the shuffle and mined once after it. ``wanted`` (query_key)
+    limits the mining to some texts.
     """
-    return (jobs.where(F.col("query").isNotNull())
-            .select(query_key(F.col("query")).alias("query_key"), "query")
-            .dropDuplicates(["query_key"])
-            .select("query_key", column_refs(F.col("query")).alias("names")))
+    texts = (jobs.where(F.col("query").isNotNull()).select(F.sha2("query", 256).alias("digest"), "query")
+             .dropDuplicates(["digest"])
+             # The key is made from the digest after the grouping, so that a join on it shuffles the
+             # names anew. Spark splits the jobs of a very common text only if both sides do.
+             .select(F.unhex("digest").alias("query_key"), "query"))
+    if wanted is not None:
+        texts = texts.join(wanted.select("query_key").distinct(), "query_key", "left_semi")
+    return texts.select("query_key", column_refs(F.col("query")).alias("names"))
 
 
 def credited_column_names(jobs: DataFrame) -> DataFrame:

@@ -146,7 +146,7 @@ def partition_filter_gaps(job_log: DataFrame, column_catalog: DataFrame) -> Data
                          F.explode_outer(F.array_distinct("referenced_tables")).alias("t"))
              .select("query_key", "total_bytes_processed", "t.*")
              .join(partitioned, list(TABLE_KEY)))
-    named = names_per_text(job_log).select("query_key", F.transform("names", F.lower).alias("names"))
+    named = names_per_text(job_log, wanted=reads).select("query_key", F.transform("names", F.lower).alias("names"))
     unfiltered = ~F.arrays_overlap("names", "partitioned_by")
     return (reads.join(named, "query_key").select(*TABLE_KEY, "total_bytes_processed", unfiltered.alias("unfiltered"))
             .groupBy(*TABLE_KEY).agg(
@@ -166,9 +166,11 @@ def repeated_queries(job_log: DataFrame) -> DataFrame:
         F.max(utc_date(F.col("start_time"))).alias("day"))
     shaped = per_text.select(query_shape(F.col("query")).alias("shape"), query_key(F.col("query")).alias("text"),
                              "user_email", "jobs", "bytes", "day")
+    # Grouped by digest, as the distinct counts repeat the key of each row but not its text.
     # The length is compared after the grouping; a filter on the shape would compute every shape twice.
-    return (shaped.groupBy("shape").agg(
+    return (shaped.groupBy(query_key(F.col("shape")).alias("key")).agg(
+                F.any_value("shape").alias("shape"),
                 F.sum("jobs").alias("jobs"), F.count_distinct("user_email").alias("users"),
                 F.count_distinct("text").alias("texts"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes_processed"),
                 F.max("day").alias("last_run_date"), F.max(F.length("shape")).alias("length"))
-            .where((F.col("jobs") >= 2) & (F.col("length") > 0)).drop("length"))
+            .where((F.col("jobs") >= 2) & (F.col("length") > 0)).drop("key", "length"))
