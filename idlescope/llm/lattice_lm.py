@@ -166,20 +166,19 @@ def score_documents(documents: DataFrame, vocabulary: str, folds: int = 7, held_
                          "scores": [np.array([scores[w] for w in words], "<f8").tobytes() for words in asked]})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        words = [w for some in answers["words"].to_pylist() for w in some.split(b" ")]
+        place = {word: i for i, word in enumerate(w for some in answers["words"].to_pylist() for w in some.split(b" "))}
         counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), "<u8")
-        known = dict(zip(words, np.log10(counts + 1.0).tolist(), strict=True))
         by_pieces = np.frombuffer(b"".join(answers["scores"].to_pylist()), "<f8")
         as_whole = np.where(counts > 0, np.log((np.maximum(counts, 1) - _GIVEN_UP) / (n_words + 1)), -np.inf)
-        scores = dict(zip(words, np.logaddexp(as_whole, to_pieces + by_pieces).tolist(), strict=True))
-        lattice = dict(zip(words, by_pieces.tolist(), strict=True))
+        # One row per word, so that a text looks each of its words up once and adds the rows up.
+        of_word = np.stack([counts > 0, np.log10(counts + 1.0), np.logaddexp(as_whole, to_pieces + by_pieces), by_pieces], axis=1)
         rows = []
         for text in texts["text"]:
             found = words_of(text.as_py())
-            logs = [*map(known.__getitem__, found), math.log10(ends + 1)]
-            lengths = len(found) * word_next + end_next
-            rows.append((len(logs), len(logs) - logs.count(0.0), train_tokens, sum(logs) - len(logs) * all_tokens,
-                         *((sum(map(s.__getitem__, found)) + lengths) / math.log(10) for s in (scores, lattice))))
+            n_known, base, whole, lattice = of_word[np.fromiter(map(place.__getitem__, found), np.int64, len(found))].sum(axis=0).tolist()
+            n_tokens, lengths = len(found) + 1, len(found) * word_next + end_next
+            rows.append((n_tokens, int(n_known) + (ends > 0), train_tokens, base + math.log10(ends + 1) - n_tokens * all_tokens,
+                         (whole + lengths) / math.log(10), (lattice + lengths) / math.log(10)))
         names = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "lattice_score"]
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"]} | dict(zip(names, map(list, zip(*rows, strict=True)) if rows else [[]] * 6, strict=True)),
                         schema=pa.schema([texts.schema.field("doc_id"), texts.schema.field("held_out"), *((n, pa.int64()) for n in names[:3]), *((n, pa.float64()) for n in names[3:])]))
