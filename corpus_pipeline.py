@@ -19,46 +19,50 @@ from idlescope.llm.toxicity import toxicity_scores
 from idlescope.session import checkpoint_root, new_work_dir
 
 
-def _with_rows(documents: DataFrame) -> DataFrame:
-    """Documents with `_row`, a whole number of each row's own in the order of ids, null ones last.
+def _unused_name(documents: DataFrame, name: str) -> str:
+    """`name`, with underscores before it until no column is called so."""
+    taken = {column.lower() for column in documents.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def _with_rows(documents: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a whole number of each row's own in the order of ids, null ones last, and the name of its column.
 
     It is doc_id itself where that is unique and never null. Other tables are
     sorted and stored once, so that the numbers stay the same.
     """
     checkpoint_root(documents.sparkSession)
+    row = _unused_name(documents, "row")
     rows, ids = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if rows == ids:
-        return documents.withColumn("_row", F.col("doc_id"))
+        return documents.withColumn(row, F.col("doc_id")), row
     ordered = documents.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return ordered.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-
-
-def _by_row(documents: DataFrame) -> DataFrame:
-    """The texts under their row numbers, for operators that tell documents apart by doc_id."""
-    return documents.select(F.col("_row").alias("doc_id"), "text")
+    return ordered.withColumn(row, F.monotonically_increasing_id()).checkpoint(), row
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, input_dir: str) -> DataFrame:
     """Documents without those judged toxic, each row by its own text."""
-    rows = _with_rows(documents)
-    scores = toxicity_scores(rows, spark.read.parquet(f"{input_dir}/labels.parquet"), also=["_row"])
-    return rows.join(scores.where("predicted = 1").select("_row"), "_row", "left_anti").drop("_row")
+    rows, row = _with_rows(documents)
+    scores = toxicity_scores(rows, spark.read.parquet(f"{input_dir}/labels.parquet"), also=[row])
+    return rows.join(scores.where("predicted = 1").select(row), row, "left_anti").drop(row)
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, input_dir: str) -> DataFrame:
     """The first document, in the order of ids, of each group of near copies."""
-    rows = _with_rows(documents)
-    firsts = near_duplicates(_by_row(rows)).where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(firsts, "_row", "left_semi").drop("_row")
+    rows, row = _with_rows(documents)
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    return rows.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias(row)), row, "left_semi").drop(row)
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, input_dir: str) -> DataFrame:
     """Documents without passages that earlier ones have, with n_chars counted again. A character cut in two goes too."""
-    rows = _with_rows(documents)
-    kept = remove_repeats(_by_row(rows), whole_characters=True)
-    texts = kept.select(F.col("doc_id").alias("_row"), F.col("kept").cast("string").alias("_text"))
-    joined = rows.drop("text").join(texts, "_row")
-    changed = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
+    rows, row = _with_rows(documents)
+    left = _unused_name(rows, "left")
+    kept = remove_repeats(rows.select(F.col(row).alias("doc_id"), "text"), whole_characters=True)
+    joined = rows.drop("text").join(kept.select(F.col("doc_id").alias(row), F.col("kept").cast("string").alias(left)), row)
+    changed = {"text": F.col(left), "n_chars": F.char_length(left).cast("long")}
     return joined.select(*(changed.get(c, F.col(f"`{c}`")).alias(c) for c in documents.columns))
 
 

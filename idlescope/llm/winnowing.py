@@ -11,16 +11,18 @@ those of the longer one.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-_COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+_RESULT = {"n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(), "edited_fingerprint": pa.string(),
+           "near_edited": pa.float64(), "near_next": pa.float64()}
 
 
 def hashes_of_runs(codes: np.ndarray, k: int) -> np.ndarray:
@@ -88,38 +90,33 @@ def _edited(text: str, following: str) -> str:
     return text[:len(text) - half] + following[:half]
 
 
-def _destinations(documents: DataFrame, per_range: int) -> F.pandas_udf:
+def _destinations(documents: DataFrame, ranges: int) -> F.arrow_udf:
     """Which ranges of ids a document goes to: its own, and as `tail` the one before if it is first in its own."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = -(-size // per_range)
-    cuts = np.unique(documents.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.2 / n)) if n > 1 else np.zeros(0)
-
-    @F.pandas_udf("int")
-    def range_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.where(ids.isna(), 0, np.searchsorted(cuts, ids.to_numpy(float), side="right")), dtype="int32")
-
-    # One row for each range, so at most as many as there are cuts.
-    firsts = sorted(documents.groupBy(range_of("doc_id").alias("range")).agg(F.max("doc_id")).collect())
-    before = {first: firsts[(i + 1) % len(firsts)][0] for i, (_, first) in enumerate(firsts)}
-
-    @F.pandas_udf("array<struct<range: int, tail: boolean>>")
-    def destinations(ids: pd.Series) -> pd.Series:
-        own = np.where(ids.isna(), 0, np.searchsorted(cuts, ids.to_numpy(float), side="right"))
-        keys = [None if i is None or i != i else int(i) for i in ids]
-        return pd.Series([[{"range": r, "tail": False}] + ([{"range": before[i], "tail": True}] if i in before else [])
-                          for i, r in zip(keys, own, strict=True)])
+    in_ranges = documents.where("doc_id IS NOT NULL").select("doc_id").repartitionByRange(ranges, "doc_id")
+    # One row for each range, however many documents there are.
+    firsts = sorted(first for _, first in in_ranges.groupBy(F.spark_partition_id()).agg(F.max("doc_id")).collect())
+
+    @F.arrow_udf("array<struct<range: int, tail: boolean>>")
+    def destinations(ids: pa.Array) -> pa.Array:
+        places = []
+        for i in ids.to_pylist():
+            own = 0 if i is None else bisect_left(firsts, i)
+            is_first = firsts[own] == i if firsts else True
+            before = {"range": (own + 1) % max(len(firsts), 1), "tail": True}
+            places.append([{"range": own, "tail": False}, *[before] * is_first])
+        return pa.array(places, pa.list_(pa.struct([("range", pa.int32()), ("tail", pa.bool_())])))
 
     return destinations
 
 
-def fingerprint_edits(documents: DataFrame, k: int = 24, window: int = 40, per_range: int = 4_000_000) -> DataFrame:
+def fingerprint_edits(documents: DataFrame, k: int = 24, window: int = 40, ranges: int = 1000) -> DataFrame:
     """One row per document: how far its fingerprint survives an edit that replaces its second half.
 
     Columns: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next. The edit takes the start of the next document in
     descending doc_id (a whole number); the last one takes the first. Documents
-    are sorted in ranges of ids with about `per_range` bytes of text, and only
-    each range's first document is also sent to the range before.
+    are sorted in up to `ranges` ranges of ids and read one after another, and
+    only each range's first document is also sent to the range before.
 
     `k` and `window` hold for long texts and shrink with short ones (`fitting`),
     so near_edited is above 0 for every text. Stored fingerprints compare
@@ -132,24 +129,35 @@ def fingerprint_edits(documents: DataFrame, k: int = 24, window: int = 40, per_r
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
-    def compare(group: pa.Table) -> pa.Table:
-        rows = group.sort_by([("tail", "ascending"), ("doc_id", "descending"), ("text", "ascending")])
-        ids, texts = rows["doc_id"].to_pylist(), rows["text"].to_pylist()
-        own = len(ids) - sum(rows["tail"].to_pylist())
-        fits = [fitting(len(t), k, window) for t in texts[:own + 1]]
-        prints, found = [winnow(t, *fit) for t, fit in zip(texts, fits, strict=False)], []
-        for i in range(own):
-            changed = _edited(texts[i], texts[i + 1])
-            edited = winnow(changed, *fits[i])
-            longer = max(fits[i], fits[i + 1])
-            pair = [prints[j][0] if fits[j] == longer else winnow(texts[j], *longer)[0] for j in (i, i + 1)]
-            found.append((ids[i], len(texts[i]), hashlib.sha256(changed.encode()).hexdigest(), _written(*prints[i]), _written(*edited),
-                          likeness(prints[i][0], edited[0]), likeness(*pair)))
-        types = [rows["doc_id"].type, pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-        columns = list(zip(*found, strict=True)) or [[]] * 7
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=_COLUMNS)
-
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return (documents.withColumn("to", F.explode(_destinations(documents, per_range)("doc_id"))).select("to.*", "doc_id", "text")
-            .groupBy("range").applyInArrow(compare, f"doc_id {id_type}, n_chars long, edited_sha256 string, fingerprint string, "
-                                                    "edited_fingerprint string, near_edited double, near_next double"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in batches:
+            found = []
+            for doc_id, text, tail in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "tail")), strict=True):
+                if tail and previous is None:
+                    continue  # a repeated id; the first of its texts has ended the range
+                fit = fitting(len(text), k, window)
+                current = doc_id, text, fit, winnow(text, *fit)
+                if previous is not None:
+                    found.append(_compared(previous, current))
+                previous = None if tail else current
+            types = [batch["doc_id"].type, *_RESULT.values()]
+            columns = list(zip(*found, strict=True)) or [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", *_RESULT])
+
+    dealt = documents.withColumn("to", F.explode(_destinations(documents, ranges)("doc_id"))).select("to.*", "doc_id", "text")
+    return (dealt.repartition("range").sortWithinPartitions("range", "tail", F.desc_nulls_last("doc_id"), "text")
+            .mapInArrow(compare, f"doc_id {id_type}, n_chars long, edited_sha256 string, fingerprint string, "
+                                 "edited_fingerprint string, near_edited double, near_next double"))
+
+
+def _compared(document: tuple, following: tuple) -> tuple:
+    """The result for one document, from (doc_id, text, fit, fingerprint) of it and the next one."""
+    (doc_id, text, fit, hashes), (_, next_text, next_fit, next_hashes) = document, following
+    changed = _edited(text, next_text)
+    edited, longer = winnow(changed, *fit), max(fit, next_fit)
+    pair = [found[0] if own == longer else winnow(t, *longer)[0] for t, own, found in ((text, fit, hashes), (next_text, next_fit, next_hashes))]
+    return (doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest(), _written(*hashes), _written(*edited),
+            likeness(hashes[0], edited[0]), likeness(*pair))

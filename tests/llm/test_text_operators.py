@@ -159,7 +159,7 @@ def test_winnowing_keeps_the_match_guarantee_and_edits(documents):
     a, b = winnow("x" * 40 + shared, 10, 21)[0], winnow(shared + "yz" * 30, 10, 21)[0]
     assert set(a) & set(b)
     assert winnow("aaaaaaaa", 2, 3)[1].tolist() == [2, 3, 4, 5, 6]  # equal hashes: the rightmost of each window
-    found, order = by_id(fingerprint_edits(documents, per_range=3000)), sorted(texts().items(), reverse=True)
+    found, order = by_id(fingerprint_edits(documents, ranges=4)), sorted(texts().items(), reverse=True)
     for (doc_id, text), (_, following) in zip(order, order[1:] + order[:1], strict=True):
         half = len(text) // 2
         edited = text[:len(text) - half] + following[:half]
@@ -168,6 +168,20 @@ def test_winnowing_keeps_the_match_guarantee_and_edits(documents):
     assert found[50]["fingerprint"] == found[70]["fingerprint"]
 
 
+def test_winnowing_with_null_large_and_repeated_ids(spark):
+    # Made-up rows; the ids differ only in digits that a floating-point number loses.
+    rows = [(2**60 + i, f"text {i} " * 9) for i in range(6)] + [(2**60 + 3, "same id " * 9), (None, "no id"), (None, None)]
+    for ranges in (1, 3, 50):
+        order = sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1] or ""))
+        expected = []
+        for (doc_id, text), (_, following) in zip(order, order[1:] + order[:1], strict=True):
+            half = len(text or "") // 2
+            edited = (text or "")[:len(text or "") - half] + (following or "")[:half]
+            expected.append((doc_id, hashlib.sha256(edited.encode()).hexdigest()))
+        found = fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), ranges=ranges).collect()
+        assert Counter((row["doc_id"], row["edited_sha256"]) for row in found) == Counter(expected)
+
+
 def test_winnowing_finds_the_unchanged_half_of_short_texts(spark):
     chooser = random.Random(2)
     # Made-up texts of every length up to 300, each followed by one that is a character shorter.
