@@ -67,10 +67,10 @@ def _counted(keyed: Iterable[tuple[str, Iterable[bytes], int]]) -> Iterator[pa.R
     """Sums the weights of equal keys before they are sent on, in bounded memory. Comes as (lang, keys, weight of each)."""
     def batches() -> Iterator[pa.RecordBatch]:
         for lang, counter in counters.items():
-            keys, sums = list(counter), list(counter.values())
+            keys = sorted(counter)  # neighbours begin alike, so that the shuffle compresses them well
             for i in range(0, len(keys), 50_000):
                 part = keys[i:i + 50_000]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part)), pa.array(part, pa.binary()), pa.array(sums[i:i + 50_000], pa.int64())],
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part)), pa.array(part, pa.binary()), pa.array(map(counter.__getitem__, part), pa.int64())],
                                                  ["lang", "key", "n"])
         counters.clear()
 
@@ -107,16 +107,16 @@ def phrase_counts(documents: DataFrame, longest: int = 3) -> DataFrame:
         return _counted(weighted(batches))
 
     texts = documents.select(F.coalesce("lang", F.lit(_UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    dictionary = texts.mapInArrow(parse, "lang string, key binary, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    # Counts are summed before each shuffle already; dealing rows out first spares Spark doing so again, out of order.
+    dictionary = (texts.mapInArrow(parse, "lang string, key binary, n long").repartition("lang", "key")
+                  .groupBy("lang", "key").agg(F.sum("n").alias("n")))
     phrases = dictionary.mapInArrow(count, "lang string, key binary, n long").withColumn("key", F.col("key").cast("string"))
     # Dealt by all but the last word: then the phrases one word shorter are counted from the
     # longest ones where they are, without a shuffle of their own.
     start = F.substring_index("key", " ", longest - 1)
-    dealt = (phrases.select("lang", start.alias("start"), F.substring("key", F.char_length(start) + 2, F.char_length("key")).alias("end"), "n")
-             .repartition("lang", "start").groupBy("lang", "start", "end").agg(F.sum("n").alias("n")))
-    with_shorter = dealt.select("lang", "start", F.explode(F.array_distinct(F.array("end", F.lit("")))).alias("end"), "n")
-    counts = with_shorter.groupBy("lang", "start", "end").agg(F.sum("n").alias("n"))
-    return counts.select("lang", F.concat("start", F.when(F.col("end") == "", "").otherwise(F.concat(F.lit(" "), "end"))).alias("phrase"), "n")
+    dealt = phrases.repartition("lang", start).groupBy("lang", start.alias("start"), "key").agg(F.sum("n").alias("n"))
+    with_shorter = dealt.select("lang", "start", F.explode(F.array_distinct(F.array("key", "start"))).alias("phrase"), "n")
+    return with_shorter.groupBy("lang", "start", "phrase").agg(F.sum("n").alias("n")).select("lang", "phrase", "n")
 
 
 def collocations(documents: DataFrame, longest: int = 3, min_count: int = 10, max_inside_percent: int = 50, top: int = 2000) -> DataFrame:
