@@ -87,10 +87,11 @@ def _counted(keyed: Iterable[tuple[str, Iterable[bytes], int]]) -> Iterator[pa.R
     yield from batches()
 
 
-def phrase_counts(documents: DataFrame, longest: int = 3) -> DataFrame:
+def phrase_counts(documents: DataFrame, longest: int = 3, min_count: int = 1) -> DataFrame:
     """(lang, phrase, n) for every phrase of 1 to `longest` (3 or more) words in pieces between punctuation marks and line ends.
 
-    The empty phrase has the number of all words.
+    The empty phrase has the number of all words. Phrases seen fewer than
+    `min_count` times are left out, but not that number.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         triggers = _Triggers()
@@ -115,8 +116,13 @@ def phrase_counts(documents: DataFrame, longest: int = 3) -> DataFrame:
     # longest ones where they are, without a shuffle of their own.
     start = F.substring_index("key", " ", longest - 1)
     dealt = phrases.repartition("lang", start).groupBy("lang", start.alias("start"), "key").agg(F.sum("n").alias("n"))
-    with_shorter = dealt.select("lang", "start", F.explode(F.array_distinct(F.array("key", "start"))).alias("phrase"), "n")
-    return with_shorter.groupBy("lang", "start", "phrase").agg(F.sum("n").alias("n")).select("lang", "phrase", "n")
+    # Counts of the longest phrases are complete here, so rare ones go on only as a part of their start's count.
+    is_result = (F.col("key") != F.col("start")) & (F.col("n") >= min_count)
+    none = F.lit(None).cast("string")
+    parts = dealt.select("lang", "start", F.explode(F.when(is_result, F.array("key", none)).otherwise(F.array(none))).alias("whole"), "n")
+    counts = parts.groupBy("lang", "start", "whole").agg(F.sum("n").alias("n"))
+    return (counts.select("lang", F.coalesce("whole", "start").alias("phrase"), "n")
+            .where((F.col("n") >= min_count) | (F.col("phrase") == _ALL_WORDS)))
 
 
 def collocations(documents: DataFrame, longest: int = 3, min_count: int = 10, max_inside_percent: int = 50, top: int = 2000) -> DataFrame:
@@ -135,7 +141,7 @@ def collocations(documents: DataFrame, longest: int = 3, min_count: int = 10, ma
     spark = documents.sparkSession
     path = f"{new_work_dir(spark, 'collocations')}/frequent"
     # A part of a phrase is at least as frequent as the phrase, so rare phrases are needed no more.
-    phrase_counts(documents, longest).where((F.col("n") >= min_count) | (F.col("phrase") == _ALL_WORDS)).write.parquet(path)
+    phrase_counts(documents, longest, min_count).write.parquet(path)
     frequent = spark.read.parquet(path)
     totals = frequent.where(F.col("phrase") == _ALL_WORDS).select("lang", "n")
     candidates = (frequent.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
