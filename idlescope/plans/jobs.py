@@ -28,6 +28,7 @@ from idlescope.functions import (
     utc_date,
 )
 from idlescope.operators import access, column_owners, columns, copied_tables, families, forecast, lineage, quality, stats, tables
+from idlescope.operators.read_together import read_together
 from idlescope.operators.user_sketches import UserSketches
 from idlescope.plans import audit, costs, incremental, reports, reviews, workload
 from idlescope.plans.inputs import AuditInputs
@@ -520,6 +521,10 @@ def run_usage_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return workload.usage_breaks(inputs.job_log, audit_date(inputs.job_log))
 
 
+def run_read_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_together(AuditInputs(spark, base_dir).job_log)
+
+
 MONTHS_AND_HALF_YEAR = (
     *((date(2024, m, 1), date(2024, m + 1, 1) - timedelta(days=1)) for m in range(1, 7)), (date(2024, 1, 1), date(2024, 6, 30)))
 
