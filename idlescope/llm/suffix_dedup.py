@@ -6,6 +6,10 @@ passages with the same anchor form a piece. Chunks of documents first find out
 which anchors several documents have, then send each distinct piece with such
 an anchor once. Where the pieces of an anchor meet, a suffix array over them
 shows which passages are equal and what the smallest document with each is.
+
+A phrase that very many documents use would gather all text around it in one
+place. Pieces with such an anchor are cut into shorter ones, whose anchors are
+most of the passage instead of the phrase alone.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ _NO_ID = np.iinfo(np.int64).max
 _AT_ONCE = 500_000
 _SHARD = 1_000_000
 _U = np.uint64
-_ANCHOR = _U(40)
+_STEP = 8  # passages at most in a piece around a very common phrase
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -36,9 +40,10 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Pieces:
-    """Pieces of a run of documents: anchor hashes of 48 bits, content hashes, the document, the first passage's place and the number of passages."""
+    """Pieces of a run of documents: anchor hashes of 48 bits and their places, content hashes, the document, the first passage's place and the number of passages."""
 
     anchor: np.ndarray
+    place: np.ndarray
     content: np.ndarray
     document: np.ndarray
     start: np.ndarray
@@ -52,7 +57,7 @@ def _pieces_of(data: np.ndarray, ends: np.ndarray, length: int, run: int) -> Pie
     """Pieces of documents that lie one after the other in `data` and end at `ends`."""
     n = len(data) - length + 1
     if n <= 0:
-        return Pieces(*(np.zeros(0, t) for t in (_U, _U, np.int64, np.int64, np.int64)))
+        return Pieces(*(np.zeros(0, t) for t in (_U, np.int64, _U, np.int64, np.int64, np.int64)))
     runs, whole = hashes_of_runs(data, run), hashes_of_runs(data, length)
     place = _U((1 << int(len(runs)).bit_length()) - 1)
     least = runs & ~place | np.arange(len(runs), dtype=_U)
@@ -68,10 +73,43 @@ def _pieces_of(data: np.ndarray, ends: np.ndarray, length: int, run: int) -> Pie
     start = np.flatnonzero(new)
     passages = np.diff(np.append(start, n))
     start, passages = start[inside[start]], passages[inside[start]]
-    # The first and the last passage cover all of a piece. Pieces of one anchor start with the same bits.
-    content = whole[start] * _U(0xD6E8FEB86659FD93) ^ (whole[start + passages - 1] + passages.astype(_U)) * _U(0x9E3779B97F4A7C15)
-    anchors = runs[anchor[start]] >> _U(16)
-    return Pieces(anchors, anchors << _ANCHOR | content >> _U(64) - _ANCHOR, document[start], start, passages)
+    return Pieces(runs[anchor[start]] >> _U(16), anchor[start], _content(whole[start], whole[start + passages - 1], passages), document[start], start, passages)
+
+
+def _content(first: np.ndarray, last: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """Hash of a piece from those of its first and last passage, which cover all of it."""
+    return first * _U(0xD6E8FEB86659FD93) ^ (last + passages.astype(_U)) * _U(0x9E3779B97F4A7C15)
+
+
+def _hashes_at(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the `length` bytes at each place."""
+    total = np.zeros(len(places), _U)
+    for offset in range(length):
+        total = (total + data[places + offset] + _U(1)) * _U(0x9E3779B97F4A7C15)
+        total ^= total >> _U(32)
+    return total
+
+
+def _split_common(pieces: Pieces, data: np.ndarray, common: np.ndarray, length: int) -> Pieces:
+    """Cuts each piece with one of the `common` anchors where the anchor's place in the passage reaches a multiple of `_STEP`.
+
+    Equal passages have the anchor at the same place, so they stay in pieces of
+    the same kind. The new anchor is all that the passages of such a piece must
+    have in common, `length - _STEP + 1` bytes.
+    """
+    split = np.isin(pieces.anchor, common)
+    if not split.any():
+        return pieces
+    whole = pieces[split]
+    high = whole.place - whole.start
+    low = high - whole.passages + 1
+    parts = high // _STEP - low // _STEP + 1
+    of, step = np.repeat(np.arange(len(parts)), parts), _ranges(low // _STEP, parts) * _STEP
+    high, low = np.minimum(high[of], step + _STEP - 1), np.maximum(low[of], step)
+    place, start, passages = whole.place[of] - step, whole.place[of] - high, high - low + 1
+    cut = Pieces(_hashes_at(data, place, length - _STEP + 1) >> _U(16), place,
+                 _content(_hashes_at(data, start, length), _hashes_at(data, start + passages - 1, length), passages), whole.document[of], start, passages)
+    return Pieces(*(np.concatenate(c) for c in zip(vars(pieces[~split]).values(), vars(cut).values(), strict=True)))
 
 
 def _texts(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,18 +127,19 @@ def _pieces(data: np.ndarray, ends: np.ndarray, length: int, run: int) -> Pieces
         part = _pieces_of(data[begin:ends[last - 1]], ends[first:last] - begin, length, run)
         part.document += first
         part.start += begin
+        part.place += begin
         parts.append(part)
         first = last
     return Pieces(*(np.concatenate(c) for c in zip(*(vars(p).values() for p in parts), strict=True)))
 
 
-def _least_by_group(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each distinct key is found first, its smallest and its largest value."""
+def _least_by_group(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each distinct key is found first, its smallest and its largest value, and how often it occurs."""
     order = np.argsort(keys, kind="stable")
     starts = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else np.zeros(0, np.int64)
     if not len(keys):
-        return starts, values, values
-    return order[starts], np.minimum.reduceat(values[order], starts), np.maximum.reduceat(values[order], starts)
+        return starts, values, values, starts
+    return order[starts], np.minimum.reduceat(values[order], starts), np.maximum.reduceat(values[order], starts), np.diff(np.append(starts, len(keys)))
 
 
 def _packed(rows: dict[str, list], chunk: int) -> pa.Table:
@@ -121,6 +160,27 @@ def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
 
+def _distinct(contents: np.ndarray, data: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct piece is found first, and the number of each piece's equal among them.
+
+    Pieces count as equal only if their bytes are; one whose hash alone equals another's stays apart.
+    """
+    _, at, number = np.unique(contents, return_index=True, return_inverse=True)
+    again = np.flatnonzero(at[number] != np.arange(len(number)))
+    model = at[number[again]]
+    differs = sizes[again] != sizes[model]
+    filled = np.cumsum(sizes[again]) // _SHARD
+    for part in np.split(np.arange(len(again)), np.flatnonzero(np.diff(filled)) + 1):
+        part = part[~differs[part]]
+        if len(part):
+            n = sizes[again[part]]
+            unequal = data[_ranges(places[again[part]], n)] != data[_ranges(places[model[part]], n)]
+            differs[part] = np.logical_or.reduceat(unequal, np.cumsum(n) - n)
+    apart = again[differs]
+    number[apart] = len(at) + np.arange(len(apart))
+    return np.append(at, apart), number
+
+
 def smallest_owners(data: np.ndarray, passages: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
     """For every passage of every piece, the smallest owner of an equal passage. `data` holds the pieces one after the other."""
     sizes = passages + length - 1
@@ -137,34 +197,40 @@ def smallest_owners(data: np.ndarray, passages: np.ndarray, owners: np.ndarray,
 
 
 def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_per_chunk: int = 3_000_000,
-                   whole_characters: bool = False) -> DataFrame:
+                   whole_characters: bool = False, pieces_per_anchor: int = 50_000) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans and `kept`, the bytes left.
 
     A byte goes if it lies in a passage of `length` bytes that also starts in
     a document with a smaller doc_id (a whole number, 0 or more). Passages never
     cross documents and are judged on the texts as given. With
     `whole_characters`, the rest of a character cut in two goes too, so that
-    `kept` is valid UTF-8.
+    `kept` is valid UTF-8. Anchors with more than about `pieces_per_anchor`
+    pieces are split; this changes no result, only how the work is spread.
 
     A null text counts as empty. A null doc_id counts as larger than all
     others. Rows that repeat a doc_id remove nothing from each other. Other
     columns are ignored, and an empty table gives no rows.
     """
     # As many buckets as chunks, so that a bucket's arrays stay as small at every size of the input.
+    if length < run + _STEP:
+        raise ValueError(f"length must be at least {_STEP} more than run")
+    small = np.uint8 if length - run < 255 else np.uint16  # holds the number of passages in a piece
     dealt, buckets, _ = in_chunks(documents.withColumn("doc_id", F.col("doc_id").cast("long")), bytes_per_chunk)
 
     def bucket_of(anchor: np.ndarray) -> np.ndarray:
         return ((anchor >> _U(16)) * _U(buckets) >> _U(32)).astype(np.int64)
 
     def shard_of(anchor: np.ndarray) -> np.ndarray:
-        """Place of an anchor within its bucket, in 256ths."""
-        return ((anchor >> _U(16)) * _U(buckets) >> _U(24)).astype(np.uint8)
+        """Place of an anchor within its bucket; the upper 8 bits are its shard."""
+        return ((anchor >> _U(16)) * _U(buckets)).astype(np.uint32)
 
     def offer(group: pa.Table) -> pa.Table:
         data, ends, ids = _texts(group)
         pieces = _pieces(data, ends, length, run)
-        at, low, high = _least_by_group(pieces.anchor, ids[pieces.document])
-        anchors, several = pieces.anchor[at], low != high
+        at, low, high, number = _least_by_group(pieces.anchor, ids[pieces.document])
+        anchors = pieces.anchor[at]
+        # The lowest bit says whether several documents have the anchor, the others the length of the number of its pieces.
+        several = (np.frexp(number)[1] << 1 | (low != high)).astype(np.uint8)
         rows: dict[str, list] = {"bucket": [], "anchors": [], "several": []}
         bounds = np.searchsorted(bucket_of(anchors), np.arange(buckets + 1))
         for bucket, (i, j) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
@@ -176,50 +242,56 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
 
     def match(group: pa.Table) -> pa.Table:
         offers = group["anchors"].to_pylist()
-        anchors, several = _from_six_bytes(b"".join(offers)), _joined(group, "several", bool)
+        anchors, several = _from_six_bytes(b"".join(offers)), _joined(group, "several", np.uint8)
         order = np.argsort(anchors, kind="stable")
-        same = anchors[order][1:] == anchors[order][:-1]
-        several = several.copy()
-        several[order[1:][same]] = several[order[:-1][same]] = True
-        common = np.unique(anchors[several])
-        return pa.table({"chunk": group["chunk"], "anchors": pa.array([_six_bytes(a[np.isin(a, common, assume_unique=True)]) for a in map(_from_six_bytes, offers)], pa.binary())})
+        starts = np.flatnonzero(np.append(True, anchors[order][1:] != anchors[order][:-1]))
+        known, chunks = anchors[order][starts], np.diff(np.append(starts, len(order)))
+        repeats = (chunks > 1) | (np.maximum.reduceat(several[order] & 1, starts) > 0)
+        often = np.add.reduceat(np.ldexp(0.75, several[order] >> 1), starts) > pieces_per_anchor
+        shared, common = known[repeats], known[repeats & often]
+        mine = [_from_six_bytes(packed) for packed in offers]
+        return pa.table({"chunk": group["chunk"]} | {
+            name: pa.array([_six_bytes(a[np.isin(a, wanted, assume_unique=True)]) for a in mine], pa.binary()) for name, wanted in (("anchors", shared), ("common", common))})
 
     def send(texts: pa.Table, matches: pa.Table) -> pa.Table:
-        rows: dict[str, list] = {"bucket": [], "contents": [], "passages": [], "owners": [], "shards": [], "data": []}
+        rows: dict[str, list] = {"bucket": [], "contents": [], "passages": [], "owners": [], "shards": [], "data": [], "common": []}
         if not len(texts) or not len(matches):
             return _packed(rows, 0)
         data, ends, ids = _texts(texts)
         pieces = _pieces(data, ends, length, run)
         pieces = pieces[np.isin(pieces.anchor, _from_six_bytes(b"".join(matches["anchors"].to_pylist())))]
-        at, owners, _ = _least_by_group(pieces.content, ids[pieces.document])
+        common = b"".join(matches["common"].to_pylist())
+        pieces = _split_common(pieces, data, _from_six_bytes(common), length)
+        at, owners, _, _ = _least_by_group(pieces.content, ids[pieces.document])
         pieces = pieces[at]
         order = np.argsort(bucket := bucket_of(pieces.anchor), kind="stable")
         bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
         for number, (i, j) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             if i < j:
                 part, own = pieces[order[i:j]], owners[order[i:j]]
-                for name, value in (("bucket", number), ("contents", part.content.tobytes()), ("passages", part.passages.astype(np.uint16).tobytes()),
-                                    ("owners", own.tobytes()), ("shards", shard_of(part.anchor).tobytes()), ("data", data[_ranges(part.start, part.passages + length - 1)].tobytes())):
+                for name, value in (("bucket", number), ("contents", part.content.tobytes()), ("passages", part.passages.astype(small).tobytes()),
+                                    ("owners", own.tobytes()), ("shards", shard_of(part.anchor).tobytes()), ("data", data[_ranges(part.start, part.passages + length - 1)].tobytes()),
+                                    ("common", b"" if rows["common"] else common)):  # goes back to the chunk with its first answer
                     rows[name].append(value)
         return _packed(rows, texts["chunk"][0].as_py())
 
     def compare(group: pa.Table) -> pa.Table:
-        contents, passages, owners = (_joined(group, *c) for c in (("contents", _U), ("passages", np.uint16), ("owners", np.int64)))
-        passages = passages.astype(np.int64)
-        at, owners, _ = _least_by_group(contents, owners)
-        sizes = passages + length - 1
+        contents, passages, owners, shards = (_joined(group, *c) for c in (("contents", _U), ("passages", small), ("owners", np.int64), ("shards", np.uint32)))
+        sizes = passages.astype(np.int64) + length - 1
         data, places = _joined(group, "data", np.uint8), np.cumsum(sizes) - sizes
-        known, n = contents[at], passages[at]
+        at, number = _distinct(contents, data, places, sizes)
+        least = np.full(len(at), _NO_ID)
+        np.minimum.at(least, number, owners)
+        owners, n = least, passages[at].astype(np.int64)
         starts = np.cumsum(n) - n
         smallest = np.repeat(owners, n)  # stays where no other piece has the anchor
-        anchor = known >> _ANCHOR
-        alike = np.append(False, anchor[1:] == anchor[:-1])
-        several = np.flatnonzero(alike | np.append(alike[1:], False))
-        shards = _joined(group, "shards", np.uint8)[at]
-        by_shard = several[np.argsort(shards[several], kind="stable")]
+        order = np.argsort(shards[at], kind="stable")
+        alike = np.append(False, np.diff(shards[at][order]) == 0)
+        several = order[alike | np.append(alike[1:], False)]
+        shards = (shards >> np.uint32(24))[at]
         # One suffix array for as many shards as make up about _SHARD bytes.
         filled = np.cumsum(np.bincount(shards[several], sizes[at][several], 256)) // _SHARD
-        for part in np.split(by_shard, np.flatnonzero(np.diff(filled[shards[by_shard]])) + 1):
+        for part in np.split(several, np.flatnonzero(np.diff(filled[shards[several]])) + 1):
             if not len(part):
                 continue
             text = data[_ranges(places[at][part], sizes[at][part])]
@@ -230,22 +302,25 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
         run_at = np.flatnonzero(first | np.append(True, smallest[1:] != smallest[:-1]))
         run_piece = np.searchsorted(starts, run_at, side="right") - 1
         run_offset, run_length = run_at - starts[run_piece], np.diff(np.append(run_at, len(smallest)))
-        run_bounds = np.searchsorted(run_piece, np.arange(len(known) + 1))
+        run_bounds = np.searchsorted(run_piece, np.arange(len(at) + 1))
         answers: dict[str, list] = {"contents": [], "offsets": [], "passages": [], "owners": []}
-        for asked in group["contents"].to_pylist():
-            piece = np.searchsorted(known, np.frombuffer(asked, _U))
-            runs = _ranges(run_bounds[piece], run_bounds[piece + 1] - run_bounds[piece])
-            for name, value in (("contents", known[run_piece[runs]]), ("offsets", run_offset[runs].astype(np.uint16)),
-                                ("passages", run_length[runs].astype(np.uint16)), ("owners", smallest[run_at[runs]])):
+        ends = np.cumsum([len(asked) // 8 for asked in group["contents"].to_pylist()])
+        for asked in np.split(np.arange(len(contents)), ends[:-1]):
+            piece = number[asked]
+            found = run_bounds[piece + 1] - run_bounds[piece]
+            runs = _ranges(run_bounds[piece], found)
+            for name, value in (("contents", np.repeat(contents[asked], found)), ("offsets", run_offset[runs].astype(small)),
+                                ("passages", run_length[runs].astype(small)), ("owners", smallest[run_at[runs]])):
                 answers[name].append(value.tobytes())
-        return pa.table({"chunk": group["chunk"]} | {k: pa.array(v, pa.binary()) for k, v in answers.items()})
+        return pa.table({"chunk": group["chunk"], "common": group["common"]} | {k: pa.array(v, pa.binary()) for k, v in answers.items()})
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         data, ends, ids = _texts(texts)
         edges = np.zeros(len(data) + 1, np.int64)
         if len(answers):
-            pieces = _pieces(data, ends, length, run)
-            contents, offsets, passages, owners = (_joined(answers, *c) for c in (("contents", _U), ("offsets", np.uint16), ("passages", np.uint16), ("owners", np.int64)))
+            common = _from_six_bytes(b"".join(answers["common"].to_pylist()))
+            pieces = _split_common(_pieces(data, ends, length, run), data, common, length)
+            contents, offsets, passages, owners = (_joined(answers, *c) for c in (("contents", _U), ("offsets", small), ("passages", small), ("owners", np.int64)))
             order = np.argsort(contents, kind="stable")
             low, high = (np.searchsorted(contents[order], pieces.content, side=side) for side in ("left", "right"))
             runs, piece = order[_ranges(low, high - low)], np.repeat(np.arange(len(low)), high - low)
@@ -266,9 +341,9 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
         return pa.table([texts["doc_id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     matches = (dealt.groupBy("chunk").applyInArrow(offer, "chunk int, bucket int, anchors binary, several binary")
-               .groupBy("bucket").applyInArrow(match, "chunk int, anchors binary"))
+               .groupBy("bucket").applyInArrow(match, "chunk int, anchors binary, common binary"))
     sent = dealt.groupBy("chunk").cogroup(matches.groupBy("chunk")).applyInArrow(
-        send, "chunk int, bucket int, contents binary, passages binary, owners binary, shards binary, data binary")
-    answers = sent.groupBy("bucket").applyInArrow(compare, "chunk int, contents binary, offsets binary, passages binary, owners binary")
+        send, "chunk int, bucket int, contents binary, passages binary, owners binary, shards binary, data binary, common binary")
+    answers = sent.groupBy("bucket").applyInArrow(compare, "chunk int, common binary, contents binary, offsets binary, passages binary, owners binary")
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

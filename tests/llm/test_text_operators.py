@@ -18,7 +18,7 @@ from idlescope.llm.lattice_lm import PieceLattice, score_documents
 from idlescope.llm.packing import best_two_fit, pack_documents
 from idlescope.llm.simhash import near_duplicates
 from idlescope.llm.suffix_arrays import shares_prefix, suffix_array
-from idlescope.llm.suffix_dedup import remove_repeats
+from idlescope.llm.suffix_dedup import _distinct, remove_repeats
 from idlescope.llm.token_counts import count_tokens, squeeze_white_space
 from idlescope.llm.toxicity import toxicity_scores
 from idlescope.llm.tree_bpe import encode_and_decode
@@ -119,9 +119,9 @@ def test_suffix_array_orders_by_prefix():
         assert all(shared[b] == (tuple(text[a:a + 6]) == tuple(text[b:b + 6])) for a, b in zip(long, long[1:], strict=False))
 
 
-def test_repeats_match_a_set_of_passages(documents):
-    found, seen = by_id(remove_repeats(documents, bytes_per_chunk=3000)), set()
-    for doc_id, text in sorted(texts().items()):
+def check_repeats(rows, documents):
+    found, seen = by_id(rows), set()
+    for doc_id, text in sorted(documents.items()):
         data, own = text.encode(), set()
         gone = bytearray(len(data))
         for i in range(len(data) - 49):
@@ -134,6 +134,26 @@ def test_repeats_match_a_set_of_passages(documents):
         assert bytes(row["kept"]) == bytes(b for b, g in zip(data, gone, strict=True) if not g)
 
 
+@pytest.mark.parametrize("pieces_per_anchor", [0, 50_000])
+def test_repeats_match_a_set_of_passages(documents, pieces_per_anchor):
+    check_repeats(remove_repeats(documents, bytes_per_chunk=3000, pieces_per_anchor=pieces_per_anchor), texts())
+
+
+def test_repeats_around_a_phrase_of_every_document(spark):
+    draw = random.Random(5)
+    sides = ["".join(draw.choices("abcdef ", k=45)) for _ in range(12)]
+    written = {i: draw.choice(sides) + " all of them say this one phrase " + draw.choice(sides) + str(i) for i in range(300)}
+    rows = spark.createDataFrame(list(written.items()), "doc_id long, text string")
+    for pieces_per_anchor in (20, 50_000):
+        check_repeats(remove_repeats(rows, bytes_per_chunk=4000, pieces_per_anchor=pieces_per_anchor), written)
+
+
+def test_pieces_with_one_hash_are_told_apart_by_their_bytes():
+    data = np.frombuffer(b"abcabdabcab", np.uint8)
+    at, number = _distinct(np.array([7, 7, 7, 7], np.uint64), data, np.array([0, 3, 6, 9]), np.array([3, 3, 3, 2]))
+    assert at.tolist() == [0, 1, 3] and number.tolist() == [0, 1, 0, 2]
+
+
 def test_base_score_and_lattice_prefer_seen_words(documents):
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t)) + [None] for i, t in texts().items()}
     out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in words}
