@@ -73,7 +73,8 @@ def _pieces_of(data: np.ndarray, ends: np.ndarray, length: int, run: int) -> Pie
     start = np.flatnonzero(new)
     passages = np.diff(np.append(start, n))
     start, passages = start[inside[start]], passages[inside[start]]
-    return Pieces(runs[anchor[start]] >> _U(16), anchor[start], _content(whole[start], whole[start + passages - 1], passages), document[start], start, passages)
+    # The smallest hashes are small numbers; multiplied, they spread evenly over the buckets.
+    return Pieces(runs[anchor[start]] * _U(0x9E3779B97F4A7C15) >> _U(16), anchor[start], _content(whole[start], whole[start + passages - 1], passages), document[start], start, passages)
 
 
 def _content(first: np.ndarray, last: np.ndarray, passages: np.ndarray) -> np.ndarray:
