@@ -78,17 +78,17 @@ def _in_blocks(members: DataFrame, group: str, vectors: DataFrame, cosine: float
                found: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
     """Runs `found` on the near pairs among the members of each group.
 
-    `members` has `group`, `first` and `n`, the size of the group. Large groups
+    `members` has `group`, `node` and `n`, the size of the group. Large groups
     are cut into blocks, and each two blocks are one task. Buckets hold many
     small tasks, about `per_bucket` rows in all.
     """
     members = members.checkpoint()
     blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
     rows = members.agg(F.sum(blocks)).first()[0] or 0
-    own = F.pmod(F.xxhash64("first"), blocks).cast("int")
-    dealt = members.select(group, "first", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    dealt = members.select(group, "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     task = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
-    dealt = dealt.select("first", "own", task.alias("task"), (F.col("own") != F.col("other")).alias("across"),
+    dealt = dealt.select("node", "own", task.alias("task"), (F.col("own") != F.col("other")).alias("across"),
                          F.pmod(task, F.lit(1 + rows // per_bucket)).alias("bucket"))
 
     def run(group: pa.Table) -> pa.Table:
@@ -98,7 +98,7 @@ def _in_blocks(members: DataFrame, group: str, vectors: DataFrame, cosine: float
         pairs = list(near_pairs(*columns, unit, cosine)) or [(np.zeros(0, int),) * 2]
         return found(group, *(np.concatenate(side) for side in zip(*pairs, strict=True)))
 
-    return dealt.join(vectors.withColumn("length", F.size("unit")), "first").groupBy("length", "bucket").applyInArrow(run, schema)
+    return dealt.join(vectors.withColumn("length", F.size("unit")), "node").groupBy("length", "bucket").applyInArrow(run, schema)
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = 24, blocks: int = 2, scale: float = 0.4375,
@@ -109,24 +109,26 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = 24, bloc
     that is null, empty, zero, or holds null or non-finite components links
     with nothing, and vectors link only with those of the same length. Equal
     vectors are compared once and counted in full. Rows that repeat a vec_id
-    count as further vectors, other columns are ignored, and an empty table
-    gives no rows.
+    count as further vectors. A null vec_id is never a group's smallest unless
+    the group has no other; then all its rows are kept. Other columns are
+    ignored, and an empty table gives no rows.
     """
     checkpoint_root(vectors.sparkSession)
-    id_type = vectors.schema["vec_id"].dataType.simpleString()
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     usable = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
                     " and exists(embedding, x -> x <> 0)")
     largest = F.array_max(F.transform("embedding", F.abs))  # taken out first, so that squares neither vanish nor overflow
-    distinct = (vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-                .where("first is not null").withColumn("unit", F.transform("embedding", lambda x: x / largest)))
+    distinct = (vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("smallest"), F.count("*").alias("copies"))
+                .withColumn("unit", F.transform("embedding", lambda x: x / largest)))
     norm = F.sqrt(F.aggregate("unit", F.lit(0.0), lambda total, x: total + x * x))
-    distinct = distinct.select("first", "copies", "embedding", F.transform("unit", lambda x: x / norm).alias("unit")).checkpoint()
-    units = distinct.select("first", "copies", "unit")
+    # Each distinct vector gets a number of its own, as ids can be null or repeat. The checkpoint keeps the numbers.
+    distinct = distinct.select(F.monotonically_increasing_id().alias("node"), "smallest", "copies", "embedding",
+                               F.transform("unit", lambda x: x / norm).alias("unit")).checkpoint()
+    units = distinct.select("node", "copies", "unit")
 
     def hash_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            firsts, lists = batch["first"].to_numpy(zero_copy_only=False), batch["unit"].to_numpy(zero_copy_only=False)
+            nodes, lists = batch["node"].to_numpy(), batch["unit"].to_numpy(zero_copy_only=False)
             lengths = np.array([len(x) for x in lists])
             for length in np.unique(lengths):
                 at = np.flatnonzero(lengths == length)
@@ -134,30 +136,31 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = 24, bloc
                 own = np.zeros(found.shape, bool)
                 own[..., 0] = True
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(firsts[at], found[0].size), batch["first"].type), pa.array((found + np.uint64(length)).ravel().view(np.int64)),
-                     pa.array(own.ravel())], ["first", "cell", "own"])
+                    [pa.array(np.repeat(nodes[at], found[0].size)), pa.array((found + np.uint64(length)).ravel().view(np.int64)),
+                     pa.array(own.ravel())], ["node", "cell", "own"])
 
     def link(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
-        ids = rows["first"].to_numpy()
-        a, b = local_forest(ids[a], ids[b])
-        return pa.table({"a": pa.array(a, rows["first"].type), "b": pa.array(b, rows["first"].type)})
+        nodes = rows["node"].to_numpy()
+        a, b = local_forest(nodes[a], nodes[b])
+        return pa.table({"a": a, "b": b})
 
     def count(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
         copies = rows["copies"].to_numpy()
         n = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
-        return pa.table({"first": rows["first"], "n": n.astype(np.int64)})
+        return pa.table({"node": rows["node"], "n": n.astype(np.int64)})
 
-    met = units.select("first", "unit").mapInArrow(hash_cells, f"first {id_type}, cell long, own boolean").distinct()
+    met = units.select("node", "unit").mapInArrow(hash_cells, "node long, cell long, own boolean").distinct()
     shared = met.groupBy("cell").agg(F.count("*").alias("n"), F.max("own").alias("met")).where("n > 1 and met").drop("met")
-    links = _in_blocks(met.join(shared, "cell"), "cell", units, cosine, per_bucket, link, f"a {id_type}, b {id_type}")
+    links = _in_blocks(met.join(shared, "cell"), "cell", units, cosine, per_bucket, link, "a long, b long")
 
     moved = connected_components(links)
-    groups = moved.unionByName(moved.select(F.col("component").alias("node"), "component").distinct()).withColumnRenamed("node", "first")
+    groups = moved.unionByName(moved.select(F.col("component").alias("node"), "component").distinct())
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    linked = (_in_blocks(groups.join(sizes, "component"), "component", units, cosine, per_bucket, count, f"first {id_type}, n long")
-              .groupBy("first").agg(F.sum("n").alias("others")))
-    found = (distinct.drop("unit").join(linked, "first", "left").join(groups, "first", "left")
-             .select("embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("component_id")))
+    linked = (_in_blocks(groups.join(sizes, "component"), "component", units, cosine, per_bucket, count, "node long, n long")
+              .groupBy("node").agg(F.sum("n").alias("others")))
+    named = groups.join(distinct.select("node", "smallest"), "node").groupBy("component").agg(F.min("smallest").alias("component_id"))
+    found = (distinct.drop("unit").join(linked, "node", "left").join(groups.join(named, "component"), "node", "left")
+             .select("embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component_id", "smallest").alias("component_id")))
     alone = vectors.where(~F.coalesce(usable, F.lit(False))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return (vectors.where(usable).join(found, "embedding").select("vec_id", "n_links", "component_id").unionByName(alone)
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

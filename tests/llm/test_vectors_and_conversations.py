@@ -44,6 +44,26 @@ def test_near_vectors_match_all_pairs(spark):
     assert all((found[i]["n_links"], found[i]["component_id"]) == (0, i) for i in (300, 301, 302, 303, 304, 307))
 
 
+def test_near_vectors_with_null_and_repeated_ids(spark):
+    random = np.random.default_rng(5)
+    centres = random.normal(size=(12, 16))
+    rows = [(None if i % 7 == 0 or i % 12 == 3 else i // 2 * 2, (centres[i % 12] + random.normal(size=16) * 0.1).tolist()) for i in range(120)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    unit = np.array([v for _, v in rows])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    reach = np.linalg.matrix_power(near.astype(float), 8) > 0
+    expected = []
+    for i, (vec_id, _) in enumerate(rows):
+        smallest = min((rows[j][0] for j in np.flatnonzero(reach[i]) if rows[j][0] is not None), default=None)
+        expected.append((vec_id, int(near[i].sum()) - 1, smallest, vec_id == smallest))
+    assert sorted(map(str, expected)) == sorted(str(tuple(r)) for r in found)
+
+
+def test_near_vectors_of_an_empty_table(spark):
+    assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns, given out of order.
     chosen = [(1, "assistant", "Yes."), (0, "user", "Is it?"), (2, "user", "Sure?"), (3, "assistant", "Sure.")]
