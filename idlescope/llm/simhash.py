@@ -79,25 +79,42 @@ def _close_pairs(values: np.ndarray, keys: np.ndarray, distance: int) -> tuple[n
     return a, b
 
 
-def fingerprint_links(distinct: DataFrame, distance: int, per_bucket: int = 2_000) -> DataFrame:
-    """Links (a, b) that connect all distinct fingerprints within `distance` bits of each other."""
+def _in_slabs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """Fingerprints of all batches, `size` at a time."""
+    waiting, n = [], 0
+    for batch in batches:
+        waiting.append(batch["fingerprint"].to_numpy().view(np.uint64))
+        n += len(waiting[-1])
+        while n >= size:
+            every = np.concatenate(waiting)
+            yield every[:size]
+            waiting, n = [every[size:]], n - size
+    if n:
+        yield np.concatenate(waiting)
+
+
+def fingerprint_links(distinct: DataFrame, distance: int, per_bucket: int = 20_000, per_row: int = 20_000) -> DataFrame:
+    """Links (a, b) that connect all distinct fingerprints within `distance` bits of each other.
+
+    Fingerprints meet in buckets of about `per_bucket`, or fewer while that
+    would leave cores idle. What a task sends to a bucket is packed in one row
+    for every `per_row` fingerprints, and nothing is sent where nothing goes.
+    """
     points = meeting_points(distance)
-    buckets = max(1, distinct.count() // per_bucket)
+    n = distinct.count()
+    buckets = max(1, n // per_bucket, min(64, n // 2_000))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            every = batch["fingerprint"].to_numpy().view(np.uint64)
-            for at in range(0, len(every), 5_000):
-                values = np.repeat(every[at:at + 5_000], len(points))
-                point = np.tile(np.arange(len(points), dtype=np.uint16), len(values) // len(points))
-                keys = values & points[point, 0] ^ points[point, 1]
-                bucket = ((keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                parts = [order[i:j] for i, j in zip(ends[:-1], ends[1:], strict=True)]
-                yield pa.RecordBatch.from_pydict({"bucket": pa.array(range(buckets), pa.int32()),
-                                                  "fingerprints": [values[p].tobytes() for p in parts],
-                                                  "points": [point[p].tobytes() for p in parts]})
+        for every in _in_slabs(batches, per_row):
+            values = np.repeat(every, len(points))
+            point = np.tile(np.arange(len(points), dtype=np.uint16), len(every))
+            keys = values & points[point, 0] ^ points[point, 1]
+            bucket = ((keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            bucket, values, point = bucket[order], values[order], point[order]
+            starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+            yield pa.RecordBatch.from_pydict({"bucket": bucket[starts]} | {
+                name: pa.array([part.tobytes() for part in np.split(column, starts[1:])], pa.binary()) for name, column in (("fingerprints", values), ("points", point))})
 
     def meet(group: pa.Table) -> pa.Table:
         values = np.frombuffer(b"".join(group["fingerprints"].to_pylist()), np.uint64)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from idlescope.llm.encoding import TextEncoder, tokenizer_path
 from idlescope.llm.lattice_lm import PieceLattice, score_documents
 from idlescope.llm.packing import best_two_fit, pack_documents
-from idlescope.llm.simhash import near_duplicates
+from idlescope.llm.simhash import fingerprint_links, near_duplicates
 from idlescope.llm.suffix_arrays import shares_prefix, suffix_array
 from idlescope.llm.suffix_dedup import _distinct, remove_repeats
 from idlescope.llm.token_counts import count_tokens, squeeze_white_space
@@ -107,6 +107,18 @@ def test_near_duplicates_match_all_pairs(documents):
     assert {i: (int(r["fingerprint"], 16), r["component_id"]) for i, r in found.items()} == {i: (expected[i], group[i]) for i in expected}
 
 
+def test_fingerprint_links_are_whole_however_rows_are_packed(spark):
+    chooser = random.Random(9)
+    values = [chooser.getrandbits(63) for _ in range(60)]
+    values += [v ^ 1 << chooser.randrange(63) ^ 1 << chooser.randrange(63) for v in values]
+    table = spark.createDataFrame([(v,) for v in set(values)], "fingerprint long")
+    few, many = (fingerprint_links(table, 3, **sizes) for sizes in ({}, {"per_bucket": 1, "per_row": 7}))
+    near = {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 3}
+    for links in (few, many):
+        found = {tuple(sorted(r)) for r in links.collect()}
+        assert found == near  # groups here are pairs, so that no link can be spared
+
+
 def test_suffix_array_orders_by_prefix():
     random_numbers = np.random.default_rng(0)
     for _ in range(300):
