@@ -18,11 +18,13 @@ def rising_suffixes(text: np.ndarray) -> np.ndarray:
 
 def _spread(positions: np.ndarray, symbols: np.ndarray, buckets: list[list[np.ndarray]]) -> None:
     """Appends positions to the buckets of their symbols, in order."""
-    order = np.argsort(symbols, kind="stable")
+    if not len(positions):
+        return
+    order = symbols.argsort(kind="stable")
     positions, symbols = positions[order], symbols[order]
-    starts = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1])) if len(symbols) else []
-    for symbol, part in zip(symbols[starts].tolist() if len(starts) else [], np.split(positions, starts[1:]), strict=False):
-        buckets[symbol].append(part)
+    starts = [0, *((symbols[1:] != symbols[:-1]).nonzero()[0] + 1).tolist()]
+    for symbol, start, end in zip(symbols[starts].tolist(), starts, [*starts[1:], len(symbols)], strict=True):
+        buckets[symbol].append(positions[start:end])
 
 
 def induce(text: np.ndarray, rising: np.ndarray, leftmost: np.ndarray, n_symbols: int) -> np.ndarray:
@@ -31,37 +33,34 @@ def induce(text: np.ndarray, rising: np.ndarray, leftmost: np.ndarray, n_symbols
     One pass up the buckets of first symbols places the falling suffixes, each
     from the suffix behind it; one pass down places the rising ones.
     """
+    def place_before(source: np.ndarray, kind: np.ndarray, buckets: list[list[np.ndarray]]) -> None:
+        before = source[source > 0] - 1
+        before = before[kind[before]]
+        _spread(before, text[before], buckets)
+
+    def place_from_own(own: list[np.ndarray], kind: np.ndarray, buckets: list[list[np.ndarray]]) -> None:
+        """Takes all that a bucket holds at once, then what that added to it, until nothing is added."""
+        done = 0
+        while done < len(own):
+            waiting, done = own[done:], len(own)
+            place_before(np.concatenate(waiting), kind, buckets)
+
     nothing = np.zeros(0, np.int64)
     given: list[list[np.ndarray]] = [[] for _ in range(n_symbols)]
     _spread(leftmost, text[leftmost], given)
     falling: list[list[np.ndarray]] = [[] for _ in range(n_symbols)]
+    is_falling = ~rising
     for symbol in range(n_symbols):
-        own = falling[symbol]
-        at = 0
-        while at < len(own) or at == len(own) and given[symbol]:
-            last = at == len(own)
-            source = np.concatenate(given[symbol]) if last else own[at]
-            before = source[source > 0] - 1
-            before = before[~rising[before]]
-            _spread(before, text[before], falling)
-            at += 1
-            if last:
-                break
+        place_from_own(falling[symbol], is_falling, falling)
+        for source in given[symbol]:
+            place_before(source, is_falling, falling)
     up: list[list[np.ndarray]] = [[] for _ in range(n_symbols)]  # each bucket from its end
     found: list[np.ndarray] = []
     for symbol in range(n_symbols - 1, -1, -1):
-        own, at = up[symbol], 0
-        low = np.concatenate(falling[symbol]) if falling[symbol] else nothing
-        while at <= len(own):
-            last = at == len(own)
-            source = low[::-1] if last else own[at]
-            before = source[source > 0] - 1
-            before = before[rising[before]]
-            _spread(before, text[before], up)
-            at += 1
-            if last:
-                break
-        found += [*own, low[::-1]]
+        place_from_own(up[symbol], rising, up)
+        low = np.concatenate(falling[symbol])[::-1] if falling[symbol] else nothing
+        place_before(low, rising, up)
+        found += [*up[symbol], low]
     return np.append(np.concatenate(found), len(text) - 1)[::-1]  # the end itself follows no suffix
 
 

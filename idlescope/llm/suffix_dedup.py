@@ -26,7 +26,7 @@ from idlescope.llm.suffix_arrays import shares_prefix, suffix_array
 from idlescope.llm.winnowing import hashes_of_runs
 
 _NO_ID = np.iinfo(np.int64).max
-_AT_ONCE = 500_000
+_AT_ONCE = 100_000
 _SHARD = 1_000_000
 _U = np.uint64
 _STEP = 8  # passages at most in a piece around a very common phrase
@@ -58,8 +58,8 @@ def _pieces_of(data: np.ndarray, ends: np.ndarray, length: int, run: int) -> Pie
     n = len(data) - length + 1
     if n <= 0:
         return Pieces(*(np.zeros(0, t) for t in (_U, np.int64, _U, np.int64, np.int64, np.int64)))
-    runs, whole = hashes_of_runs(data, run), hashes_of_runs(data, length)
-    place = _U((1 << int(len(runs)).bit_length()) - 1)
+    runs = hashes_of_runs(data, run)
+    place = _U((1 << 31) - 1)  # the same at every size, so that equal passages choose alike where hashes tie
     least = runs & ~place | np.arange(len(runs), dtype=_U)
     window, covered = length - run + 1, 1
     while 2 * covered <= window:
@@ -67,14 +67,23 @@ def _pieces_of(data: np.ndarray, ends: np.ndarray, length: int, run: int) -> Pie
     if covered < window:
         least = np.minimum(least[:covered - window], least[window - covered:])
     anchor = (least & place).astype(np.int64)
-    document = np.searchsorted(ends, np.arange(n), side="right")
-    inside = np.arange(n) + length <= ends[document]
+    sizes = np.diff(ends, prepend=0)
+    document = np.repeat(np.arange(len(ends)), sizes)[:n]
+    inside = np.arange(length, length + n) <= np.repeat(ends, sizes)[:n]
     new = np.append(True, (anchor[1:] != anchor[:-1]) | (document[1:] != document[:-1]) | (inside[1:] != inside[:-1]))
     start = np.flatnonzero(new)
     passages = np.diff(np.append(start, n))
     start, passages = start[inside[start]], passages[inside[start]]
+    last = start + passages - 1
+    first_hash, last_hash = np.zeros((2, len(start)), _U)
+    for offset in [*range(0, length - run, run), length - run]:  # runs that cover a passage
+        for total, at in (first_hash, start), (last_hash, last):
+            total += runs[at + offset]
+            total *= _U(0x9E3779B97F4A7C15)
+            total ^= total >> _U(32)
     # The smallest hashes are small numbers; multiplied, they spread evenly over the buckets.
-    return Pieces(runs[anchor[start]] * _U(0x9E3779B97F4A7C15) >> _U(16), anchor[start], _content(whole[start], whole[start + passages - 1], passages), document[start], start, passages)
+    return Pieces(runs[anchor[start]] * _U(0x9E3779B97F4A7C15) >> _U(16), anchor[start],
+                  _content(first_hash, last_hash, passages), document[start], start, passages)
 
 
 def _content(first: np.ndarray, last: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -143,6 +152,16 @@ def _least_by_group(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, n
     return order[starts], np.minimum.reduceat(values[order], starts), np.maximum.reduceat(values[order], starts), np.diff(np.append(starts, len(keys)))
 
 
+def _least_of_each(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For every place, the smallest value that its key has anywhere."""
+    order = np.argsort(keys)
+    new = np.append(True, keys[order][1:] != keys[order][:-1])[:len(keys)]
+    least = np.empty_like(values)
+    if len(keys):
+        least[order] = np.minimum.reduceat(values[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return least
+
+
 def _packed(rows: dict[str, list], chunk: int) -> pa.Table:
     return pa.table({"chunk": pa.array([chunk] * len(rows["bucket"]), pa.int32()), "bucket": pa.array(rows.pop("bucket"), pa.int32())} | {k: pa.array(v, pa.binary()) for k, v in rows.items()})
 
@@ -281,9 +300,9 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
         sizes = passages.astype(np.int64) + length - 1
         data, places = _joined(group, "data", np.uint8), np.cumsum(sizes) - sizes
         at, number = _distinct(contents, data, places, sizes)
-        least = np.full(len(at), _NO_ID)
-        np.minimum.at(least, number, owners)
-        owners, n = least, passages[at].astype(np.int64)
+        senders = owners
+        owners, n = np.full(len(at), _NO_ID), passages[at].astype(np.int64)
+        np.minimum.at(owners, number, senders)
         starts = np.cumsum(n) - n
         smallest = np.repeat(owners, n)  # stays where no other piece has the anchor
         order = np.argsort(shards[at], kind="stable")
@@ -310,7 +329,9 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
             piece = number[asked]
             found = run_bounds[piece + 1] - run_bounds[piece]
             runs = _ranges(run_bounds[piece], found)
-            for name, value in (("contents", np.repeat(contents[asked], found)), ("offsets", run_offset[runs].astype(small)),
+            news = smallest[run_at[runs]] < np.repeat(senders[asked], found)  # the chunk knows its own smallest owner
+            runs = runs[news]
+            for name, value in (("contents", np.repeat(contents[asked], found)[news]), ("offsets", run_offset[runs].astype(small)),
                                 ("passages", run_length[runs].astype(small)), ("owners", smallest[run_at[runs]])):
                 answers[name].append(value.tobytes())
         return pa.table({"chunk": group["chunk"], "common": group["common"]} | {k: pa.array(v, pa.binary()) for k, v in answers.items()})
@@ -322,12 +343,16 @@ def remove_repeats(documents: DataFrame, length: int = 50, run: int = 20, bytes_
             common = _from_six_bytes(b"".join(answers["common"].to_pylist()))
             pieces = _split_common(_pieces(data, ends, length, run), data, common, length)
             contents, offsets, passages, owners = (_joined(answers, *c) for c in (("contents", _U), ("offsets", small), ("passages", small), ("owners", np.int64)))
+            # All of a piece goes where an earlier document of the chunk has it. The answers say what goes from the first with it.
+            least = _least_of_each(pieces.content, ids[pieces.document])
+            later = ids[pieces.document] > least
             order = np.argsort(contents, kind="stable")
-            low, high = (np.searchsorted(contents[order], pieces.content, side=side) for side in ("left", "right"))
-            runs, piece = order[_ranges(low, high - low)], np.repeat(np.arange(len(low)), high - low)
-            earlier = owners[runs] < ids[pieces.document[piece]]
-            begin = (pieces.start[piece] + offsets[runs])[earlier]
-            edges += np.bincount(begin, minlength=len(edges)) - np.bincount(begin + passages[runs][earlier] + length - 1, minlength=len(edges))
+            first = np.flatnonzero(~later)
+            low, high = (np.searchsorted(contents[order], pieces.content[first], side=side) for side in ("left", "right"))
+            runs, piece = order[_ranges(low, high - low)], np.repeat(first, high - low)
+            begin = np.append(pieces.start[later], pieces.start[piece] + offsets[runs])
+            end = begin + np.append(pieces.passages[later], passages[runs]) + length - 1
+            edges += np.bincount(begin, minlength=len(edges)) - np.bincount(end, minlength=len(edges))
         gone = np.cumsum(edges)[:-1] > 0
         if whole_characters and gone.any():
             first = np.flatnonzero(data & 0xC0 != 0x80)
