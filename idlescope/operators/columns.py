@@ -28,6 +28,7 @@ from idlescope.functions.labels import (
 )
 from idlescope.functions.mining import column_refs
 from idlescope.functions.names import log_table_family, qualified_name, strip_date_suffix
+from idlescope.session import spread
 
 USAGE_KEY = ("project_id", "dataset_id", "table_id", "column_name")
 
@@ -97,7 +98,10 @@ def distinct_columns(columns: DataFrame) -> DataFrame:
 
 def columns_with_last_use(columns: DataFrame, used_columns: DataFrame) -> DataFrame:
     """Every distinct catalog column paired with each usage row of its column
-    name and family; ``matched`` is false (and usage fields null) without one."""
+    name and family; ``matched`` is false (and usage fields null) without one.
+
+    Pairs can outnumber both inputs many times over, so all partitions share them.
+    """
     usage = used_columns.select(
         "table_id", "column_name",
         F.col("project_id").alias("usage_project_id"),
@@ -105,7 +109,8 @@ def columns_with_last_use(columns: DataFrame, used_columns: DataFrame) -> DataFr
         "last_run_date",
         F.lit(True).alias("matched"),
     )
-    return distinct_columns(columns).join(usage, ["table_id", "column_name"], "left").select(
+    keys = ["table_id", "column_name"]
+    return spread(distinct_columns(columns), *keys).join(usage, keys, "left").select(
         "table_name", "table_id", "column_name", "usage_project_id", "usage_dataset_id",
         "last_run_date", F.coalesce(F.col("matched"), F.lit(False)).alias("matched"),
     )
