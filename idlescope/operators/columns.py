@@ -130,10 +130,16 @@ def stale_columns(classified: DataFrame) -> DataFrame:
 
 
 def latest_stale_column(stale: DataFrame) -> DataFrame:
-    """Newest stale usage per physical table and column."""
+    """Newest stale usage per physical table and column.
+
+    Matches are reduced to their newest date before anything is sorted, so
+    memory grows with the columns and not with their matches.
+    """
+    newest = stale.groupBy("table_name", "table_id", "column_name", "severity_group").agg(
+        F.max("last_run_date").alias("last_run_date"))
     window = Window.partitionBy("table_name", "column_name").orderBy(
         F.col("last_run_date").desc_nulls_last())
-    return (stale.withColumn("_rank", F.row_number().over(window))
+    return (newest.withColumn("_rank", F.row_number().over(window))
             .where(F.col("_rank") == 1)
             .select("table_name", "table_id", "column_name", "last_run_date", "severity_group"))
 

@@ -1,5 +1,7 @@
 """Joins that make many more rows than they read are shared by all partitions, and intermediate rows stay small."""
 
+from datetime import date
+
 from idlescope.operators import columns
 
 CATALOG = ["'p' AS table_catalog", "CONCAT('d', id) AS table_schema", "'orders' AS table_name", "CONCAT('c', id % 40) AS column_name"]
@@ -19,3 +21,10 @@ def test_pairs_of_columns_and_usages_are_shared_by_all_partitions(spark):
     pairs = paired(spark)
     assert pairs.count() == 4000
     assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_matches_are_reduced_before_they_are_sorted(spark):
+    latest = columns.latest_stale_column(columns.classify_columns(paired(spark), date(2024, 7, 1)))
+    assert latest.count() == 400
+    plan = plan_of(latest)
+    assert "Aggregate" in plan[plan.index("Window"):plan.index("Join")]
