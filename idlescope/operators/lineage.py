@@ -52,12 +52,18 @@ def lineage_closure(job_log: DataFrame) -> DataFrame:
     the fewest edges on a path.
 
     A round keeps only pairs no earlier round found, so cycles end too. Each
-    round stores its own pairs; the result is the union of the rounds.
+    round stores its own pairs; the result is the union of the rounds. Tables
+    are numbered first, so that rounds shuffle and store numbers, not names.
     """
     checkpoint_root(job_log.sparkSession)
-    edges = _materialize(lineage_edges(job_log))
-    found = _materialize(edges.select(F.col("down").alias("table"),
-                                      F.col("up").alias("upstream"), F.lit(1).alias("hops")))
+    named = _materialize(lineage_edges(job_log))
+    numbers = _materialize(named.select(F.col("up").alias("t")).union(named.select("down")).distinct()
+                           .withColumn("n", F.monotonically_increasing_id()))
+    edges = _materialize(
+        named.join(numbers.select(F.col("t").alias("up"), F.col("n").alias("up_n")), "up")
+        .join(numbers.select(F.col("t").alias("down"), F.col("n").alias("down_n")), "down")
+        .select(F.col("up_n").alias("up"), F.col("down_n").alias("down")))
+    found = _materialize(edges.select(F.col("down").alias("table"), F.col("up").alias("upstream"), F.lit(1).alias("hops")))
     frontier = found
     hops = 1
     while True:
@@ -73,9 +79,11 @@ def lineage_closure(job_log: DataFrame) -> DataFrame:
         hops += 1
         found = found.unionByName(new)
         frontier = new
+    found = (found.join(numbers.select(F.col("n").alias("table"), F.col("t").alias("table_key")), "table")
+             .join(numbers.select(F.col("n").alias("upstream"), F.col("t").alias("upstream_key")), "upstream"))
     return found.select(
-        *[F.col("table")[c].alias(c) for c in TABLE_KEY],
-        *[F.col("upstream")[c].alias(f"up_{c}") for c in TABLE_KEY],
+        *[F.col("table_key")[c].alias(c) for c in TABLE_KEY],
+        *[F.col("upstream_key")[c].alias(f"up_{c}") for c in TABLE_KEY],
         F.col("hops").cast("int").alias("hops"),
     )
 

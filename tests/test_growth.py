@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from idlescope.operators import columns
+from idlescope.operators import columns, lineage
 
 CATALOG = ["'p' AS table_catalog", "CONCAT('d', id) AS table_schema", "'orders' AS table_name", "CONCAT('c', id % 40) AS column_name"]
 USED = ["'p' AS project_id", "CONCAT('d', id) AS dataset_id", "'orders' AS table_id", "CONCAT('c', id % 40) AS column_name",
@@ -28,3 +28,13 @@ def test_matches_are_reduced_before_they_are_sorted(spark):
     assert latest.count() == 400
     plan = plan_of(latest)
     assert "Aggregate" in plan[plan.index("Window"):plan.index("Join")]
+
+
+def test_lineage_rounds_keep_numbers_instead_of_names(spark):
+    table = "named_struct('project_id', 'p', 'dataset_id', 'd', 'table_id', CONCAT('t', {}))"
+    log = spark.range(4).selectExpr("'DONE' AS state", "CAST(NULL AS STRING) AS error_reason", f"ARRAY({table.format('id')}) AS referenced_tables",
+                                    f"{table.format('id + 1')} AS destination_table")
+    closure = lineage.lineage_closure(log)
+    found = {(r.table_id, r.up_table_id): r.hops for r in closure.collect()}
+    assert found == {(f"t{down}", f"t{up}"): down - up for down in range(5) for up in range(down)}
+    assert "Join" in plan_of(closure)  # the names come back once, after the last round
