@@ -57,7 +57,7 @@ def column_owners(job_log: DataFrame, column_catalog: DataFrame) -> DataFrame:
     jobs = latest_job_versions(job_log).where(F.col("query").isNotNull())
     catalog = column_catalog.select(F.col("table_catalog").alias("project_id"), F.col("table_schema").alias("dataset_id"),
                                     F.col("table_name").alias("table_id"), "column_name").distinct()
-    digest = F.sha2("query", 256)
+    digest = F.unhex(F.sha2("query", 256))  # half the bytes of the hex text, in every shuffle
     reads = (jobs.select(digest.alias("digest"), "job_id", utc_date(F.col("start_time")).alias("day"),
                          F.explode_outer(F.array_distinct("referenced_tables")).alias("t"))
              .where(F.col("t").isNotNull()).select("digest", "job_id", "day", "t.*"))
