@@ -3,6 +3,7 @@
 from datetime import date
 
 from idlescope.operators import columns, lineage
+from idlescope.plans import workload
 
 CATALOG = ["'p' AS table_catalog", "CONCAT('d', id) AS table_schema", "'orders' AS table_name", "CONCAT('c', id % 40) AS column_name"]
 USED = ["'p' AS project_id", "CONCAT('d', id) AS dataset_id", "'orders' AS table_id", "CONCAT('c', id % 40) AS column_name",
@@ -30,6 +31,25 @@ def test_matches_are_reduced_before_they_are_sorted(spark):
     assert "Aggregate" in plan[plan.index("Window"):plan.index("Join")]
 
 
+def test_wildcards_are_sized_without_pairing_their_tables_with_days(spark, monkeypatch):
+    matched = []
+
+    def expand(references, catalog_keys, original=workload.expand_wildcards):
+        matched.append(references.columns)
+        return original(references, catalog_keys)
+
+    monkeypatch.setattr(workload, "expand_wildcards", expand)
+    key = "project_id string, dataset_id string, table_id string"
+    sizes = spark.createDataFrame(
+        [("p", "d", "t_1", date(2024, 1, 2), 5), ("p", "d", "t_1", date(2024, 1, 4), None), ("p", "d", "t_1", date(2024, 1, 6), 9),
+         ("p", "d", "t_2", date(2024, 1, 3), 7), ("p", "d", "t_2", date(2024, 1, 5), None)], f"{key}, snapshot_date date, size_bytes long")
+    asked = spark.createDataFrame([("p", "d", name, date(2024, 1, day)) for name in ("t_*", "t_1") for day in range(1, 8)], f"{key}, day date")
+    found = {(r.table_id, r.day.day): r.size_bytes for r in workload._sizes_on(asked, sizes).collect()}
+    assert [found.get(("t_*", day)) for day in range(1, 8)] == [None, 5, 12, 7, None, 9, 9]
+    assert [found.get(("t_1", day)) for day in range(1, 8)] == [None, 5, 5, None, None, 9, 9]
+    assert matched and "day" not in matched[0]
+
+
 def test_lineage_rounds_keep_numbers_instead_of_names(spark):
     table = "named_struct('project_id', 'p', 'dataset_id', 'd', 'table_id', CONCAT('t', {}))"
     log = spark.range(4).selectExpr("'DONE' AS state", "CAST(NULL AS STRING) AS error_reason", f"ARRAY({table.format('id')}) AS referenced_tables",
