@@ -91,9 +91,13 @@ def _catalog_columns(columns: DataFrame) -> DataFrame:
 
 
 def distinct_columns(columns: DataFrame) -> DataFrame:
-    """Distinct catalog columns with dotted physical name and table family."""
-    return _catalog_columns(columns.select(
-        "table_catalog", "table_schema", "table_name", "column_name").distinct())
+    """Distinct catalog columns with dotted physical name and table family.
+
+    Hardly any catalog row repeats, so rows are dealt out before they are
+    compared: no task holds all columns of the file that it reads.
+    """
+    key = ["table_catalog", "table_schema", "table_name", "column_name"]
+    return _catalog_columns(spread(columns.select(*key), *key).distinct())
 
 
 def columns_with_last_use(columns: DataFrame, used_columns: DataFrame) -> DataFrame:

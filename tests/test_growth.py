@@ -31,6 +31,13 @@ def test_matches_are_reduced_before_they_are_sorted(spark):
     assert "Aggregate" in plan[plan.index("Window"):plan.index("Join")]
 
 
+def test_catalog_columns_are_dealt_out_before_they_are_compared(spark):
+    catalog = spark.range(400).selectExpr(*CATALOG)
+    distinct = columns.distinct_columns(catalog.unionByName(catalog))
+    assert distinct.count() == 400
+    assert "Aggregate" not in plan_of(distinct).split("RepartitionByExpression")[1]
+
+
 def test_wildcards_are_sized_without_pairing_their_tables_with_days(spark, monkeypatch):
     matched = []
 
