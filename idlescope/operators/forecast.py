@@ -22,6 +22,7 @@ from idlescope import TABLE_KEY
 from idlescope.functions.dates import age_days, as_date_literal, epoch_millis_date, utc_date
 from idlescope.operators.families import expand_wildcards
 from idlescope.operators.tables import distinct_tables
+from idlescope.session import spread
 
 IDLE_AFTER_DAYS = 90
 HORIZON_DAYS = 90
@@ -29,13 +30,15 @@ HORIZON_DAYS = 90
 
 def _use_days(job_log: DataFrame, table_catalog: DataFrame, until: date) -> DataFrame:
     # Distinct (table, day) pairs of use by any job with query text, up to the
-    # day before ``until``. A wildcard uses every catalog table it matches.
+    # day before ``until``. A wildcard uses every catalog table it matches, which
+    # can give many more rows than were read: they are made distinct only after
+    # all partitions share them, so that no task holds them all.
     named = (job_log.where(F.col("query").isNotNull())
              .select(utc_date(F.col("start_time")).alias("day"), F.inline("referenced_tables"))
              .where(F.col("day") < as_date_literal(until))
              .select(*TABLE_KEY, "day").distinct())
     matched = expand_wildcards(named, table_catalog.select(*TABLE_KEY).distinct())
-    return named.unionByName(matched).distinct()
+    return spread(named.unionByName(matched), *TABLE_KEY).distinct()
 
 
 def idle_table_forecast(job_log: DataFrame, table_catalog: DataFrame, as_of: date,

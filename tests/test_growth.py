@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from idlescope.operators import columns, lineage
+from idlescope.operators import columns, forecast, lineage
 from idlescope.plans import workload
 
 CATALOG = ["'p' AS table_catalog", "CONCAT('d', id) AS table_schema", "'orders' AS table_name", "CONCAT('c', id % 40) AS column_name"]
@@ -38,6 +38,17 @@ def test_catalog_columns_are_dealt_out_before_they_are_compared(spark):
     assert "Aggregate" not in plan_of(distinct).split("RepartitionByExpression")[1]
 
 
+def test_days_of_use_are_dealt_out_before_they_are_compared(spark):
+    catalog = spark.range(3).selectExpr("'p' AS project_id", "'d' AS dataset_id", "CONCAT('t_', id) AS table_id")
+    log = spark.range(5).selectExpr("'SELECT 1' AS query", "TIMESTAMP_SECONDS(id * 86400) AS start_time",
+                                    "ARRAY(NAMED_STRUCT('project_id', 'p', 'dataset_id', 'd', 'table_id', IF(id = 4, 't_1', 't_*'))) AS referenced_tables")
+    days = forecast._use_days(log, catalog, date(2024, 1, 1))
+    assert {(r.table_id, r.n) for r in days.groupBy("table_id").agg({"day": "count"}).toDF("table_id", "n").collect()} == {
+        ("t_0", 4), ("t_1", 5), ("t_2", 4), ("t_*", 4)}
+    plan = plan_of(days)
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression") < plan.index("Union")
+
+
 def test_wildcards_are_sized_without_pairing_their_tables_with_days(spark, monkeypatch):
     matched = []
 
